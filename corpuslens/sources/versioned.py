@@ -1,0 +1,96 @@
+"""Tables published in versions, with readers that never see a half-written one.
+
+A ``VersionedTable`` keeps its rows in a Parquet dataset partitioned by
+``version`` and a small manifest of committed versions beside it. Writing a
+version first (re)writes its partition, then appends the version to the
+manifest. Readers only trust the manifest, so a write still running, or one
+that failed, is invisible; rewriting a version (a replayed micro-batch or a
+retried run) replaces its partition and is idempotent.
+
+Two uses:
+
+* snapshots, where readers take the newest committed version (the served
+  document-frequency table), and
+* change logs, where every committed version holds the rows that changed in
+  one micro-batch and readers take the latest value per key (the running
+  term-frequency table, the streamed corpus).
+"""
+
+from __future__ import annotations
+
+import datetime
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MANIFEST_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.data_path = f"{self.path}/data"
+        self.manifest_path = f"{self.path}/manifest"
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Publishes ``rows`` as ``version``; readers see it once this returns."""
+        (rows.withColumn("version", F.lit(version).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(self.data_path))
+        now = datetime.datetime.now(datetime.timezone.utc)
+        (self.spark.createDataFrame([(int(version), now)], _MANIFEST_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.manifest_path))
+
+    def committed_versions(self) -> DataFrame | None:
+        """``version`` of every committed write, or None before the first one."""
+        try:
+            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except AnalysisException:
+            return None
+        return manifest.select("version").distinct()
+
+    def latest_version(self) -> int | None:
+        """The newest committed version (one number read from the small manifest)."""
+        versions = self.committed_versions()
+        if versions is None:
+            return None
+        return versions.agg(F.max("version")).first()[0]
+
+    def read_version(self, version: int) -> DataFrame:
+        """Rows of one version; the filter on the partition column prunes all other folders."""
+        return (self.spark.read.parquet(self.data_path)
+                .where(F.col("version") == F.lit(version)).drop("version"))
+
+    def read_latest(self, empty_schema: T.StructType | str) -> DataFrame:
+        """Rows of the newest committed version, or no rows before the first write."""
+        version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], empty_schema)
+        return self.read_version(version)
+
+    def read_committed(self, empty_schema: T.StructType | str) -> DataFrame:
+        """Rows of every committed version, with their ``version`` column."""
+        versions = self.committed_versions()
+        if versions is None:
+            return self.spark.createDataFrame([], empty_schema).withColumn("version", F.lit(0).cast("bigint"))
+        data = self.spark.read.parquet(self.data_path)
+        return data.join(versions, "version", "left_semi")
+
+    def read_current(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
+                     order: Column | None = None) -> DataFrame:
+        """The latest committed value per key of a change log.
+
+        ``order`` ranks the rows of one key (default: the version); the row with
+        the greatest order wins. Partial aggregation keeps this one shuffle of at
+        most one row per key and input partition.
+        """
+        rows = self.read_committed(empty_schema)
+        rank = order if order is not None else F.col("version")
+        latest = F.max_by(F.struct(*values), rank)
+        return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])
