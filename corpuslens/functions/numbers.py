@@ -48,10 +48,13 @@ def pearson(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's r over rows where both are non-null.
 
     Null for fewer than two pairs or a zero variance; clamped to [-1, 1] so
-    rounding never leaves the range.
+    rounding never leaves the range. A variance is zero exactly when all
+    values are equal; that is tested on the values themselves, since the
+    floating-point variance of a constant column need not come out as 0.
     """
     both = x.isNotNull() & y.isNotNull()
     xs = F.when(both, x.cast("double"))
     ys = F.when(both, y.cast("double"))
+    varies = (F.min(F.when(both, x)) < F.max(F.when(both, x))) & (F.min(F.when(both, y)) < F.max(F.when(both, y)))
     r = F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
-    return F.when(F.count(xs) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when((F.count(xs) >= 2) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
