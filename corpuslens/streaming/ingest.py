@@ -1,17 +1,20 @@
 """Ingest: validate uploads as they arrive, store accepted ones, publish them as messages.
 
-Each micro-batch is handled by ``foreachBatch`` and written to three
-versioned tables under one store folder, with the micro-batch id as version:
-
-``corpus``      the latest accepted upload per file name within the batch
-``messages``    one frame per accepted upload (re-uploads included)
-``quarantine``  rejected uploads with their reason
-
-Writes keyed by batch id are idempotent, so a restart from the checkpoint
-that replays a batch rewrites the same versions: no corpus write is lost or
-duplicated. The corpus is read as the latest version of each name by
-``(uploaded_at, upload_id)``, not by arrival, so an upload logged late never
-replaces a newer one that arrived earlier.
+Two streaming queries share the upload stream:
+
+* ``foreachBatch`` writes two versioned tables under one store folder, with
+  the micro-batch id as version: ``corpus`` (the latest accepted upload per
+  file name within the batch) and ``quarantine`` (rejected uploads with their
+  reason). Writes keyed by batch id are idempotent, so a restart from the
+  checkpoint that replays a batch rewrites the same versions: no corpus write
+  is lost or duplicated. The corpus is read as the latest version of each
+  name by ``(uploaded_at, upload_id)``, not by arrival, so an upload logged
+  late never replaces a newer one that arrived earlier.
+* the message log gets one frame per accepted upload, re-uploads included,
+  as topic records ``topic_partition, msg_offset, published_at, value``. The
+  log is a Parquet folder written by Spark's exactly-once file sink, which
+  the running term-frequency stream reads; with a broker it would be
+  ``format("kafka")`` and at-least-once.
 """
 
 from __future__ import annotations
@@ -24,29 +27,26 @@ from pyspark.sql.streaming import StreamingQuery
 from corpuslens.functions import text as tx
 from corpuslens.operators import corpus as cp
 from corpuslens.session import work_dir
-from corpuslens.sources.tables import UPLOADS_SCHEMA
+from corpuslens.sources.tables import TOPIC_SCHEMA, UPLOADS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming.sources import table_stream
 
 CORPUS_SCHEMA = "file_name string, upload_id bigint, uploaded_at timestamp, text string"
-MESSAGES_SCHEMA = "upload_id bigint, value string"
 QUARANTINE_SCHEMA = "upload_id bigint, file_name string, reason string"
 
 
 class IngestStore:
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.corpus = VersionedTable(spark, f"{path}/corpus")
-        self.messages = VersionedTable(spark, f"{path}/messages")
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
+        self.messages_path = f"{path}/messages"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.quarantine.write(cp.quarantined_uploads(batch), batch_id)
-            accepted = cp.accepted_uploads(batch)
-            self.messages.write(accepted.select("upload_id", tx.frame("file_name", "body").alias("value")),
-                                batch_id)
-            self.corpus.write(cp.latest_per_name(accepted), batch_id)
+            self.corpus.write(cp.latest_per_name(cp.accepted_uploads(batch)), batch_id)
         finally:
             batch.unpersist()
 
@@ -56,25 +56,45 @@ class IngestStore:
                                         order=F.struct("uploaded_at", "upload_id"))
 
     def read_messages(self) -> DataFrame:
-        return self.messages.read_committed(MESSAGES_SCHEMA).drop("version")
+        """The message log so far (committed files only)."""
+        return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.messages_path)
 
     def read_quarantine(self) -> DataFrame:
         return self.quarantine.read_committed(QUARANTINE_SCHEMA).drop("version")
 
 
+def messages(uploads: DataFrame) -> DataFrame:
+    """Topic records for accepted uploads: one frame each, keyed by upload id."""
+    accepted = cp.accepted_uploads(uploads)
+    return accepted.select(F.lit(0).alias("topic_partition"), F.col("upload_id").alias("msg_offset"),
+                           F.col("uploaded_at").alias("published_at"),
+                           tx.frame("file_name", "body").alias("value"))
+
+
 def start_ingest(uploads: DataFrame, store: IngestStore, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Starts the ingest stream over a streaming DataFrame of uploads."""
-    writer = (uploads.writeStream.foreachBatch(store.write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+                 available_now: bool = True, message_format: str = "parquet",
+                 message_options: dict[str, str] | None = None) -> list[StreamingQuery]:
+    """Starts the corpus query and the message-publishing query over a stream of uploads."""
+    def trigger(writer):
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+    corpus_query = trigger(uploads.writeStream.foreachBatch(store.write_batch)
+                           .option("checkpointLocation", f"{checkpoint}/corpus")).start()
+    records = messages(uploads)
+    if message_format == "kafka":
+        # The broker assigns partition, offset and timestamp; only the value is sent.
+        records = records.select("value")
+    publish = (records.writeStream.format(message_format).options(**(message_options or {}))
+               .option("checkpointLocation", f"{checkpoint}/messages"))
+    if message_format != "kafka":
+        publish = publish.option("path", store.messages_path)
+    return [corpus_query, trigger(publish).start()]
 
 
 def ingest_uploads(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Runs the ingest stream over the upload log to the end and returns the corpus table."""
     path = store_path if store_path is not None else work_dir(spark, "ingest")
     store = IngestStore(spark, f"{path}/store")
-    query = start_ingest(table_stream(spark, root, "uploads", UPLOADS_SCHEMA), store, f"{path}/checkpoint")
-    query.awaitTermination()
+    for query in start_ingest(table_stream(spark, root, "uploads", UPLOADS_SCHEMA), store, f"{path}/checkpoint"):
+        query.awaitTermination()
     return store.read_corpus().select("file_name", "upload_id", "text")
