@@ -99,7 +99,7 @@ def lookup_term(spark: SparkSession, root: str, terms: list[str] | None = None)
 
 def report_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The served DF table as ``term,df`` text lines, written as text files and read back."""
-    lines = served_df(spark, root).select(F.concat_ws(",", "term", F.col("df").cast("string")).alias("line"))
+    lines = files.report_lines(served_df(spark, root), ["term", "df"])
     path = out if out is not None else work_dir(spark, "df-report")
     files.write_lines(lines, path)
     return files.read_text(spark, path)
@@ -146,6 +146,16 @@ def _corpus_size(spark: SparkSession, root: str, at: str | None = None) -> DataF
     return accepted.agg(F.count_distinct("file_name").cast("bigint").alias("n_docs"))
 
 
+def live_scores(tf: DataFrame, served: DataFrame, docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Scores current running counts against a served DF table and the current corpus.
+
+    ``tf`` is the running TF table, ``served`` the DF snapshot being served and
+    ``docs`` the stored corpus (one row per document). Terms that appeared
+    after the snapshot have no DF and stay unscored until the next refresh.
+    """
+    return rv.tfidf(tf, served, rv.corpus_size(docs), key=key)
+
+
 def live_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """Running TF scored against the served DF and the current corpus size."""
     return rv.tfidf(running_tf(spark, root), served_df(spark, root), _corpus_size(spark, root), key="doc_id")

@@ -8,7 +8,7 @@ and reads back unchanged; blanks are never trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,20 +37,45 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return tk.line_rows(docs)
 
 
-def read_documents(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+def _decoded_name(encoded: Column) -> Column:
+    # File metadata names are URL-encoded; protect a literal '+' before decoding.
+    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+
+
+def read_documents(spark: SparkSession, path: str, max_bytes: int | None = None,
+                   include_empty: bool = True) -> DataFrame:
     """One row per file under ``path``: ``file_name, text`` (UTF-8).
 
     ``file_name`` is the base name as stored. Files larger than ``max_bytes``
-    are left out. Files of zero bytes yield no row from Spark's text reader.
+    are left out. Spark's text reader yields no row for a zero-byte file;
+    with ``include_empty`` such files are added back with empty text, because
+    they are documents too (they count in N). The file listing they come
+    from is the one Spark's file index already holds on the driver.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("encoded"), F.col("_metadata.file_size").alias("size"),
-        F.col("value").alias("text"))
+    reader = spark.read.text(path, wholetext=True)
+    raw = reader.select(F.col("_metadata.file_name").alias("encoded"), F.col("_metadata.file_size").alias("size"),
+                        F.col("value").alias("text"))
     if max_bytes is not None:
         raw = raw.where(F.col("size") <= max_bytes)
-    # Stored names are URL-encoded; protect literal '+' before decoding.
-    name = F.url_decode(F.regexp_replace("encoded", r"\+", "%2B"))
-    return raw.select(name.alias("file_name"), "text")
+    docs = raw.select(_decoded_name(F.col("encoded")).alias("file_name"), "text")
+    if not include_empty:
+        return docs
+    listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in reader.inputFiles()], "encoded string")
+    names = listed.select(_decoded_name(F.col("encoded")).alias("file_name"))
+    empty = names.join(docs.select("file_name"), "file_name", "left_anti").select("file_name", F.lit("").alias("text"))
+    return docs.unionByName(empty)
+
+
+def document_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Whole text files arriving in ``path`` as a stream of ``file_name, text``.
+
+    A file stream sees no row for a zero-byte file.
+    """
+    reader = spark.readStream.option("wholetext", True)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    raw = reader.text(path)
+    return raw.select(_decoded_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("text"))
 
 
 def write_counts(counts: DataFrame, path: str, key: str = "term", value: str = "n") -> None:
@@ -65,6 +90,12 @@ def read_counts(spark: SparkSession, path: str, key: str = "term", value: str =
     return spark.read.options(**_COUNT_CSV).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
+def report_lines(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``line``: the columns joined by commas in decimal, unquoted (``term,df`` or ``doc,term,tf``)."""
+    cols = columns if columns is not None else table.columns
+    return table.select(F.concat_ws(",", *[F.col(c).cast("string") for c in cols]).alias("line"))
+
+
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Writes one string column as plain text lines, replacing earlier output."""
     lines.select(column).write.mode("overwrite").text(path)

@@ -55,6 +55,6 @@ def test_read_documents_and_lines(spark, tmp_path):
     (corpus_dir / "c++.txt").write_text("p")
     (corpus_dir / "empty.txt").write_text("")
     docs = {r.file_name: r.text for r in files.read_documents(spark, str(corpus_dir)).collect()}
-    assert docs == {"a.txt": "x y\nz", "my file.txt": "k", "c++.txt": "p"}
+    assert docs == {"a.txt": "x y\nz", "my file.txt": "k", "c++.txt": "p", "empty.txt": ""}
     lines = sorted((r.file_name, r.line_no, r.line) for r in files.read_lines(spark, str(corpus_dir)).collect())
     assert lines == [("a.txt", 1, "x y"), ("a.txt", 2, "z"), ("c++.txt", 1, "p"), ("my file.txt", 1, "k")]

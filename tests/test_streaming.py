@@ -13,6 +13,7 @@ from corpuslens.operators import messages as msg
 from corpuslens.operators import relevance as rv
 from corpuslens.operators import sketch as ops
 from corpuslens.operators import tokens as tk
+from corpuslens.plans import serving
 from corpuslens.sources.tables import SKETCH_EVENTS_SCHEMA, TOPIC_SCHEMA, UPLOADS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming import distinct, ingest, term_frequency
@@ -94,8 +95,8 @@ def test_ingest_keeps_newest_version_and_messages(spark, scratch):
 
 
 def _scores(tf_table, df_table, store):
-    n_docs = rv.corpus_size(store.read_corpus())
-    scores = rv.tfidf(tf_table.read(), df_table.read_latest("term string, df bigint"), n_docs, key="doc_id")
+    served = df_table.read_latest("term string, df bigint")
+    scores = serving.live_scores(tf_table.read(), served, store.read_corpus())
     return {(r.doc_id, r.term): round(r.tfidf, 6) for r in scores.collect()}
 
 
