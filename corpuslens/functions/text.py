@@ -37,8 +37,13 @@ LINE_BREAK = r"\r\n|\r|\n"
 
 # Every speed-layer message starts with this marker, followed by the file name.
 FRAME_MARKER = "BEGIN"
-# The speed layer splits a message at runs of non-word characters.
-FRAME_SEPARATOR = r"[^A-Za-z0-9_]+"
+# The speed layer splits a message into maximal runs of word characters. The
+# first run is the marker plus the document id; every later run that does not
+# start with the marker is a term. As one pattern: a run start (no word
+# character before it) not followed by the marker. The first run starts with
+# the marker, so the pattern skips it by itself.
+FRAME_DOC_ID = r"^BEGIN([A-Za-z0-9_]*)"
+FRAME_TERM = r"(?<![A-Za-z0-9_])(?!BEGIN)[A-Za-z0-9_]+"
 
 
 def _pattern(grammar: str) -> str:
@@ -85,23 +90,18 @@ def is_frame(value: Column | str) -> Column:
     return F.coalesce(v.startswith(FRAME_MARKER), F.lit(False))
 
 
-def frame_pieces(value: Column | str) -> Column:
-    return F.split(_col(value), FRAME_SEPARATOR, -1)
-
-
-def frame_doc_id(pieces: Column) -> Column:
-    """Document id of a frame: its first word piece without the five marker characters.
+def frame_doc_id(value: Column | str) -> Column:
+    """Document id of a frame: the first word run without the five marker characters.
 
     The id ends at the first non-word character of the file name, so
-    ``a.txt`` is known as ``a``.
+    ``a.txt`` is known as ``a`` (and ``übung.txt`` as the empty string).
     """
-    return F.substr(F.element_at(pieces, 1), F.lit(len(FRAME_MARKER) + 1))
+    return F.regexp_extract(_col(value), FRAME_DOC_ID, 1)
 
 
-def frame_terms(pieces: Column) -> Column:
-    """Terms of a frame: later non-empty pieces, except those starting with the marker."""
-    rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    return F.filter(rest, lambda p: (p != F.lit("")) & ~p.startswith(FRAME_MARKER))
+def frame_terms(value: Column | str) -> Column:
+    """Terms of a frame in order: later word runs, except those starting with the marker."""
+    return F.regexp_extract_all(_col(value), F.lit(FRAME_TERM), 0)
 
 
 def frame(file_name: Column | str, text: Column | str) -> Column:

@@ -22,9 +22,8 @@ def malformed(records: DataFrame) -> DataFrame:
 
 def frame_tokens(records: DataFrame, keys: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
     """``keys..., doc_id, pos, term`` for every term emitted by a valid frame."""
-    pieces = tx.frame_pieces(F.col("value"))
     parsed = records.where(tx.is_frame(F.col("value"))).select(
-        *keys, tx.frame_doc_id(pieces).alias("doc_id"), tx.frame_terms(pieces).alias("terms"))
+        *keys, tx.frame_doc_id("value").alias("doc_id"), tx.frame_terms("value").alias("terms"))
     return parsed.select(*keys, "doc_id", F.posexplode("terms").alias("p", "term")).select(
         *keys, "doc_id", (F.col("p") + 1).cast("bigint").alias("pos"), "term")
 
