@@ -243,6 +243,20 @@ def reupload_tf_inflation(spark: SparkSession, root: str) -> DataFrame:
     return per_name.where(F.col("stream_tokens") != F.col("corpus_tokens"))
 
 
+def upload_size_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads whose declared size differs from the UTF-8 length of the kept body.
+
+    One row per upload with a body and a declared size: ``upload_id,
+    file_name, byte_size, body_bytes``. A mismatch means the body was
+    re-encoded on the way (the service decodes bytes to text) or the client
+    declared a wrong size; zero-byte uploads with an empty body agree.
+    """
+    log = read_table(spark, root, "uploads")
+    sized = log.where(F.col("body").isNotNull() & F.col("byte_size").isNotNull()).select(
+        "upload_id", "file_name", "byte_size", F.octet_length("body").cast("bigint").alias("body_bytes"))
+    return sized.where(F.col("byte_size") != F.col("body_bytes"))
+
+
 # -- exchange formats ----------------------------------------------------------
 
 def count_files_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -198,3 +198,8 @@ WITH accepted AS (
 SELECT file_name, term, count(*)::BIGINT AS tf FROM (
     SELECT file_name, unnest(regexp_extract_all(body, """ + _PUNCT + r""")) AS term FROM accepted)
 GROUP BY file_name, term"""
+
+UPLOAD_SIZE_MISMATCH_SQL = """
+SELECT upload_id, file_name, byte_size, strlen(body)::BIGINT AS body_bytes FROM uploads
+WHERE body IS NOT NULL AND byte_size IS NOT NULL AND byte_size <> strlen(body)"""
+

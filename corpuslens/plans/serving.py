@@ -173,3 +173,21 @@ def tfidf_as_served_at(spark: SparkSession, root: str, at: str = DEFAULT_AT) ->
     """The live scores a reader was served at ``at``: TF, DF snapshot and N as of then."""
     return rv.tfidf(running_tf(spark, root, at), served_df(spark, root, at), _corpus_size(spark, root, at),
                     key="doc_id")
+
+
+def stale_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose current text is newer than the served DF snapshot.
+
+    One row per document of the current corpus whose chosen upload arrived
+    after the served refresh run started (or every document when no run has
+    succeeded): ``file_name, upload_id, uploaded_at, snapshot_run``. Their
+    terms are scored against document frequencies that do not count them yet.
+    """
+    docs = cp.current_corpus(_uploads(spark, root)).select("file_name", "upload_id", "uploaded_at")
+    run = served_runs(read_table(spark, root, "df_runs")).select(
+        F.col("version").alias("snapshot_run"), F.col("as_of"))
+    # The served run is at most one row, so it is broadcast; no run leaves it empty.
+    joined = docs.join(F.broadcast(run), how="left", on=F.lit(True))
+    stale = joined.where(F.col("as_of").isNull() | (F.col("uploaded_at") > F.col("as_of")))
+    return stale.select("file_name", "upload_id", "uploaded_at", "snapshot_run")
+

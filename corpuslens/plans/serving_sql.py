@@ -125,3 +125,22 @@ WITH runs AS (
     FROM dfs GROUP BY term
 )
 SELECT * FROM wide WHERE df_before <> df_after"""
+
+STALE_DOCUMENTS_SQL = r"""
+WITH run AS (
+    SELECT run_id, started_at FROM df_runs
+    WHERE status = 'succeeded' AND finished_at IS NOT NULL
+    ORDER BY finished_at DESC, run_id DESC LIMIT 1
+), accepted AS (
+    SELECT * FROM uploads
+    WHERE file_name IS NOT NULL AND file_name <> '' AND body IS NOT NULL
+      AND (byte_size IS NULL OR byte_size <= 10485760)
+), corpus AS (
+    SELECT file_name, upload_id, uploaded_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC, upload_id DESC) AS rn
+        FROM accepted) WHERE rn = 1
+)
+SELECT c.file_name, c.upload_id, c.uploaded_at, r.run_id AS snapshot_run
+FROM corpus c LEFT JOIN run r ON true
+WHERE r.started_at IS NULL OR c.uploaded_at > r.started_at"""
+

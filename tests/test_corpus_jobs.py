@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -98,3 +99,25 @@ def test_empty_corpus(spark, tmp_path):
     assert corpus.approx_distinct_terms(spark, folder).first().estimate == 0.0
     assert corpus.distinct_terms_estimate_standard(spark, folder).first().estimate == 0.0
     assert corpus.keywords_per_document(spark, folder).count() == 0
+
+
+def test_frequent_words_files_follow_rank_in_file_name_order(spark, data_dir, scratch):
+    import glob
+
+    root = os.path.join(data_dir, "sf0.01")
+    # Keep the sort's partitions apart so the output spans several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = corpus.frequent_words(spark, root, scratch)
+        expected = [(r.n, r.term) for r in ranked.orderBy("rank").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    local = scratch.replace("file:", "")
+    parts = sorted(glob.glob(os.path.join(local, "part-*")))
+    assert len(parts) > 1
+    text = spark.read.options(sep="\t", quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False)
+    lines = []
+    for part in parts:
+        lines += [(r.n, r.term) for r in text.schema("n bigint, term string").csv(part).collect()]
+    assert lines == expected

@@ -80,6 +80,8 @@ CASES = [
     ("running_term_frequency_native", term_frequency.running_term_frequency_native,
      corpus_sql.RUNNING_TERM_FREQUENCY_NATIVE_SQL),
     ("running_distinct", distinct.running_distinct, sketches_sql.RUNNING_DISTINCT_SQL),
+    ("stale_documents", serving.stale_documents, serving_sql.STALE_DOCUMENTS_SQL),
+    ("upload_size_mismatch", corpus.upload_size_mismatch, corpus_sql.UPLOAD_SIZE_MISMATCH_SQL),
 ]
 
 
