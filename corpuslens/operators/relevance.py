@@ -12,10 +12,18 @@ Plan shape at scale:
 * ``document_frequency`` is computed from term-frequency rows, which hold each
   ``(document, term)`` once, so it needs no distinct step; the partial count
   per term before the shuffle absorbs very common terms.
-* Joining TF with DF on ``term`` is left to the optimizer: adaptive execution
-  broadcasts DF when its runtime size is under the broadcast threshold and
-  otherwise runs a sort-merge join whose skewed partitions (stop words) it
-  splits. DF grows with the vocabulary, so it is never broadcast by force.
+* Joining TF with DF on ``term`` must survive stop words: a term found in
+  nearly every document has one TF row per document, all with the same join
+  key. DF says exactly how many TF rows each term has, so terms with more than
+  ``rows_per_bucket`` rows are split into ``ceil(df / rows_per_bucket)`` join
+  buckets: each TF row goes to the bucket given by a hash of its document,
+  and the term's single DF row is copied into every bucket. The join then
+  runs on ``(term, bucket)`` and no task receives more than about
+  ``rows_per_bucket`` rows of one term. Only the list of hot terms is
+  broadcast, and it has at most ``(number of TF rows) / rows_per_bucket``
+  entries. DF itself grows with the vocabulary and is never broadcast by
+  force; adaptive execution may still broadcast it when its runtime size is
+  small.
 * ``N`` is a one-row aggregate and is attached with a broadcast cross join.
 """
 
@@ -43,18 +51,58 @@ def corpus_size(docs: DataFrame) -> DataFrame:
     return docs.agg(F.count(F.lit(1)).cast("bigint").alias("n_docs"))
 
 
-def join_tf_df(tf: DataFrame, df: DataFrame) -> DataFrame:
+# TF rows of one term that one join task should receive at most.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def hot_terms(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``term, _buckets`` for terms with more than ``rows_per_bucket`` TF rows.
+
+    A term's DF is its number of TF rows, so the list has at most
+    ``sum(df) / rows_per_bucket`` entries.
+    """
+    return (df.where(F.col("df") > rows_per_bucket)
+            .select("term", F.ceil(F.col("df") / F.lit(rows_per_bucket)).cast("int").alias("_buckets")))
+
+
+def join_on_term(tf: DataFrame, df: DataFrame, how: str = "inner", key: str = "file_name",
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Joins TF rows with DF rows on ``term``, splitting hot terms over several buckets.
+
+    ``how`` is ``inner`` (TF rows with their DF) or ``left_anti`` (TF rows
+    whose term has no DF). The result does not depend on ``rows_per_bucket``.
+    """
+    hot = F.broadcast(hot_terms(df, rows_per_bucket))
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    tf_side = (tf.join(hot, "term", "left")
+               .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), buckets).cast("int")).drop("_buckets"))
+    df_side = (df.select("term", "df").join(hot, "term", "left")
+               .withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_buckets"))
+    if how == "left_anti":
+        df_side = df_side.drop("df")
+    return tf_side.join(df_side, ["term", "_bucket"], how).drop("_bucket")
+
+
+def join_tf_df(tf: DataFrame, df: DataFrame, key: str = "file_name",
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """TF rows with the DF of their term; terms without DF are dropped (inner join)."""
-    return tf.join(df.select("term", "df"), "term", "inner")
+    return join_on_term(tf, df, "inner", key, rows_per_bucket)
+
+
+def tf_without_df(tf: DataFrame, df: DataFrame, key: str = "file_name",
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """TF rows whose term has no DF row (the rows an inner join drops)."""
+    return join_on_term(tf, df, "left_anti", key, rows_per_bucket)
 
 
-def tfidf(tf: DataFrame, df: DataFrame, n_docs: DataFrame, key: str = "file_name") -> DataFrame:
+def tfidf(tf: DataFrame, df: DataFrame, n_docs: DataFrame, key: str = "file_name",
+          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``key, term, tf, df, tfidf`` for every TF row whose term has a DF row.
 
     ``n_docs`` is a one-row DataFrame; N = 0 gives no rows.
     """
     n = F.broadcast(n_docs.select(F.col("n_docs").alias("_n")).where(F.col("_n") > 0))
-    scored = join_tf_df(tf, df).crossJoin(n)
+    scored = join_tf_df(tf, df, key, rows_per_bucket).crossJoin(n)
     return scored.select(key, "term", "tf", "df",
                          (F.col("tf") * F.log(F.col("_n") / F.col("df"))).alias("tfidf"))
 

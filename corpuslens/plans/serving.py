@@ -130,12 +130,12 @@ def lookup_document(spark: SparkSession, root: str, doc_ids: list[str] | None =
 
 def join_tf_df(spark: SparkSession, root: str) -> DataFrame:
     tf = running_tf(spark, root)
-    return rv.join_tf_df(tf, served_df(spark, root)).select("doc_id", "term", "tf", "df")
+    return rv.join_tf_df(tf, served_df(spark, root), key="doc_id").select("doc_id", "term", "tf", "df")
 
 
 def unscored_terms(spark: SparkSession, root: str) -> DataFrame:
     """Running TF rows hidden from scoring because the served DF lacks their term."""
-    return running_tf(spark, root).join(served_df(spark, root).select("term"), "term", "left_anti").select(
+    return rv.tf_without_df(running_tf(spark, root), served_df(spark, root), key="doc_id").select(
         "doc_id", "term", "tf")
 
 

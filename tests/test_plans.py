@@ -50,3 +50,22 @@ def test_global_rank_never_moves_all_rows_to_one_partition(spark):
     assert [(r.n, r.term) for r in rows] == [(r.n, r.term) for r in ordered]
     big_side = ranked._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in big_side.split("BroadcastExchange")[0]
+
+
+def test_hot_terms_are_split_over_join_buckets(spark):
+    from corpuslens.operators import relevance as rv
+
+    # 3,000 documents that all hold "the"; each also holds one rare term.
+    docs = spark.range(3000).select(F.col("id").cast("string").alias("file_name"))
+    tf = (docs.select("file_name", F.explode(F.array(F.lit("the"), F.concat(F.lit("r"), "file_name"))).alias("term"))
+          .groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("tf")))
+    df = rv.document_frequency(tf)
+    plain = sorted(tuple(r) for r in tf.join(df, "term").select("file_name", "term", "tf", "df").collect())
+    salted = rv.join_tf_df(tf, df, rows_per_bucket=100).select("file_name", "term", "tf", "df")
+    assert sorted(tuple(r) for r in salted.collect()) == plain
+    assert rv.hot_terms(df, 100).collect()[0].asDict() == {"term": "the", "_buckets": 30}
+    anti = rv.tf_without_df(tf, df.where("term <> 'the'"), rows_per_bucket=100)
+    assert sorted(r.file_name for r in anti.collect()) == sorted(str(i) for i in range(3000))
+    spread = (tf.join(F.broadcast(rv.hot_terms(df, 100)), "term")
+              .select(F.pmod(F.xxhash64("file_name"), F.col("_buckets")).alias("b")).groupBy("b").count().collect())
+    assert len(spread) == 30 and max(r["count"] for r in spread) < 200
