@@ -14,6 +14,12 @@ Two uses:
 * change logs, where every committed version holds the rows that changed in
   one micro-batch and readers take the latest value per key (the running
   term-frequency table, the streamed corpus).
+
+A change log grows by one version per micro-batch. ``compact`` folds every
+committed version into one base (the current value per key) stored apart
+from the deltas; readers then read the newest base plus the deltas committed
+after it, so the work of a read stays proportional to the table, not to its
+history.
 """
 
 from __future__ import annotations
@@ -28,32 +34,66 @@ from pyspark.sql import types as T
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("kind", T.StringType()),
 ])
 
+DELTA = "delta"
+BASE = "base"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/data"
+        self.base_path = f"{self.path}/base"
         self.manifest_path = f"{self.path}/manifest"
 
+    # -- writing ---------------------------------------------------------------
+
+    def _commit(self, version: int, kind: str) -> None:
+        now = datetime.datetime.now(datetime.timezone.utc)
+        (self.spark.createDataFrame([(int(version), now, kind)], _MANIFEST_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.manifest_path))
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Publishes ``rows`` as ``version``; readers see it once this returns."""
         (rows.withColumn("version", F.lit(version).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self.data_path))
-        now = datetime.datetime.now(datetime.timezone.utc)
-        (self.spark.createDataFrame([(int(version), now)], _MANIFEST_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.manifest_path))
+        self._commit(version, DELTA)
 
-    def committed_versions(self) -> DataFrame | None:
-        """``version`` of every committed write, or None before the first one."""
+    def compact(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
+                order: Column | None = None) -> int | None:
+        """Folds all committed versions into one base holding the current value per key.
+
+        Returns the newest version the base covers (None for an empty table).
+        Deltas committed later are read on top of the base.
+        """
+        upto = self.latest_version()
+        if upto is None:
+            return None
+        current = self.read_current(keys, values, empty_schema, order)
+        (current.withColumn("version", F.lit(upto).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(self.base_path))
+        self._commit(upto, BASE)
+        return upto
+
+    # -- reading ---------------------------------------------------------------
+
+    def _manifest(self) -> DataFrame | None:
         try:
-            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
         except AnalysisException:
             return None
-        return manifest.select("version").distinct()
+
+    def committed_versions(self) -> DataFrame | None:
+        """``version`` of every committed delta, or None before the first write."""
+        manifest = self._manifest()
+        if manifest is None:
+            return None
+        return manifest.where(F.col("kind") == F.lit(DELTA)).select("version").distinct()
 
     def latest_version(self) -> int | None:
         """The newest committed version (one number read from the small manifest)."""
@@ -62,6 +102,12 @@ class VersionedTable:
             return None
         return versions.agg(F.max("version")).first()[0]
 
+    def latest_base(self) -> int | None:
+        manifest = self._manifest()
+        if manifest is None:
+            return None
+        return manifest.where(F.col("kind") == F.lit(BASE)).agg(F.max("version")).first()[0]
+
     def read_version(self, version: int) -> DataFrame:
         """Rows of one version; the filter on the partition column prunes all other folders."""
         return (self.spark.read.parquet(self.data_path)
@@ -74,23 +120,36 @@ class VersionedTable:
             return self.spark.createDataFrame([], empty_schema)
         return self.read_version(version)
 
-    def read_committed(self, empty_schema: T.StructType | str) -> DataFrame:
-        """Rows of every committed version, with their ``version`` column."""
+    def read_committed(self, empty_schema: T.StructType | str, after: int | None = None) -> DataFrame:
+        """Rows of every committed version (newer than ``after``), with their ``version`` column.
+
+        The committed versions are broadcast; there is one per write, so their
+        number follows the count of micro-batches, never the data.
+        """
         versions = self.committed_versions()
         if versions is None:
             return self.spark.createDataFrame([], empty_schema).withColumn("version", F.lit(0).cast("bigint"))
         data = self.spark.read.parquet(self.data_path)
-        return data.join(versions, "version", "left_semi")
+        if after is not None:
+            data = data.where(F.col("version") > F.lit(after))
+            versions = versions.where(F.col("version") > F.lit(after))
+        return data.join(F.broadcast(versions), "version", "left_semi")
 
     def read_current(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
                      order: Column | None = None) -> DataFrame:
         """The latest committed value per key of a change log.
 
         ``order`` ranks the rows of one key (default: the version); the row with
-        the greatest order wins. Partial aggregation keeps this one shuffle of at
+        the greatest order wins. Rows come from the newest base, if any, and
+        the deltas after it. Partial aggregation keeps this one shuffle of at
         most one row per key and input partition.
         """
-        rows = self.read_committed(empty_schema)
+        base = self.latest_base()
+        columns = [*keys, *values, "version"]
+        rows = self.read_committed(empty_schema, after=base).select(*columns)
+        if base is not None:
+            base_rows = self.spark.read.parquet(self.base_path).where(F.col("version") == F.lit(base))
+            rows = rows.unionByName(base_rows.select(*columns))
         rank = order if order is not None else F.col("version")
         latest = F.max_by(F.struct(*values), rank)
         return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])

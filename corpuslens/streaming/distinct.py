@@ -42,9 +42,15 @@ class SketchStore:
             events.unpersist()
 
     def read_registers(self) -> DataFrame:
-        """Merged registers of every committed batch: ``site, bucket, rank``."""
-        rows = self.registers.read_committed(REGISTER_SCHEMA)
-        return ops.merge_registers(rows, by=["site"])
+        """Merged registers of every committed batch: ``site, bucket, rank``.
+
+        Merging by maximum is reading the change log with the rank as order.
+        """
+        return self.registers.read_current(["site", "bucket"], ["rank"], REGISTER_SCHEMA, order=F.col("rank"))
+
+    def compact(self) -> int | None:
+        """Folds all batches' registers into one base version."""
+        return self.registers.compact(["site", "bucket"], ["rank"], REGISTER_SCHEMA, order=F.col("rank"))
 
     def read_estimates(self) -> DataFrame:
         """``site, estimate`` for every site seen so far."""

@@ -55,6 +55,11 @@ class IngestStore:
         return self.corpus.read_current(["file_name"], ["upload_id", "uploaded_at", "text"], CORPUS_SCHEMA,
                                         order=F.struct("uploaded_at", "upload_id"))
 
+    def compact_corpus(self) -> int | None:
+        """Folds the corpus change log into one base version."""
+        return self.corpus.compact(["file_name"], ["upload_id", "uploaded_at", "text"], CORPUS_SCHEMA,
+                                   order=F.struct("uploaded_at", "upload_id"))
+
     def read_messages(self) -> DataFrame:
         """The message log so far (committed files only)."""
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.messages_path)

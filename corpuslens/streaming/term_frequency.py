@@ -39,10 +39,16 @@ class TfTable:
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         self.table.write(changed, batch_id)
 
+    def _schema(self) -> str:
+        return f"`{self.key}` string, term string, tf bigint"
+
     def read(self) -> DataFrame:
         """The current totals: the newest version of every ``(key, term)``."""
-        schema = f"`{self.key}` string, term string, tf bigint"
-        return self.table.read_current([self.key, "term"], ["tf"], schema)
+        return self.table.read_current([self.key, "term"], ["tf"], self._schema())
+
+    def compact(self) -> int | None:
+        """Folds the change log into one base version; safe while the stream runs."""
+        return self.table.compact([self.key, "term"], ["tf"], self._schema())
 
 
 def _start(counts: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:

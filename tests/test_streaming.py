@@ -38,6 +38,8 @@ def test_running_tf_survives_restart(spark, data_dir, scratch):
                                            tf_table, quarantine, f"{scratch}/cp"):
         q.awaitTermination()
     partial = _rows(tf_table.read())
+    assert tf_table.compact() is not None
+    assert _rows(tf_table.read()) == partial
     for i in (3, 4):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(landing)
     for q in term_frequency.start_topic_tf(folder_stream(spark, landing, TOPIC_SCHEMA, max_files=1),
@@ -60,6 +62,8 @@ def test_running_distinct_survives_restart_and_replay(spark, data_dir, scratch):
                                     f"{scratch}/cp").awaitTermination()
     early = {r.site: r.estimate for r in store.read_estimates().collect()}
     assert early
+    store.compact()
+    assert {r.site: r.estimate for r in store.read_estimates().collect()} == early
     for part in (2, 3):
         ranked.where(f"_part = {part}").drop("_part").coalesce(1).write.mode("append").parquet(landing)
     distinct.start_running_distinct(folder_stream(spark, landing, SKETCH_EVENTS_SCHEMA, 1), store,
@@ -86,6 +90,7 @@ def test_ingest_keeps_newest_version_and_messages(spark, scratch):
     _uploads(spark, first).coalesce(1).write.mode("append").parquet(landing)
     for q in ingest.start_ingest(folder_stream(spark, landing, UPLOADS_SCHEMA, 1), store, f"{scratch}/cp"):
         q.awaitTermination()
+    store.compact_corpus()
     _uploads(spark, late).coalesce(1).write.mode("append").parquet(landing)
     for q in ingest.start_ingest(folder_stream(spark, landing, UPLOADS_SCHEMA, 1), store, f"{scratch}/cp"):
         q.awaitTermination()
