@@ -43,6 +43,7 @@ def legacy_usable(bits: Column) -> Column:
 
 
 def legacy_bucket(bits: Column) -> Column:
+    """The first 6 binary digits as a number, 0 to 63."""
     return F.conv(F.substring(bits, 1, INDEX_BITS), 2, 10).cast("int")
 
 
@@ -59,6 +60,7 @@ def _hash60(value: Column) -> Column:
 
 
 def standard_bucket(value: Column) -> Column:
+    """The top 6 of the 60 hashed bits, 0 to 63."""
     return F.shiftright(_hash60(value), STANDARD_HASH_BITS - INDEX_BITS).cast("int")
 
 

@@ -24,6 +24,7 @@ MAX_UPLOAD_BYTES = 10_485_760
 
 
 def is_accepted() -> Column:
+    """True for uploads that reach the corpus: named, with a body, within the size limit."""
     name_ok = F.col("file_name").isNotNull() & (F.col("file_name") != F.lit(""))
     size_ok = F.col("byte_size").isNull() | (F.col("byte_size") <= F.lit(MAX_UPLOAD_BYTES))
     return name_ok & F.col("body").isNotNull() & size_ok
@@ -38,6 +39,7 @@ def rejection_reason() -> Column:
 
 
 def accepted_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that reach the corpus, re-uploads and double submits included."""
     return uploads.where(is_accepted())
 
 

@@ -15,8 +15,9 @@ from corpuslens.functions import text as tx
 from corpuslens.operators import ranking
 from corpuslens.operators import tokens as tk
 
-# Descending count, then ascending term (binary UTF-8 order equals code point order).
+
 def count_order():
+    """Descending count, then ascending term; binary UTF-8 order is code point order."""
     return [F.col("n").desc(), F.col("term").asc()]
 
 

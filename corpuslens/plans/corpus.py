@@ -32,6 +32,7 @@ DEFAULT_FILE_NAME = "notes.txt"
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The upload log, spread over all cores for tokenizing."""
     return spread(read_table(spark, root, "uploads"))
 
 
@@ -90,18 +91,22 @@ def document_statistics(spark: SparkSession, root: str) -> DataFrame:
 # -- tokens --------------------------------------------------------------
 
 def tokens_punct(spark: SparkSession, root: str) -> DataFrame:
+    """Every punct token of every document: ``file_name, pos, term`` (pos 1-based)."""
     return tk.token_rows(corpus(spark, root), "punct")
 
 
 def tokens_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Punct tokens lower-cased one by one; positions and row count equal those of ``tokens_punct``."""
     return tk.folded_token_rows(corpus(spark, root))
 
 
 def tokens_word(spark: SparkSession, root: str) -> DataFrame:
+    """Every ASCII word token of every document: ``file_name, pos, term``; non-ASCII characters separate."""
     return tk.token_rows(corpus(spark, root), "word")
 
 
 def tokens_letters_only(spark: SparkSession, root: str) -> DataFrame:
+    """Word tokens reduced to ASCII letters; tokens left empty are dropped and keep their gap in pos."""
     return tk.letter_token_rows(corpus(spark, root))
 
 
@@ -122,6 +127,7 @@ def word_count_folded(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row: total punct tokens and distinct lower-cased tokens of the corpus (0 and 0 when empty)."""
     return fq.word_totals(corpus(spark, root))
 
 
@@ -138,6 +144,7 @@ def frequent_speakers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent case-sensitive terms: ``rank, n, term``, ties broken by term."""
     return fq.top_words(fq.word_count(corpus(spark, root)), k)
 
 
@@ -160,10 +167,12 @@ def distinct_terms_estimate_standard(spark: SparkSession, root: str) -> DataFram
 # -- TF, DF, TF-IDF ----------------------------------------------------------
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each punct term in each document's current text: ``file_name, term, tf``."""
     return rv.term_frequency(corpus(spark, root))
 
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Number of documents containing each punct term: ``term, df``."""
     return rv.document_frequency(rv.term_frequency(corpus(spark, root)))
 
 

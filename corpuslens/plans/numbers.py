@@ -38,11 +38,13 @@ def _tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_integers(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid integer token as a typed row: ``file_name, line_no, token_index, value``."""
     return (_tokens(spark, root).where(F.col("value").isNotNull())
             .select("file_name", "line_no", "token_index", "value"))
 
 
 def number_token_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Every token that is not a valid 64-bit integer: ``file_name, line_no, token_index, token``."""
     return (_tokens(spark, root).where(F.col("value").isNull())
             .select("file_name", "line_no", "token_index", "token"))
 
@@ -80,6 +82,7 @@ def _product(x: str = "x", y: str = "y"):
 
 
 def pair_statistics() -> list:
+    """Aggregates over pairs: ``n_pairs``, truncated ``mean_x``, ``sum_xy`` and Pearson's ``r``."""
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     return [F.count(F.when(both, F.lit(1))).cast("bigint").alias("n_pairs"),
             nm.truncated_mean(F.col("x")).alias("mean_x"),
@@ -88,18 +91,22 @@ def pair_statistics() -> list:
 
 
 def integer_mean(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the mean of the non-null x, truncated toward zero, as a double (null if none)."""
     return read_table(spark, root, "pair_samples").agg(nm.truncated_mean(F.col("x")).alias("mean"))
 
 
 def sum_of_products(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the 64-bit sum of x * y over rows where both are present (null if none)."""
     return read_table(spark, root, "pair_samples").agg(nm.checked_sum(_product(), "sum of products").alias("sum_xy"))
 
 
 def pearson_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """One row: Pearson's r of x and y (null under two pairs or with a constant side)."""
     return read_table(spark, root, "pair_samples").agg(nm.pearson(F.col("x"), F.col("y")).alias("r"))
 
 
 def series_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Pair statistics per series: ``series, n_pairs, mean_x, sum_xy, r``."""
     return read_table(spark, root, "pair_samples").groupBy("series").agg(*pair_statistics())
 
 
@@ -129,5 +136,6 @@ def read_count_files(spark: SparkSession, root: str, quarantine_out: str | None
 
 
 def count_file_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Count-file lines that do not parse, unchanged: ``file_name, line_no, line``."""
     parsed = parse_count_lines(read_table(spark, root, "count_lines"))
     return parsed.where(F.col("n").isNull()).select("file_name", "line_no", "line")

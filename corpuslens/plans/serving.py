@@ -75,6 +75,7 @@ def served_df(spark: SparkSession, root: str, at: str | None = None) -> DataFram
 
 
 def df_snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The DF table as served now: the snapshot of the last succeeded refresh run."""
     return served_df(spark, root)
 
 
@@ -108,10 +109,12 @@ def report_lines(spark: SparkSession, root: str, out: str | None = None) -> Data
 # -- speed layer, in batch -------------------------------------------------------
 
 def messages_to_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records parsed as frames: ``topic_partition, msg_offset, doc_id, pos, term``."""
     return msg.frame_tokens(_topic(spark, root))
 
 
 def malformed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that are not document frames (null, or not starting with the marker)."""
     return msg.malformed(read_table(spark, root, "topic_records")).select("topic_partition", "msg_offset", "value")
 
 
@@ -124,11 +127,13 @@ def running_tf(spark: SparkSession, root: str, at: str | None = None) -> DataFra
 
 
 def lookup_document(spark: SparkSession, root: str, doc_ids: list[str] | None = None) -> DataFrame:
+    """Final running term counts of the given stream document ids (exact match)."""
     wanted = DEFAULT_DOC_IDS if doc_ids is None else doc_ids
     return running_tf(spark, root).where(F.col("doc_id").isin(wanted))
 
 
 def join_tf_df(spark: SparkSession, root: str) -> DataFrame:
+    """Running term counts with the served DF of their term; counts without DF are dropped."""
     tf = running_tf(spark, root)
     return rv.join_tf_df(tf, served_df(spark, root), key="doc_id").select("doc_id", "term", "tf", "df")
 
@@ -162,10 +167,12 @@ def live_tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_keywords(spark: SparkSession, root: str, doc_id: str = DEFAULT_DOC_ID) -> DataFrame:
+    """All terms of one stream document by live TF-IDF, best first: ``rank, term, tfidf``."""
     return rv.document_keywords(live_tfidf(spark, root), doc_id, key="doc_id")
 
 
 def live_keywords_top5(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` best live TF-IDF terms of every stream document: ``doc_id, rank, term, tfidf``."""
     return rv.keywords_per_document(live_tfidf(spark, root), k, key="doc_id")
 
 

@@ -51,6 +51,7 @@ def invalid_sketch_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exact_distinct_visitors_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct non-null visitors per non-null site (0 when all are null)."""
     events = _events(spark, root).where(F.col("site").isNotNull())
     return events.groupBy("site").agg(F.count_distinct("visitor").cast("bigint").alias("visitors"))
 

@@ -102,6 +102,7 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 
 
 def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """Reads text files back as one string column."""
     return spark.read.text(path).select(F.col("value").alias(column))
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Reads table ``name`` from folder ``root``."""
     return spark.read.parquet(table_path(root, name))
 
 

@@ -42,6 +42,8 @@ BASE = "base"
 
 
 class VersionedTable:
+    """A Parquet table published in versions under ``path`` (data, compacted bases, manifest)."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -103,6 +105,7 @@ class VersionedTable:
         return versions.agg(F.max("version")).first()[0]
 
     def latest_base(self) -> int | None:
+        """The version the newest compacted base covers, or None."""
         manifest = self._manifest()
         if manifest is None:
             return None

@@ -28,11 +28,14 @@ QUARANTINE_SCHEMA = "event_id bigint, site string, bits string, sent_at timestam
 
 
 class SketchStore:
+    """Register and quarantine tables of the running-distinct stream under one folder."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.registers = VersionedTable(spark, f"{path}/registers")
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Writes one micro-batch: its unusable events and its registers, as version ``batch_id``."""
         events.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bad = events.where(~sk.legacy_usable(F.col("bits")))
@@ -59,6 +62,7 @@ class SketchStore:
 
 def start_running_distinct(events: DataFrame, store: SketchStore, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
+    """Starts the sketch stream: registers and quarantine per micro-batch."""
     writer = events.writeStream.foreachBatch(store.write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

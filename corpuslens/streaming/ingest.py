@@ -36,6 +36,8 @@ QUARANTINE_SCHEMA = "upload_id bigint, file_name string, reason string"
 
 
 class IngestStore:
+    """Corpus, quarantine and message-log tables of the ingest stream under one folder."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.corpus = VersionedTable(spark, f"{path}/corpus")
@@ -43,6 +45,7 @@ class IngestStore:
         self.messages_path = f"{path}/messages"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Writes one micro-batch: quarantined uploads and the latest upload per name, as version ``batch_id``."""
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.quarantine.write(cp.quarantined_uploads(batch), batch_id)
@@ -65,6 +68,7 @@ class IngestStore:
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.messages_path)
 
     def read_quarantine(self) -> DataFrame:
+        """Rejected uploads with their reason."""
         return self.quarantine.read_committed(QUARANTINE_SCHEMA).drop("version")
 
 

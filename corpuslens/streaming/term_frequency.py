@@ -37,6 +37,7 @@ class TfTable:
         self.table = VersionedTable(spark, path)
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Writes the totals changed by one micro-batch as version ``batch_id``."""
         self.table.write(changed, batch_id)
 
     def _schema(self) -> str:
