@@ -35,11 +35,14 @@ def checked_sum(values: Column, what: str = "sum") -> Column:
     return F.when(overflow, F.raise_error(F.lit(f"{what} overflows a 64-bit integer"))).otherwise(total)
 
 
-def truncated_mean(values: Column) -> Column:
+def truncated_mean(values: Column, truncate: bool = True) -> Column:
     """Aggregate: sum divided by count, truncated toward zero, as a double; null if none.
 
-    ``div`` is Spark's integral division, which truncates toward zero (-5 div 2 is -2).
+    ``div`` is Spark's integral division, which truncates toward zero (-5 div 2
+    is -2). With ``truncate=False`` this is the ordinary mean.
     """
+    if not truncate:
+        return F.avg(values.cast("double"))
     quotient = F.call_function("div", checked_sum(values, "mean numerator"), F.count(values))
     return F.when(F.count(values) > 0, quotient.cast("double"))
 

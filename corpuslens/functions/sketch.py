@@ -36,6 +36,14 @@ STANDARD_HASH_BITS = 60
 SMALL_RANGE_LIMIT = 2.5 * REGISTERS  # 160
 
 
+def legacy_bits_of(value: Column) -> Column:
+    """16 binary digits for any value: the first 16 bits of its MD5 digest.
+
+    Lets the legacy sketch count values that do not come with bit strings.
+    """
+    return F.lpad(F.conv(F.substring(F.md5(value.cast("string")), 1, LEGACY_BITS // 4), 16, 2), LEGACY_BITS, "0")
+
+
 def legacy_usable(bits: Column) -> Column:
     """True when ``bits`` is exactly 16 characters, each 0 or 1 (null is unusable)."""
     ok = (F.length(bits) == LEGACY_BITS) & ~bits.rlike("[^01]")

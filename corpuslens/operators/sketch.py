@@ -55,3 +55,36 @@ def legacy_estimates(registers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def standard_estimates(registers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., estimate`` with the standard HyperLogLog formula."""
     return registers.groupBy(*by).agg(sk.standard_estimate(F.col("rank")).alias("estimate"))
+
+
+PROFILES = ("legacy", "standard")
+
+
+def registers(events: DataFrame, column: str, by: Sequence[str] = (), profile: str = "standard",
+              hashed: bool = False) -> DataFrame:
+    """Registers of ``column`` per group ``by`` with either profile.
+
+    ``legacy`` reads ``column`` as ready-made 16-digit bit strings, or, with
+    ``hashed``, hashes any value to its first 16 MD5 bits; ``standard`` always
+    hashes (null values are skipped).
+    """
+    if profile == "legacy":
+        source = events
+        if hashed:
+            source = events.where(F.col(column).isNotNull()).withColumn(
+                "_bits", sk.legacy_bits_of(F.col(column)))
+            column = "_bits"
+        return legacy_registers(source, by=by, bits=column)
+    if profile == "standard":
+        return standard_registers(events, by=by, value=column)
+    raise ValueError(f"unknown sketch profile {profile!r}; use one of {PROFILES}")
+
+
+def estimates(registers_df: DataFrame, by: Sequence[str] = (), profile: str = "standard") -> DataFrame:
+    """``by..., estimate`` from registers built with the same profile."""
+    if profile == "legacy":
+        return legacy_estimates(registers_df, by)
+    if profile == "standard":
+        return standard_estimates(registers_df, by)
+    raise ValueError(f"unknown sketch profile {profile!r}; use one of {PROFILES}")
+

@@ -22,15 +22,21 @@ from corpuslens.sources.tables import read_table
 
 # -- number files --------------------------------------------------------------
 
-def number_tokens(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
+def number_tokens(lines: DataFrame, keep_blank_lines: bool = False, strict: bool = False) -> DataFrame:
     """``file_name, line_no, token_index, token, value``; value is null for an invalid token.
 
-    With ``keep_blank_lines`` a line without tokens keeps one row whose token is null.
+    With ``keep_blank_lines`` a line without tokens keeps one row whose token
+    is null. With ``strict`` an invalid token fails the query instead.
     """
     explode = F.posexplode_outer if keep_blank_lines else F.posexplode
     exploded = lines.select("file_name", "line_no", explode(tx.tokens("line", "space")).alias("i", "token"))
+    value = nm.parse_integer(F.col("token"))
+    if strict:
+        bad = F.col("token").isNotNull() & value.isNull()
+        message = F.concat(F.lit("not a 64-bit integer: "), F.col("token"))
+        value = F.when(bad, F.raise_error(message)).otherwise(value)
     return exploded.select("file_name", "line_no", (F.col("i") + 1).cast("bigint").alias("token_index"),
-                           "token", nm.parse_integer(F.col("token")).alias("value"))
+                           "token", value.alias("value"))
 
 
 def _tokens(spark: SparkSession, root: str) -> DataFrame:

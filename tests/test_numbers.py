@@ -78,3 +78,15 @@ def test_count_lines(spark, folder):
     assert good == {1: ("a", 1), 2: ("a\tb", 2), 3: ("c\\", 3), 8: ("y", 3000000000), 11: ("w\t", 7)}
     bad = sorted(r.line_no for r in numbers.count_file_errors(spark, folder).collect())
     assert bad == [4, 5, 6, 7, 9, 10]
+
+
+def test_strict_parsing_fails_on_a_bad_token(spark):
+    lines = spark.createDataFrame([("f", 1, "1 2 3"), ("f", 2, "4 x")], "file_name string, line_no int, line string")
+    assert [r.value for r in numbers.number_tokens(lines.where("line_no = 1"), strict=True).collect()] == [1, 2, 3]
+    with pytest.raises(Exception, match="not a 64-bit integer"):
+        numbers.number_tokens(lines, strict=True).collect()
+
+
+def test_plain_mean(spark):
+    df = spark.createDataFrame([(-2,), (-3,)], "x bigint")
+    assert df.agg(nm.truncated_mean(F.col("x"), truncate=False).alias("m")).first().m == -2.5

@@ -88,3 +88,17 @@ def test_approximate_counts_stay_within_bounds(spark, data_dir):
     distinct_terms = corpus.word_count(spark, root).count()
     estimate = corpus.approx_distinct_terms(spark, root).first().estimate
     assert abs(estimate - distinct_terms) <= 0.05 * distinct_terms
+
+
+def test_profiles_over_any_column(spark):
+    values = [(f"v{i % 700}",) for i in range(2000)] + [(None,)]
+    df = spark.createDataFrame(values, "visitor string")
+    standard = ops.estimates(ops.registers(df, "visitor", profile="standard"), profile="standard").first().estimate
+    assert math.isclose(standard, _python_standard([f"v{i}" for i in range(700)]), rel_tol=1e-12)
+    legacy_regs = ops.registers(df, "visitor", profile="legacy", hashed=True)
+    bits = [format(int(hashlib.md5(f"v{i}".encode()).hexdigest()[:4], 16), "016b") for i in range(700)]
+    expected = _legacy_estimate(spark, bits)
+    got = ops.estimates(legacy_regs, profile="legacy").first().estimate
+    assert math.isclose(got, expected, rel_tol=1e-12)
+    with pytest.raises(ValueError):
+        ops.registers(df, "visitor", profile="other")
