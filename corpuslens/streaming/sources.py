@@ -14,15 +14,26 @@ from pyspark.sql import types as T
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """Streams table ``name`` stored as the file ``name.parquet`` directly in ``folder``.
+    """Streams table ``name`` of ``folder``, stored as ``name.parquet``.
 
-    A file stream watches a folder; the name filter keeps the other tables of
-    the folder out.
+    The table may be a folder of Parquet files (as Spark writes tables) or a
+    single Parquet file. A file stream watches a folder, so a single-file table
+    is streamed from ``folder`` with a file-name filter that keeps the other
+    tables out.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if _is_single_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    # A folder lists the files inside it; a single file lists itself.
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType,

@@ -148,3 +148,14 @@ def test_native_running_tf_equals_batch(spark, data_dir, scratch):
     accepted = cp.accepted_uploads(uploads).select("file_name", F.col("body").alias("text"))
     expected = tk.terms(accepted).groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("tf"))
     assert _rows(got) == _rows(expected)
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
+    # The same topic written as a folder of several Parquet files, as Spark writes tables.
+    root = os.path.join(data_dir, "sf0.01")
+    topic = spark.read.parquet(os.path.join(root, "topic_records.parquet"))
+    folder = f"{scratch}/tables"
+    topic.repartition(3).write.parquet(f"{folder}/topic_records.parquet")
+    got = term_frequency.running_term_frequency(spark, folder, f"{scratch}/run")
+    assert _rows(got) == _rows(msg.running_term_frequency(topic))
+    assert len(_rows(got)) > 0
