@@ -13,17 +13,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs: adaptive execution (runtime broadcast choice,
-# partition coalescing, skewed-join splitting), UTC timestamps, and the RocksDB
-# state store for large streaming state, committing changelogs rather than
-# full snapshots at each micro-batch.
+# partition coalescing, skewed-join splitting) and UTC timestamps. The streams
+# keep no Spark state (their state lives in versioned tables), so no state
+# store settings are needed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

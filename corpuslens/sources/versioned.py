@@ -12,8 +12,9 @@ Two uses:
 * snapshots, where readers take the newest committed version (the served
   document-frequency table), and
 * change logs, where every committed version holds the rows that changed in
-  one micro-batch and readers take the latest value per key (the running
-  term-frequency table, the streamed corpus).
+  one micro-batch and readers take the latest value per key (the streamed
+  corpus, sketch registers) or add up per-key increments (the running
+  term-frequency table).
 
 A change log grows by one version per micro-batch. ``compact`` folds every
 committed version into one base (the current value per key) stored apart
@@ -66,7 +67,7 @@ class VersionedTable:
         self._commit(version, DELTA)
 
     def compact(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
-                order: Column | None = None) -> int | None:
+                order: Column | None = None, combine: str = "latest") -> int | None:
         """Folds all committed versions into one base holding the current value per key.
 
         Returns the newest version the base covers (None for an empty table).
@@ -75,7 +76,7 @@ class VersionedTable:
         upto = self.latest_version()
         if upto is None:
             return None
-        current = self.read_current(keys, values, empty_schema, order)
+        current = self.read_current(keys, values, empty_schema, order, combine)
         (current.withColumn("version", F.lit(upto).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self.base_path))
@@ -139,13 +140,14 @@ class VersionedTable:
         return data.join(F.broadcast(versions), "version", "left_semi")
 
     def read_current(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
-                     order: Column | None = None) -> DataFrame:
-        """The latest committed value per key of a change log.
-
-        ``order`` ranks the rows of one key (default: the version); the row with
-        the greatest order wins. Rows come from the newest base, if any, and
-        the deltas after it. Partial aggregation keeps this one shuffle of at
-        most one row per key and input partition.
+                     order: Column | None = None, combine: str = "latest") -> DataFrame:
+        """The current value per key of a change log.
+
+        With ``combine="latest"`` the row with the greatest ``order`` wins
+        (default order: the version). With ``combine="sum"`` the versions hold
+        increments and the values are added up. Rows come from the newest base,
+        if any, and the deltas after it. Partial aggregation keeps this one
+        shuffle of at most one row per key and input partition.
         """
         base = self.latest_base()
         columns = [*keys, *values, "version"]
@@ -153,6 +155,10 @@ class VersionedTable:
         if base is not None:
             base_rows = self.spark.read.parquet(self.base_path).where(F.col("version") == F.lit(base))
             rows = rows.unionByName(base_rows.select(*columns))
+        if combine == "sum":
+            return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+        if combine != "latest":
+            raise ValueError(f"unknown combine {combine!r}; use 'latest' or 'sum'")
         rank = order if order is not None else F.col("version")
         latest = F.max_by(F.struct(*values), rank)
         return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])

@@ -11,7 +11,6 @@ bit string is unusable are written to a quarantine table and the stream goes on.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,14 +34,14 @@ class SketchStore:
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Writes one micro-batch: its unusable events and its registers, as version ``batch_id``."""
-        events.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bad = events.where(~sk.legacy_usable(F.col("bits")))
-            self.quarantine.write(bad.select("event_id", "site", "bits", "sent_at"), batch_id)
-            self.registers.write(ops.legacy_registers(events, by=["site"], keep_empty_groups=True), batch_id)
-        finally:
-            events.unpersist()
+        """Writes one micro-batch: its unusable events and its registers, as version ``batch_id``.
+
+        Each output reads the micro-batch again; the source replays a batch
+        exactly, and re-reading it is cheaper than caching it.
+        """
+        bad = events.where(~sk.legacy_usable(F.col("bits")))
+        self.quarantine.write(bad.select("event_id", "site", "bits", "sent_at"), batch_id)
+        self.registers.write(ops.legacy_registers(events, by=["site"], keep_empty_groups=True), batch_id)
 
     def read_registers(self) -> DataFrame:
         """Merged registers of every committed batch: ``site, bucket, rank``.

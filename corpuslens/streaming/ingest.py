@@ -19,7 +19,6 @@ Two streaming queries share the upload stream:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,12 +45,9 @@ class IngestStore:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Writes one micro-batch: quarantined uploads and the latest upload per name, as version ``batch_id``."""
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.quarantine.write(cp.quarantined_uploads(batch), batch_id)
-            self.corpus.write(cp.latest_per_name(cp.accepted_uploads(batch)), batch_id)
-        finally:
-            batch.unpersist()
+        # Each output reads the micro-batch again; the source replays a batch exactly.
+        self.quarantine.write(cp.quarantined_uploads(batch), batch_id)
+        self.corpus.write(cp.latest_per_name(cp.accepted_uploads(batch)), batch_id)
 
     def read_corpus(self) -> DataFrame:
         """One row per document: ``file_name, upload_id, uploaded_at, text``."""

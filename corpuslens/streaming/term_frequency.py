@@ -1,17 +1,20 @@
-"""Running term frequency: stateful counts per (document, term), upserted as they change.
-
-The counts are a streaming ``groupBy(doc, term).count()`` in update mode. Its
-state (one row per document and term; the RocksDB state store suits it) is
-checkpointed, so a restart resumes the totals exactly. Every micro-batch
-writes the totals that changed to a versioned TF table keyed by batch id, and
-readers take the newest total per key, so the table is readable while the
-stream runs and a replayed batch rewrites the same version.
+"""Running term frequency: counts per (document, term) kept current as records stream in.
+
+Counts only ever grow by addition, so no streaming state is needed: every
+micro-batch counts its own tokens (a batch-local ``groupBy(doc, term)`` with
+partial aggregation) and appends those increments to the TF table as one
+version keyed by the batch id. Readers add the increments up per key, and
+compaction folds them into one base of running totals, so the table is
+readable while the stream runs and a read stays proportional to the table.
+The work per micro-batch is proportional to the batch, never to the history,
+and a replayed batch rewrites the same version, so a restart from the
+checkpoint gives the same final table.
 
 Two inputs are supported: the message topic, where the document id comes
 from the frame (``word`` tokens), and the upload stream itself, keyed by the
 full file name (``punct`` tokens). Re-uploads add to the counts, as the speed
 layer's counts do. Topic records that are not frames go to a quarantine table
-by a second query on the same source; they never stop the stream.
+in the same micro-batch; they never stop the stream.
 """
 
 from __future__ import annotations
@@ -28,52 +31,63 @@ from corpuslens.sources.tables import TOPIC_SCHEMA, UPLOADS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming.sources import table_stream
 
+MALFORMED_SCHEMA = "topic_partition int, msg_offset bigint, value string"
+
 
 class TfTable:
-    """The running TF table: a change log of ``key, term, tf`` totals."""
+    """The running TF table: per-batch ``key, term, tf`` increments, read as totals."""
 
     def __init__(self, spark: SparkSession, path: str, key: str = "doc_id"):
         self.key = key
         self.table = VersionedTable(spark, path)
 
-    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Writes the totals changed by one micro-batch as version ``batch_id``."""
-        self.table.write(changed, batch_id)
+    def write_batch(self, increments: DataFrame, batch_id: int) -> None:
+        """Appends one micro-batch's counts as version ``batch_id``."""
+        self.table.write(increments, batch_id)
 
     def _schema(self) -> str:
         return f"`{self.key}` string, term string, tf bigint"
 
     def read(self) -> DataFrame:
-        """The current totals: the newest version of every ``(key, term)``."""
-        return self.table.read_current([self.key, "term"], ["tf"], self._schema())
+        """The running totals: every ``(key, term)`` with its increments added up."""
+        totals = self.table.read_current([self.key, "term"], ["tf"], self._schema(), combine="sum")
+        return totals.withColumn("tf", F.col("tf").cast("bigint"))
 
     def compact(self) -> int | None:
-        """Folds the change log into one base version; safe while the stream runs."""
-        return self.table.compact([self.key, "term"], ["tf"], self._schema())
+        """Folds the increments into one base of totals; safe while the stream runs."""
+        return self.table.compact([self.key, "term"], ["tf"], self._schema(), combine="sum")
 
 
-def _start(counts: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = counts.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def start_topic_tf(records: DataFrame, tf_table: TfTable, quarantine: VersionedTable, checkpoint: str,
-                   available_now: bool = True) -> list[StreamingQuery]:
-    """Starts the running TF query and the malformed-record query over a topic stream."""
-    counts = msg.running_term_frequency(records)
-    tf_query = _start(counts, tf_table.write_batch, f"{checkpoint}/tf", "update", available_now)
-    bad = msg.malformed(records).select("topic_partition", "msg_offset", "value")
-    bad_query = _start(bad, quarantine.write, f"{checkpoint}/malformed", "append", available_now)
-    return [tf_query, bad_query]
+                   available_now: bool = True) -> StreamingQuery:
+    """Starts the running TF stream over topic records; malformed records go to ``quarantine``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Each output reads the micro-batch again; the source replays a batch exactly.
+        quarantine.write(msg.malformed(batch).select("topic_partition", "msg_offset", "value"), batch_id)
+        tf_table.write_batch(msg.running_term_frequency(batch), batch_id)
+
+    return _start(records, write, checkpoint, available_now)
+
+
+def native_counts(uploads: DataFrame) -> DataFrame:
+    """``file_name, term, tf``: punct-token counts of the accepted uploads given."""
+    accepted = cp.accepted_uploads(uploads).select("file_name", F.col("body").alias("text"))
+    return tk.terms(accepted, "punct").groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def start_native_tf(uploads: DataFrame, tf_table: TfTable, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Starts running punct-token counts per file name over an upload stream."""
-    accepted = cp.accepted_uploads(uploads).select("file_name", F.col("body").alias("text"))
-    counts = tk.terms(accepted, "punct").groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("tf"))
-    return _start(counts, tf_table.write_batch, f"{checkpoint}/tf", "update", available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tf_table.write_batch(native_counts(batch), batch_id)
+
+    return _start(uploads, write, checkpoint, available_now)
 
 
 def running_term_frequency(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -82,8 +96,7 @@ def running_term_frequency(spark: SparkSession, root: str, path: str | None = No
     tf_table = TfTable(spark, f"{base}/tf")
     quarantine = VersionedTable(spark, f"{base}/malformed")
     records = table_stream(spark, root, "topic_records", TOPIC_SCHEMA)
-    for query in start_topic_tf(records, tf_table, quarantine, f"{base}/checkpoint"):
-        query.awaitTermination()
+    start_topic_tf(records, tf_table, quarantine, f"{base}/checkpoint").awaitTermination()
     return tf_table.read()
 
 

@@ -34,17 +34,15 @@ def test_running_tf_survives_restart(spark, data_dir, scratch):
     ranked = topic.withColumn("_part", F.ntile(4).over(Window.orderBy("msg_offset", "topic_partition")))
     for i in (1, 2):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(landing)
-    for q in term_frequency.start_topic_tf(folder_stream(spark, landing, TOPIC_SCHEMA, max_files=1),
-                                           tf_table, quarantine, f"{scratch}/cp"):
-        q.awaitTermination()
+    term_frequency.start_topic_tf(folder_stream(spark, landing, TOPIC_SCHEMA, max_files=1),
+                                  tf_table, quarantine, f"{scratch}/cp").awaitTermination()
     partial = _rows(tf_table.read())
     assert tf_table.compact() is not None
     assert _rows(tf_table.read()) == partial
     for i in (3, 4):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(landing)
-    for q in term_frequency.start_topic_tf(folder_stream(spark, landing, TOPIC_SCHEMA, max_files=1),
-                                           tf_table, quarantine, f"{scratch}/cp"):
-        q.awaitTermination()
+    term_frequency.start_topic_tf(folder_stream(spark, landing, TOPIC_SCHEMA, max_files=1),
+                                  tf_table, quarantine, f"{scratch}/cp").awaitTermination()
     assert _rows(tf_table.read()) == _rows(msg.running_term_frequency(topic))
     assert len(partial) < len(_rows(tf_table.read()))
     assert _rows(quarantine.read_committed("topic_partition int, msg_offset bigint, value string").drop("version")) == \
@@ -118,8 +116,7 @@ def test_live_scores_with_a_stale_snapshot(spark, scratch):
         for q in ingest.start_ingest(folder_stream(spark, landing, UPLOADS_SCHEMA), store, f"{scratch}/cp-in"):
             q.awaitTermination()
         records = folder_stream(spark, store.messages_path, TOPIC_SCHEMA)
-        for q in term_frequency.start_topic_tf(records, tf_table, quarantine, f"{scratch}/cp-tf"):
-            q.awaitTermination()
+        term_frequency.start_topic_tf(records, tf_table, quarantine, f"{scratch}/cp-tf").awaitTermination()
 
     def refresh(version):
         df_table.write(rv.document_frequency(rv.term_frequency(store.read_corpus())), version)
