@@ -2,9 +2,10 @@
 
 Every job takes the session and the folder that holds the service's tables
 (``uploads.parquet`` and friends) and returns a DataFrame. Jobs that publish
-files (count files, snapshots, quarantine tables) write them under ``out``,
-or under a fresh folder in the shared checkpoint folder when ``out`` is None,
-and return what a reader of those files gets.
+files (count files, snapshots, quarantine tables) write them to a new folder
+``out``, or to a fresh folder in the shared checkpoint folder when ``out`` is
+None, and return what a reader of those files gets. A new run publishes to a
+new folder; nothing already written is ever deleted.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def corpus_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
 def quarantine_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rejected uploads with their reason, kept as a quarantine table beside the corpus."""
     path = _out(spark, out, "quarantine")
-    cp.quarantined_uploads(read_table(spark, root, "uploads")).write.mode("overwrite").parquet(path)
+    cp.quarantined_uploads(read_table(spark, root, "uploads")).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -63,7 +63,7 @@ def number_sum(spark: SparkSession, root: str, errors_out: str | None = None) ->
     """
     tokens = _tokens(spark, root)
     errors = tokens.where(F.col("value").isNull()).select("file_name", "line_no", "token_index", "token")
-    errors.write.mode("overwrite").parquet(errors_out or work_dir(spark, "number-token-errors"))
+    errors.write.parquet(errors_out or work_dir(spark, "number-token-errors"))
     total = tokens.agg(nm.checked_sum(F.col("value"), "number sum").alias("total"))
     return total.where(F.col("total").isNotNull())
 
@@ -137,7 +137,7 @@ def read_count_files(spark: SparkSession, root: str, quarantine_out: str | None
     """Valid count lines as ``file_name, line_no, term, n``; invalid lines go to a quarantine table."""
     parsed = parse_count_lines(read_table(spark, root, "count_lines"))
     bad = parsed.where(F.col("n").isNull()).select("file_name", "line_no", "line")
-    bad.write.mode("overwrite").parquet(quarantine_out or work_dir(spark, "count-line-quarantine"))
+    bad.write.parquet(quarantine_out or work_dir(spark, "count-line-quarantine"))
     return parsed.where(F.col("n").isNotNull()).select("file_name", "line_no", "term", "n")
 
 

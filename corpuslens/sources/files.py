@@ -79,8 +79,13 @@ def document_stream(spark: SparkSession, path: str, max_files: int | None = None
 
 
 def write_counts(counts: DataFrame, path: str, key: str = "term", value: str = "n") -> None:
-    """Writes ``key<TAB>value`` part files to ``path``, replacing earlier output."""
-    counts.select(key, value).write.mode("overwrite").options(**_COUNT_CSV).csv(path)
+    """Writes ``key<TAB>value`` part files to the new folder ``path``.
+
+    A new export goes to a new folder, which replaces the earlier one for its
+    readers; existing files are never deleted, and an existing ``path`` fails
+    the write.
+    """
+    counts.select(key, value).write.options(**_COUNT_CSV).csv(path)
 
 
 def read_counts(spark: SparkSession, path: str, key: str = "term", value: str = "n",
@@ -97,8 +102,8 @@ def report_lines(table: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Writes one string column as plain text lines, replacing earlier output."""
-    lines.select(column).write.mode("overwrite").text(path)
+    """Writes one string column as plain text lines to the new folder ``path``."""
+    lines.select(column).write.text(path)
 
 
 def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame:

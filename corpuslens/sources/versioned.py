@@ -1,11 +1,12 @@
 """Tables published in versions, with readers that never see a half-written one.
 
 A ``VersionedTable`` keeps its rows in a Parquet dataset partitioned by
-``version`` and a small manifest of committed versions beside it. Writing a
-version first (re)writes its partition, then appends the version to the
-manifest. Readers only trust the manifest, so a write still running, or one
-that failed, is invisible; rewriting a version (a replayed micro-batch or a
-retried run) replaces its partition and is idempotent.
+``version`` and ``attempt``, and a small manifest of committed attempts beside
+it. Writing a version appends a new attempt folder, then appends the attempt
+to the manifest. Readers only trust the manifest (the newest committed attempt
+of each version), so a write still running, or one that failed, is invisible,
+and a replayed micro-batch or retried run commits a fresh attempt that
+supersedes the earlier one. Nothing is ever deleted or rewritten in place.
 
 Two uses:
 
@@ -26,6 +27,7 @@ history.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,7 @@ from pyspark.sql import types as T
 
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("kind", T.StringType()),
 ])
@@ -54,17 +57,17 @@ class VersionedTable:
 
     # -- writing ---------------------------------------------------------------
 
-    def _commit(self, version: int, kind: str) -> None:
+    def _append(self, rows: DataFrame, target: str, version: int, kind: str) -> None:
+        attempt = uuid.uuid4().hex
+        (rows.withColumn("version", F.lit(version).cast("bigint")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("version", "attempt").parquet(target))
         now = datetime.datetime.now(datetime.timezone.utc)
-        (self.spark.createDataFrame([(int(version), now, kind)], _MANIFEST_SCHEMA)
+        (self.spark.createDataFrame([(int(version), attempt, now, kind)], _MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Publishes ``rows`` as ``version``; readers see it once this returns."""
-        (rows.withColumn("version", F.lit(version).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.data_path))
-        self._commit(version, DELTA)
+        self._append(rows, self.data_path, version, DELTA)
 
     def compact(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
                 order: Column | None = None, combine: str = "latest") -> int | None:
@@ -77,26 +80,24 @@ class VersionedTable:
         if upto is None:
             return None
         current = self.read_current(keys, values, empty_schema, order, combine)
-        (current.withColumn("version", F.lit(upto).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.base_path))
-        self._commit(upto, BASE)
+        self._append(current, self.base_path, upto, BASE)
         return upto
 
     # -- reading ---------------------------------------------------------------
 
-    def _manifest(self) -> DataFrame | None:
+    def _committed(self, kind: str) -> DataFrame | None:
+        """``version, attempt``: the newest committed attempt of every version of ``kind``."""
         try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
         except AnalysisException:
             return None
+        newest = F.max_by("attempt", F.struct("committed_at", "attempt"))
+        return (manifest.where(F.col("kind") == F.lit(kind))
+                .groupBy("version").agg(newest.alias("attempt")))
 
     def committed_versions(self) -> DataFrame | None:
-        """``version`` of every committed delta, or None before the first write."""
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        return manifest.where(F.col("kind") == F.lit(DELTA)).select("version").distinct()
+        """``version, attempt`` of every committed delta, or None before the first write."""
+        return self._committed(DELTA)
 
     def latest_version(self) -> int | None:
         """The newest committed version (one number read from the small manifest)."""
@@ -105,17 +106,25 @@ class VersionedTable:
             return None
         return versions.agg(F.max("version")).first()[0]
 
-    def latest_base(self) -> int | None:
-        """The version the newest compacted base covers, or None."""
-        manifest = self._manifest()
-        if manifest is None:
+    def latest_base(self) -> tuple[int, str] | None:
+        """``(version, attempt)`` of the newest compacted base, or None."""
+        bases = self._committed(BASE)
+        if bases is None:
             return None
-        return manifest.where(F.col("kind") == F.lit(BASE)).agg(F.max("version")).first()[0]
+        row = bases.orderBy(F.col("version").desc()).first()
+        return None if row is None else (row.version, row.attempt)
+
+    def _read(self, target: str, version: int, attempt: str) -> DataFrame:
+        # Filters on the partition columns prune every other folder.
+        return (self.spark.read.parquet(target)
+                .where((F.col("version") == F.lit(version)) & (F.col("attempt") == F.lit(attempt))))
 
     def read_version(self, version: int) -> DataFrame:
-        """Rows of one version; the filter on the partition column prunes all other folders."""
-        return (self.spark.read.parquet(self.data_path)
-                .where(F.col("version") == F.lit(version)).drop("version"))
+        """Rows of one committed version."""
+        row = self.committed_versions().where(F.col("version") == F.lit(version)).first()
+        if row is None:
+            raise ValueError(f"version {version} of {self.path} is not committed")
+        return self._read(self.data_path, version, row.attempt).drop("version", "attempt")
 
     def read_latest(self, empty_schema: T.StructType | str) -> DataFrame:
         """Rows of the newest committed version, or no rows before the first write."""
@@ -127,17 +136,17 @@ class VersionedTable:
     def read_committed(self, empty_schema: T.StructType | str, after: int | None = None) -> DataFrame:
         """Rows of every committed version (newer than ``after``), with their ``version`` column.
 
-        The committed versions are broadcast; there is one per write, so their
+        The committed attempts are broadcast; there is one per write, so their
         number follows the count of micro-batches, never the data.
         """
-        versions = self.committed_versions()
-        if versions is None:
+        committed = self.committed_versions()
+        if committed is None:
             return self.spark.createDataFrame([], empty_schema).withColumn("version", F.lit(0).cast("bigint"))
         data = self.spark.read.parquet(self.data_path)
         if after is not None:
             data = data.where(F.col("version") > F.lit(after))
-            versions = versions.where(F.col("version") > F.lit(after))
-        return data.join(F.broadcast(versions), "version", "left_semi")
+            committed = committed.where(F.col("version") > F.lit(after))
+        return data.join(F.broadcast(committed), ["version", "attempt"], "left_semi").drop("attempt")
 
     def read_current(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
                      order: Column | None = None, combine: str = "latest") -> DataFrame:
@@ -151,10 +160,9 @@ class VersionedTable:
         """
         base = self.latest_base()
         columns = [*keys, *values, "version"]
-        rows = self.read_committed(empty_schema, after=base).select(*columns)
+        rows = self.read_committed(empty_schema, after=None if base is None else base[0]).select(*columns)
         if base is not None:
-            base_rows = self.spark.read.parquet(self.base_path).where(F.col("version") == F.lit(base))
-            rows = rows.unionByName(base_rows.select(*columns))
+            rows = rows.unionByName(self._read(self.base_path, *base).select(*columns))
         if combine == "sum":
             return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
         if combine != "latest":

@@ -15,9 +15,11 @@ ODD_TERMS = [("\ta", 1), ("a\tb", 2), ("c\\", 3), ('q"uote', 4), ("x,y", 5), ("
 def test_count_files_round_trip(spark, scratch):
     df = spark.createDataFrame(ODD_TERMS, "term string, n bigint")
     files.write_counts(df, scratch)
-    files.write_counts(df, scratch)  # replacing earlier output
     back = sorted(tuple(r) for r in files.read_counts(spark, scratch).collect())
     assert back == sorted(ODD_TERMS)
+    # An export never deletes earlier files: writing to an existing folder fails.
+    with pytest.raises(Exception):
+        files.write_counts(df, scratch)
 
 
 def test_count_files_fail_on_bad_line(spark, scratch):

@@ -1,0 +1,54 @@
+"""Versioned tables: commits, replays, invisible partial writes and compaction."""
+
+from __future__ import annotations
+
+import glob
+import os
+
+from pyspark.sql import functions as F
+
+from corpuslens.sources.versioned import VersionedTable
+
+SCHEMA = "k string, v bigint"
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_replayed_version_supersedes_without_deleting(spark, scratch):
+    table = VersionedTable(spark, scratch)
+    assert table.latest_version() is None
+    assert table.read_latest(SCHEMA).count() == 0
+    table.write(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    table.write(spark.createDataFrame([("a", 2), ("b", 3)], SCHEMA), 0)  # the same batch, replayed
+    assert _rows(table.read_latest(SCHEMA)) == [("a", 2), ("b", 3)]
+    local = scratch.replace("file:", "")
+    assert len(glob.glob(os.path.join(local, "data", "version=0", "attempt=*"))) == 2
+
+
+def test_uncommitted_write_is_invisible(spark, scratch):
+    table = VersionedTable(spark, scratch)
+    table.write(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    # Data of version 1 written without a manifest entry, as by a run that failed before committing.
+    (spark.createDataFrame([("a", 9)], SCHEMA).withColumn("version", F.lit(1).cast("bigint"))
+     .withColumn("attempt", F.lit("failed")).write.mode("append").partitionBy("version", "attempt")
+     .parquet(table.data_path))
+    assert table.latest_version() == 0
+    assert _rows(table.read_current(["k"], ["v"], SCHEMA)) == [("a", 1)]
+    assert _rows(table.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 1)]
+
+
+def test_compaction_with_latest_and_sum(spark, scratch):
+    latest = VersionedTable(spark, f"{scratch}/latest")
+    summed = VersionedTable(spark, f"{scratch}/sum")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("a", 1)]]
+    for i, rows in enumerate(batches[:2]):
+        latest.write(spark.createDataFrame(rows, SCHEMA), i)
+        summed.write(spark.createDataFrame(rows, SCHEMA), i)
+    assert latest.compact(["k"], ["v"], SCHEMA) == 1
+    assert summed.compact(["k"], ["v"], SCHEMA, combine="sum") == 1
+    latest.write(spark.createDataFrame(batches[2], SCHEMA), 2)
+    summed.write(spark.createDataFrame(batches[2], SCHEMA), 2)
+    assert _rows(latest.read_current(["k"], ["v"], SCHEMA)) == [("a", 1), ("b", 1), ("c", 5)]
+    assert _rows(summed.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 4), ("b", 1), ("c", 5)]
