@@ -35,6 +35,8 @@ def _python_corpus(root: str) -> dict[str, str]:
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, data_dir):
     root = os.path.join(data_dir, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} tables in the test data folder")
     return root, _python_corpus(root)
 
 

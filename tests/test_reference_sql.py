@@ -89,4 +89,6 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
     root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables in the test data folder")
     assert_same_rows(job(spark, root), root, sql, f"{name}@{folder}")
