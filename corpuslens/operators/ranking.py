@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslens.session import checkpoint_root
+
 # monotonically_increasing_id() keeps the row number within a partition in its low 33 bits.
 _ROW_BITS = 33
 
@@ -39,6 +41,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     The result is sorted by rank across partitions, so writing it keeps that
     order in file-name order.
     """
+    checkpoint_root(df.sparkSession)  # a clear error when no shared checkpoint folder is set
     ordered = (df.orderBy(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id())
