@@ -10,6 +10,8 @@ new folder; nothing already written is ever deleted.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,15 +180,17 @@ def document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_document_frequency(spark: SparkSession, root: str, store: str | None = None,
-                               version: int = 1) -> DataFrame:
-    """Computes DF over the current corpus and publishes it as snapshot ``version``.
-
-    Readers of the snapshot table keep seeing the previous snapshot until this
-    run has committed; a failed run leaves it in place. Returns the snapshot
-    as served after the run.
+                               version: int | None = None) -> DataFrame:
+    """Computes DF over the current corpus and publishes it as a new snapshot.
+
+    ``version`` defaults to the current time in milliseconds, so successive
+    runs into one ``store`` publish increasing versions. Readers of the
+    snapshot table keep seeing the previous snapshot until this run has
+    committed; a failed run leaves it in place. Returns the snapshot as served
+    after the run.
     """
     table = VersionedTable(spark, _out(spark, store, "df-snapshots"))
-    table.write(document_frequency(spark, root), version)
+    table.write(document_frequency(spark, root), version if version is not None else time.time_ns() // 1_000_000)
     return table.read_latest("term string, df bigint")
 
 

@@ -121,3 +121,14 @@ def test_frequent_words_files_follow_rank_in_file_name_order(spark, data_dir, sc
     for part in parts:
         lines += [(r.n, r.term) for r in text.schema("n bigint, term string").csv(part).collect()]
     assert lines == expected
+
+
+def test_refreshes_publish_increasing_snapshots(spark, folder, scratch):
+    first = {r.term: r.df for r in corpus.refresh_document_frequency(spark, folder, scratch).collect()}
+    assert first["fish"] == 3
+    # A later run into the same store is served from then on; the earlier snapshot stays on disk.
+    again = corpus.refresh_document_frequency(spark, folder, scratch)
+    assert {r.term: r.df for r in again.collect()} == first
+    from corpuslens.sources.versioned import VersionedTable
+    versions = [r.version for r in VersionedTable(spark, scratch).committed_versions().collect()]
+    assert len(versions) == 2
