@@ -69,3 +69,25 @@ def test_hot_terms_are_split_over_join_buckets(spark):
     spread = (tf.join(F.broadcast(rv.hot_terms(df, 100)), "term")
               .select(F.pmod(F.xxhash64("file_name"), F.col("_buckets")).alias("b")).groupBy("b").count().collect())
     assert len(spread) == 30 and max(r["count"] for r in spread) < 200
+
+
+def test_term_lookup_on_a_stored_snapshot_reaches_the_scan(spark, data_dir, scratch):
+    from corpuslens.plans import corpus as jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    served = jobs.refresh_document_frequency(spark, root, scratch)
+    lookup = served.where(F.col("term").isin(["ta", "it's"]))
+    plan = _plan(lookup)
+    assert "PushedFilters: [In(term, [it's,ta])" in plan or "PushedFilters: [IsNotNull(term), In(term" in plan
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    results = []
+    for parts in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append(sorted(tuple(r) for r in corpus.keywords_per_document(spark, root).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
