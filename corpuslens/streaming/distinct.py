@@ -20,7 +20,7 @@ from corpuslens.operators import sketch as ops
 from corpuslens.session import work_dir
 from corpuslens.sources.tables import SKETCH_EVENTS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
-from corpuslens.streaming.sources import table_stream
+from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream, with_trigger
 
 REGISTER_SCHEMA = "site string, bucket int, rank int"
 QUARANTINE_SCHEMA = "event_id bigint, site string, bits string, sent_at timestamp"
@@ -60,11 +60,10 @@ class SketchStore:
 
 
 def start_running_distinct(events: DataFrame, store: SketchStore, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Starts the sketch stream: registers and quarantine per micro-batch."""
     writer = events.writeStream.foreachBatch(store.write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def running_distinct(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from corpuslens.operators import corpus as cp
 from corpuslens.session import work_dir
 from corpuslens.sources.tables import TOPIC_SCHEMA, UPLOADS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
-from corpuslens.streaming.sources import table_stream
+from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream, with_trigger
 
 CORPUS_SCHEMA = "file_name string, upload_id bigint, uploaded_at timestamp, text string"
 QUARANTINE_SCHEMA = "upload_id bigint, file_name string, reason string"
@@ -78,10 +78,11 @@ def messages(uploads: DataFrame) -> DataFrame:
 
 def start_ingest(uploads: DataFrame, store: IngestStore, checkpoint: str,
                  available_now: bool = True, message_format: str = "parquet",
-                 message_options: dict[str, str] | None = None) -> list[StreamingQuery]:
+                 message_options: dict[str, str] | None = None,
+                 interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
     """Starts the corpus query and the message-publishing query over a stream of uploads."""
     def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return with_trigger(writer, available_now, interval)
 
     corpus_query = trigger(uploads.writeStream.foreachBatch(store.write_batch)
                            .option("checkpointLocation", f"{checkpoint}/corpus")).start()

@@ -10,6 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
+
+# Micro-batch interval of a stream that keeps running.
+DEFAULT_INTERVAL = "10 seconds"
+
+
+def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str = DEFAULT_INTERVAL) -> DataStreamWriter:
+    """Drain what is available and stop, or keep running with one micro-batch per ``interval``."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,

@@ -29,7 +29,7 @@ from corpuslens.operators import tokens as tk
 from corpuslens.session import work_dir
 from corpuslens.sources.tables import TOPIC_SCHEMA, UPLOADS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
-from corpuslens.streaming.sources import table_stream
+from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream, with_trigger
 
 MALFORMED_SCHEMA = "topic_partition int, msg_offset bigint, value string"
 
@@ -58,21 +58,20 @@ class TfTable:
         return self.table.compact([self.key, "term"], ["tf"], self._schema(), combine="sum")
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def start_topic_tf(records: DataFrame, tf_table: TfTable, quarantine: VersionedTable, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Starts the running TF stream over topic records; malformed records go to ``quarantine``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each output reads the micro-batch again; the source replays a batch exactly.
         quarantine.write(msg.malformed(batch).select("topic_partition", "msg_offset", "value"), batch_id)
         tf_table.write_batch(msg.running_term_frequency(batch), batch_id)
 
-    return _start(records, write, checkpoint, available_now)
+    return _start(records, write, checkpoint, available_now, interval)
 
 
 def native_counts(uploads: DataFrame) -> DataFrame:
@@ -82,12 +81,12 @@ def native_counts(uploads: DataFrame) -> DataFrame:
 
 
 def start_native_tf(uploads: DataFrame, tf_table: TfTable, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Starts running punct-token counts per file name over an upload stream."""
     def write(batch: DataFrame, batch_id: int) -> None:
         tf_table.write_batch(native_counts(batch), batch_id)
 
-    return _start(uploads, write, checkpoint, available_now)
+    return _start(uploads, write, checkpoint, available_now, interval)
 
 
 def running_term_frequency(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -13,10 +13,10 @@ from corpuslens.operators import messages as msg
 from corpuslens.operators import relevance as rv
 from corpuslens.operators import sketch as ops
 from corpuslens.operators import tokens as tk
-from corpuslens.plans import serving
 from corpuslens.sources.tables import SKETCH_EVENTS_SCHEMA, TOPIC_SCHEMA, UPLOADS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming import distinct, ingest, term_frequency
+from corpuslens.streaming.service import Service
 from corpuslens.streaming.sources import folder_stream
 from tables import ts
 
@@ -97,45 +97,35 @@ def test_ingest_keeps_newest_version_and_messages(spark, scratch):
     assert [(r.upload_id, r.reason) for r in store.read_quarantine().collect()] == [(2, "no_name")]
 
 
-def _scores(tf_table, df_table, store):
-    served = df_table.read_latest("term string, df bigint")
-    scores = serving.live_scores(tf_table.read(), served, store.read_corpus())
-    return {(r.doc_id, r.term): round(r.tfidf, 6) for r in scores.collect()}
-
-
 def test_live_scores_with_a_stale_snapshot(spark, scratch):
     """Ingest, refresh DF, ingest more: new terms stay unscored until the next refresh."""
     landing = f"{scratch}/landing"
-    store = ingest.IngestStore(spark, f"{scratch}/store")
-    tf_table = term_frequency.TfTable(spark, f"{scratch}/tf")
-    df_table = VersionedTable(spark, f"{scratch}/df")
-    quarantine = VersionedTable(spark, f"{scratch}/malformed")
+    service = Service(spark, f"{scratch}/service")
 
     def run(rows):
         _uploads(spark, rows).coalesce(1).write.mode("append").parquet(landing)
-        for q in ingest.start_ingest(folder_stream(spark, landing, UPLOADS_SCHEMA), store, f"{scratch}/cp-in"):
-            q.awaitTermination()
-        records = folder_stream(spark, store.messages_path, TOPIC_SCHEMA)
-        term_frequency.start_topic_tf(records, tf_table, quarantine, f"{scratch}/cp-tf").awaitTermination()
+        service.start(folder_stream(spark, landing, UPLOADS_SCHEMA), available_now=True)
 
-    def refresh(version):
-        df_table.write(rv.document_frequency(rv.term_frequency(store.read_corpus())), version)
+    def scores():
+        return {(r.doc_id, r.term): round(r.tfidf, 6) for r in service.scores().collect()}
 
     run([(1, "a", None, None, ts("2026-03-02 10:00:00"), "red fish, blue fish"),
          (2, "b", None, None, ts("2026-03-02 10:00:01"), "Red fish.\nOne boat!"),
          (3, "c", None, None, ts("2026-03-02 10:00:02"), "ANNA: blue fish, blue-green boat")])
-    refresh(1)
-    s = _scores(tf_table, df_table, store)
+    service.refresh_df(1)
+    s = scores()
     assert s[("a", "red")] == 1.098612 and s[("a", "blue")] == 0.405465 and s[("a", "fish")] == 0.0
     run([(4, "d", None, None, ts("2026-03-03 10:00:00"), "blue whale")])
-    s = _scores(tf_table, df_table, store)
+    s = scores()
     assert s[("d", "blue")] == round(math.log(2), 6) and ("d", "whale") not in s
-    refresh(2)
-    s = _scores(tf_table, df_table, store)
+    service.refresh_df(2)
+    s = scores()
     assert s[("d", "whale")] == 1.386294 and s[("d", "blue")] == 0.287682
+    service.compact()
     run([(5, "d", None, None, ts("2026-03-04 10:00:00"), "blue whale")])
-    s = _scores(tf_table, df_table, store)
+    s = scores()
     assert s[("d", "whale")] == 2.772589 and s[("d", "blue")] == 0.575364
+    assert [(r.rank, r.term) for r in service.keywords("d").collect()] == [(1, "whale"), (2, "blue")]
 
 
 def test_native_running_tf_equals_batch(spark, data_dir, scratch):
@@ -156,3 +146,24 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
     got = term_frequency.running_term_frequency(spark, folder, f"{scratch}/run")
     assert _rows(got) == _rows(msg.running_term_frequency(topic))
     assert len(_rows(got)) > 0
+
+
+def test_service_keeps_running_and_serves_while_streaming(spark, scratch):
+    landing = f"{scratch}/landing"
+    service = Service(spark, f"{scratch}/service")
+    _uploads(spark, [(1, "a", None, None, ts("2026-03-02 10:00:00"), "red fish")]).coalesce(1) \
+        .write.mode("append").parquet(landing)
+    queries = service.start(folder_stream(spark, landing, UPLOADS_SCHEMA), available_now=False, interval="1 second")
+    try:
+        service.refresh_df(1)
+        _uploads(spark, [(2, "b", None, None, ts("2026-03-02 11:00:00"), "blue fish")]).coalesce(1) \
+            .write.mode("append").parquet(landing)
+        for query in queries:
+            query.processAllAvailable()
+        tf = {(r.doc_id, r.term): r.tf for r in service.tf.read().collect()}
+        assert tf == {("a", "red"): 1, ("a", "fish"): 1, ("b", "blue"): 1, ("b", "fish"): 1}
+        scored = {(r.doc_id, r.term) for r in service.scores().collect()}
+        assert ("b", "blue") not in scored and ("b", "fish") in scored
+    finally:
+        for query in queries:
+            query.stop()
