@@ -39,8 +39,10 @@ def word_totals(docs: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).cast("bigint").alias("unique_words"))
 
 
-def frequent_words(counts: DataFrame) -> DataFrame:
-    """``rank, n, term`` for every term, rank 1.. by descending count then term."""
+def frequent_words(counts: DataFrame, k: int | None = None) -> DataFrame:
+    """``rank, n, term`` for every term (or the first ``k``), rank 1.. by descending count then term."""
+    if k is not None:
+        return top_words(counts, k)
     return ranking.rank_all(counts.select("n", "term"), count_order()).select("rank", "n", "term")
 
 

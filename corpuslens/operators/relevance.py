@@ -118,7 +118,9 @@ def keywords_per_document(scores: DataFrame, k: int | None = 5, key: str = "file
     return top.select(key, "rank", "term", "tfidf")
 
 
-def document_keywords(scores: DataFrame, doc_id: str, key: str = "file_name") -> DataFrame:
-    """``rank, term, tfidf``: all terms of one document, best first."""
+def document_keywords(scores: DataFrame, doc_id: str, key: str = "file_name", k: int | None = None) -> DataFrame:
+    """``rank, term, tfidf``: all terms of one document (or its best ``k``), best first."""
     one = scores.where(F.col(key) == F.lit(doc_id)).select("term", "tfidf")
+    if k is not None:
+        return ranking.top_k(one, score_order(), k).select("rank", "term", "tfidf")
     return ranking.rank_all(one, score_order()).select("rank", "term", "tfidf")

@@ -1,0 +1 @@
+"""The jobs: functions of (session, folder of tables) that return DataFrames."""

@@ -132,3 +132,15 @@ def test_refreshes_publish_increasing_snapshots(spark, folder, scratch):
     from corpuslens.sources.versioned import VersionedTable
     versions = [r.version for r in VersionedTable(spark, scratch).committed_versions().collect()]
     assert len(versions) == 2
+
+
+def test_top_k_forms_agree_with_full_rankings(spark, folder):
+    from corpuslens.operators import frequency as fq
+    from corpuslens.operators import relevance as rv
+
+    counts = fq.word_count(corpus.corpus(spark, folder))
+    full = [tuple(r) for r in fq.frequent_words(counts).orderBy("rank").collect()]
+    assert [tuple(r) for r in fq.frequent_words(counts, 3).orderBy("rank").collect()] == full[:3]
+    scores = corpus.corpus_tfidf(spark, folder)
+    all_c = [tuple(r) for r in rv.document_keywords(scores, "c").orderBy("rank").collect()]
+    assert [tuple(r) for r in rv.document_keywords(scores, "c", k=2).orderBy("rank").collect()] == all_c[:2]
