@@ -24,6 +24,7 @@ def test_count_files_round_trip(spark, scratch):
 
 def test_count_files_fail_on_bad_line(spark, scratch):
     os.makedirs(scratch.replace("file:", ""), exist_ok=True)
+    # A count file made up for this test, with one deliberately bad line.
     with open(os.path.join(scratch.replace("file:", ""), "part-0.csv"), "w") as fh:
         fh.write("a\t1\nb\tnot-a-number\n")
     with pytest.raises(Exception, match="(?i)malformed"):

@@ -10,6 +10,7 @@ from corpuslens.functions import numbers as nm
 from corpuslens.plans import numbers
 from tables import write_tables
 
+# Number-file lines made up for these tests, with deliberately bad tokens.
 LINES = [
     ("f1", 1, "1 2\t3"),
     ("f1", 2, "-4 +5\r"),
@@ -26,6 +27,7 @@ def folder(spark, tmp_path_factory):
              (5, "t", -1, 1), (6, "t", -2, 2),
              (7, "flat", 1, 1), (8, "flat", 1, 2),
              (9, "nulls", None, 5), (10, "nulls", 3, None)]
+    # Count-file lines made up for this test; several are deliberately malformed.
     counts = [("e", 1, "\ta\t1"), ("e", 2, "a\tb\t2"), ("e", 3, "c\\\t3"), ("e", 4, "x\t12.0"),
               ("e", 5, "x -3"), ("e", 6, ""), ("e", 7, "x\t-3"), ("e", 8, " y\t3000000000 \r"),
               ("e", 9, "\t5"), ("e", 10, "z\t99999999999999999999"), ("e", 11, "w\t\t7")]

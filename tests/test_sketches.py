@@ -38,6 +38,7 @@ def test_legacy_estimates(spark):
 
 
 def test_unusable_bits(spark):
+    # Bit strings made up for this test, all but the last deliberately unusable.
     df = spark.createDataFrame([(b,) for b in ["0101", "01010101010101012", " 0101010101010101", None,
                                                "0101010101010101\n", "0101010101010101"]], "bits string")
     usable = [r.u for r in df.select(sk.legacy_usable(F.col("bits")).alias("u")).collect()]

@@ -79,6 +79,7 @@ def test_split_lines(spark):
 
 
 def test_frames(spark):
+    # Topic records made up for this test; offsets 3 to 8 are deliberately malformed or odd.
     records = spark.createDataFrame(
         [(0, 0, "BEGINa.txt red BEGINNER red"), (0, 1, "BEGINmy-file.txt x"), (0, 2, "BEGINübung.txt x"),
          (0, 3, "BEGIN7 "), (0, 4, "hi"), (0, 5, "HELLOworld x"), (0, 6, None), (0, 7, " BEGINa b"),
