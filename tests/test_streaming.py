@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators import corpus as cp
 from corpuslens.operators import messages as msg
-from corpuslens.operators import relevance as rv
 from corpuslens.operators import sketch as ops
 from corpuslens.operators import tokens as tk
 from corpuslens.sources.tables import SKETCH_EVENTS_SCHEMA, TOPIC_SCHEMA, UPLOADS_SCHEMA

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
-
 from corpuslens.functions import text as tx
 from corpuslens.operators import messages as msg
 from corpuslens.operators import tokens as tk
@@ -107,4 +105,3 @@ def test_frame_round_trip(spark):
 def test_no_python_evaluation_in_token_plans(spark):
     plan = tk.token_rows(_docs(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
