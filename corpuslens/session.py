@@ -41,13 +41,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; fails when none is set."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session; fails when none is set.
+
+    Read from the session setting ``spark.checkpoint.dir``, or from the
+    checkpoint folder set on the Spark context at run time.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
+        try:
             path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local Spark context expose only the setting
+            path = None
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return path.rstrip("/")

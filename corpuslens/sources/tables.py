@@ -28,8 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     large texts arrives as one partition and one task would tokenize all of
     it. Large inputs already have many partitions and pass through unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local Spark context cannot tell; leave the scan as it is
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
