@@ -194,16 +194,21 @@ def refresh_document_frequency(spark: SparkSession, root: str, store: str | None
     return table.read_latest("term string, df bigint")
 
 
-def corpus_tfidf(spark: SparkSession, root: str) -> DataFrame:
-    """TF-IDF of every term of every document, punct grammar on both sides."""
+def corpus_tfidf(spark: SparkSession, root: str, rows_per_bucket: int = rv.ROWS_PER_BUCKET) -> DataFrame:
+    """TF-IDF of every term of every document, punct grammar on both sides.
+
+    Terms found in more than ``rows_per_bucket`` documents are spread over
+    several join tasks.
+    """
     docs = corpus(spark, root)
     tf = rv.term_frequency(docs)
-    return rv.tfidf(tf, rv.document_frequency(tf), rv.corpus_size(docs))
+    return rv.tfidf(tf, rv.document_frequency(tf), rv.corpus_size(docs), rows_per_bucket=rows_per_bucket)
 
 
-def keywords_per_document(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def keywords_per_document(spark: SparkSession, root: str, k: int = 5,
+                          rows_per_bucket: int = rv.ROWS_PER_BUCKET) -> DataFrame:
     """The ``k`` most characteristic terms of each document."""
-    return rv.keywords_per_document(corpus_tfidf(spark, root), k)
+    return rv.keywords_per_document(corpus_tfidf(spark, root, rows_per_bucket), k)
 
 
 def tfidf_mixed_grammar(spark: SparkSession, root: str) -> DataFrame:
