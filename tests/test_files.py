@@ -61,3 +61,17 @@ def test_read_documents_and_lines(spark, tmp_path):
     assert docs == {"a.txt": "x y\nz", "my file.txt": "k", "c++.txt": "p", "empty.txt": ""}
     lines = sorted((r.file_name, r.line_no, r.line) for r in files.read_lines(spark, str(corpus_dir)).collect())
     assert lines == [("a.txt", 1, "x y"), ("a.txt", 2, "z"), ("c++.txt", 1, "p"), ("my file.txt", 1, "k")]
+
+
+def test_publish_and_read_messages(spark, scratch):
+    from corpuslens.operators import messages as msg
+    from corpuslens.sources import messages
+
+    docs = spark.createDataFrame([("a.txt", "red fish"), ("b", ""), ("c", "x BEGINNER y")],
+                                 "file_name string, text string").repartition(2)
+    messages.publish_messages(messages.frames(docs), f"{scratch}/topic")
+    records = messages.read_messages(spark, f"{scratch}/topic")
+    keys = [(r.topic_partition, r.msg_offset) for r in records.collect()]
+    assert len(keys) == len(set(keys)) == 3
+    tf = sorted(tuple(r) for r in msg.running_term_frequency(records).collect())
+    assert tf == [("a", "fish", 1), ("a", "red", 1), ("a", "txt", 1), ("c", "x", 1), ("c", "y", 1)]
