@@ -74,6 +74,19 @@ def current_corpus(uploads: DataFrame, as_of: Column | str | None = None) -> Dat
     return latest_per_name(accepted)
 
 
+def document_count(uploads: DataFrame, as_of: Column | str | None = None) -> DataFrame:
+    """One row ``n_docs``: distinct accepted file names (now, or at ``as_of``).
+
+    Reads only names and acceptance columns; every document counts, with or
+    without tokens, and re-uploads count once.
+    """
+    accepted = accepted_uploads(uploads)
+    if as_of is not None:
+        cutoff = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+        accepted = accepted.where(F.col("uploaded_at") <= cutoff)
+    return accepted.agg(F.count_distinct("file_name").cast("bigint").alias("n_docs"))
+
+
 def corpus_versions(uploads: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Several point-in-time corpora in one pass.
 

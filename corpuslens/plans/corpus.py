@@ -65,8 +65,7 @@ def quarantine_uploads(spark: SparkSession, root: str, out: str | None = None) -
 
 def corpus_size(spark: SparkSession, root: str) -> DataFrame:
     """N of the TF-IDF score: every document counts, with or without tokens."""
-    accepted = cp.accepted_uploads(read_table(spark, root, "uploads"))
-    return accepted.agg(F.count_distinct("file_name").cast("bigint").alias("n_docs"))
+    return cp.document_count(read_table(spark, root, "uploads"))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -145,10 +145,7 @@ def unscored_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _corpus_size(spark: SparkSession, root: str, at: str | None = None) -> DataFrame:
-    accepted = cp.accepted_uploads(read_table(spark, root, "uploads"))
-    if at is not None:
-        accepted = accepted.where(F.col("uploaded_at") <= _ts(at))
-    return accepted.agg(F.count_distinct("file_name").cast("bigint").alias("n_docs"))
+    return cp.document_count(read_table(spark, root, "uploads"), at)
 
 
 def live_scores(tf: DataFrame, served: DataFrame, docs: DataFrame, key: str = "doc_id") -> DataFrame:
