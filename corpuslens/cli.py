@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "documents_to_messages": corpus.documents_to_messages,
     "document_statistics": corpus.document_statistics,
     "upload_size_mismatch": corpus.upload_size_mismatch,
+    "corpus_size_by_day": corpus.corpus_size_by_day,
     # tokens and counts
     "tokens_punct": corpus.tokens_punct,
     "tokens_folded": corpus.tokens_folded,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslens.functions import sketch as sk
@@ -239,6 +239,24 @@ def daily_upload_summary(spark: SparkSession, root: str) -> DataFrame:
                  .alias("accepted_bytes")))
 
 
+def corpus_size_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How N grows: per UTC day with accepted uploads, new documents and the corpus size at its end.
+
+    ``day, new_documents, n_docs``. A document is new on the day of its first
+    accepted upload. The first-day search is a partial aggregation per name;
+    the running total runs over one row per day.
+    """
+    accepted = cp.accepted_uploads(read_table(spark, root, "uploads"))
+    days = accepted.select("file_name", utc_day(F.col("uploaded_at")).alias("day"))
+    first = days.groupBy("file_name").agg(F.min("day").alias("day"))
+    new = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_documents"))
+    active = days.select("day").distinct()
+    per_day = active.join(new, "day", "left").select(
+        "day", F.coalesce("new_documents", F.lit(0)).cast("bigint").alias("new_documents"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.withColumn("n_docs", F.sum("new_documents").over(running).cast("bigint"))
+
+
 def top_terms_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent punct terms of each day's accepted uploads (re-uploads count)."""
     accepted = cp.accepted_uploads(uploads(spark, root))

@@ -203,3 +203,16 @@ UPLOAD_SIZE_MISMATCH_SQL = """
 SELECT upload_id, file_name, byte_size, strlen(body)::BIGINT AS body_bytes FROM uploads
 WHERE body IS NOT NULL AND byte_size IS NOT NULL AND byte_size <> strlen(body)"""
 
+CORPUS_SIZE_BY_DAY_SQL = r"""
+WITH accepted AS (
+    SELECT file_name, (uploaded_at AT TIME ZONE 'UTC')::DATE AS day FROM uploads
+    WHERE file_name IS NOT NULL AND file_name <> '' AND body IS NOT NULL
+      AND (byte_size IS NULL OR byte_size <= 10485760)
+), first AS (
+    SELECT file_name, min(day) AS day FROM accepted GROUP BY file_name
+), per_day AS (
+    SELECT d.day, count(f.file_name)::BIGINT AS new_documents
+    FROM (SELECT DISTINCT day FROM accepted) d LEFT JOIN first f USING (day) GROUP BY d.day
+)
+SELECT day, new_documents, (sum(new_documents) OVER (ORDER BY day))::BIGINT AS n_docs FROM per_day"""
+

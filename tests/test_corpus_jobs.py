@@ -144,3 +144,11 @@ def test_top_k_forms_agree_with_full_rankings(spark, folder):
     scores = corpus.corpus_tfidf(spark, folder)
     all_c = [tuple(r) for r in rv.document_keywords(scores, "c").orderBy("rank").collect()]
     assert [tuple(r) for r in rv.document_keywords(scores, "c", k=2).orderBy("rank").collect()] == all_c[:2]
+
+
+def test_corpus_size_by_day_ends_at_corpus_size(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    days = corpus.corpus_size_by_day(spark, root).orderBy("day").collect()
+    assert days[-1].n_docs == corpus.corpus_size(spark, root).first().n_docs
+    assert sum(r.new_documents for r in days) == days[-1].n_docs
+    assert all(a.n_docs <= b.n_docs for a, b in zip(days, days[1:]))

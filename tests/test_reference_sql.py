@@ -82,6 +82,7 @@ CASES = [
     ("running_distinct", distinct.running_distinct, sketches_sql.RUNNING_DISTINCT_SQL),
     ("stale_documents", serving.stale_documents, serving_sql.STALE_DOCUMENTS_SQL),
     ("upload_size_mismatch", corpus.upload_size_mismatch, corpus_sql.UPLOAD_SIZE_MISMATCH_SQL),
+    ("corpus_size_by_day", corpus.corpus_size_by_day, corpus_sql.CORPUS_SIZE_BY_DAY_SQL),
 ]
 
 
