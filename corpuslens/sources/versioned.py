@@ -128,10 +128,11 @@ class VersionedTable:
 
     def read_latest(self, empty_schema: T.StructType | str) -> DataFrame:
         """Rows of the newest committed version, or no rows before the first write."""
-        version = self.latest_version()
-        if version is None:
+        committed = self.committed_versions()
+        newest = None if committed is None else committed.orderBy(F.col("version").desc()).first()
+        if newest is None:
             return self.spark.createDataFrame([], empty_schema)
-        return self.read_version(version)
+        return self._read(self.data_path, newest.version, newest.attempt).drop("version", "attempt")
 
     def read_committed(self, empty_schema: T.StructType | str, after: int | None = None) -> DataFrame:
         """Rows of every committed version (newer than ``after``), with their ``version`` column.
