@@ -29,9 +29,10 @@ QUARANTINE_SCHEMA = "event_id bigint, site string, bits string, sent_at timestam
 class SketchStore:
     """Register and quarantine tables of the running-distinct stream under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 100):
         self.registers = VersionedTable(spark, f"{path}/registers")
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
+        self.compact_every = compact_every
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Writes one micro-batch: its unusable events and its registers, as version ``batch_id``.
@@ -42,6 +43,8 @@ class SketchStore:
         bad = events.where(~sk.legacy_usable(F.col("bits")))
         self.quarantine.write(bad.select("event_id", "site", "bits", "sent_at"), batch_id)
         self.registers.write(ops.legacy_registers(events, by=["site"], keep_empty_groups=True), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def read_registers(self) -> DataFrame:
         """Merged registers of every committed batch: ``site, bucket, rank``.

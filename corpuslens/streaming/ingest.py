@@ -37,17 +37,20 @@ QUARANTINE_SCHEMA = "upload_id bigint, file_name string, reason string"
 class IngestStore:
     """Corpus, quarantine and message-log tables of the ingest stream under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 100):
         self.spark = spark
         self.corpus = VersionedTable(spark, f"{path}/corpus")
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
         self.messages_path = f"{path}/messages"
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Writes one micro-batch: quarantined uploads and the latest upload per name, as version ``batch_id``."""
         # Each output reads the micro-batch again; the source replays a batch exactly.
         self.quarantine.write(cp.quarantined_uploads(batch), batch_id)
         self.corpus.write(cp.latest_per_name(cp.accepted_uploads(batch)), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact_corpus()
 
     def read_corpus(self) -> DataFrame:
         """One row per document: ``file_name, upload_id, uploaded_at, text``."""

@@ -35,15 +35,23 @@ MALFORMED_SCHEMA = "topic_partition int, msg_offset bigint, value string"
 
 
 class TfTable:
-    """The running TF table: per-batch ``key, term, tf`` increments, read as totals."""
+    """The running TF table: per-batch ``key, term, tf`` increments, read as totals.
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "doc_id"):
+    Every ``compact_every`` micro-batches the increments are folded into a
+    base of running totals, so readers never scan more than that many
+    increments on top of the newest totals.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "doc_id", compact_every: int | None = 100):
         self.key = key
         self.table = VersionedTable(spark, path)
+        self.compact_every = compact_every
 
     def write_batch(self, increments: DataFrame, batch_id: int) -> None:
-        """Appends one micro-batch's counts as version ``batch_id``."""
+        """Appends one micro-batch's counts as version ``batch_id``, compacting when due."""
         self.table.write(increments, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def _schema(self) -> str:
         return f"`{self.key}` string, term string, tf bigint"

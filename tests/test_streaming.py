@@ -27,7 +27,7 @@ def _rows(df):
 def test_running_tf_survives_restart(spark, data_dir, scratch):
     topic = spark.read.parquet(os.path.join(data_dir, "sf0.01", "topic_records.parquet"))
     landing = f"{scratch}/landing"
-    tf_table = term_frequency.TfTable(spark, f"{scratch}/tf")
+    tf_table = term_frequency.TfTable(spark, f"{scratch}/tf", compact_every=3)
     quarantine = VersionedTable(spark, f"{scratch}/malformed")
     # First run sees two of four files, one per micro-batch; the restart sees the rest.
     ranked = topic.withColumn("_part", F.ntile(4).over(Window.orderBy("msg_offset", "topic_partition")))
@@ -51,7 +51,7 @@ def test_running_tf_survives_restart(spark, data_dir, scratch):
 def test_running_distinct_survives_restart_and_replay(spark, data_dir, scratch):
     events = spark.read.parquet(os.path.join(data_dir, "sf0.01", "sketch_events.parquet"))
     landing = f"{scratch}/landing"
-    store = distinct.SketchStore(spark, f"{scratch}/store")
+    store = distinct.SketchStore(spark, f"{scratch}/store", compact_every=2)
     window = Window.orderBy("event_id", "sent_at")
     ranked = events.withColumn("_part", F.ntile(3).over(window))
     ranked.where("_part = 1").drop("_part").coalesce(1).write.mode("append").parquet(landing)
@@ -79,7 +79,7 @@ def _uploads(spark, rows):
 
 def test_ingest_keeps_newest_version_and_messages(spark, scratch):
     landing = f"{scratch}/landing"
-    store = ingest.IngestStore(spark, f"{scratch}/store")
+    store = ingest.IngestStore(spark, f"{scratch}/store", compact_every=1)
     first = [(1, "a", "text/plain", 3, ts("2026-03-02 10:00:00"), "new a"),
              (2, "", "text/plain", 3, ts("2026-03-02 10:00:01"), "x")]
     late = [(3, "a", "text/plain", 3, ts("2026-03-01 10:00:00"), "old a"),
