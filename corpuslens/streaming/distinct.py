@@ -4,8 +4,8 @@ Registers merge by maximum, so no streaming state is needed: every
 micro-batch writes the registers of its own events (at most 64 rows per site,
 plus one row marking a site whose events were all unusable) as one version of
 a register table, and readers merge all committed versions by maximum. The
-estimates can be read at any time, a replayed batch rewrites the same
-version, and repeats or arrival order never change the result. Events whose
+estimates can be read at any time, a replayed batch commits a new attempt
+of its version that supersedes the earlier one, and repeats or arrival order never change the result. Events whose
 bit string is unusable are written to a quarantine table and the stream goes on.
 """
 

@@ -5,9 +5,9 @@ Two streaming queries share the upload stream:
 * ``foreachBatch`` writes two versioned tables under one store folder, with
   the micro-batch id as version: ``corpus`` (the latest accepted upload per
   file name within the batch) and ``quarantine`` (rejected uploads with their
-  reason). Writes keyed by batch id are idempotent, so a restart from the
-  checkpoint that replays a batch rewrites the same versions: no corpus write
-  is lost or duplicated. The corpus is read as the latest version of each
+  reason). Writes are keyed by batch id, so a restart from the checkpoint
+  that replays a batch commits a new attempt of the same version, which
+  supersedes the earlier one: no corpus write is lost or duplicated. The corpus is read as the latest version of each
   name by ``(uploaded_at, upload_id)``, not by arrival, so an upload logged
   late never replaces a newer one that arrived earlier.
 * the message log gets one frame per accepted upload, re-uploads included,

@@ -7,7 +7,8 @@ version keyed by the batch id. Readers add the increments up per key, and
 compaction folds them into one base of running totals, so the table is
 readable while the stream runs and a read stays proportional to the table.
 The work per micro-batch is proportional to the batch, never to the history,
-and a replayed batch rewrites the same version, so a restart from the
+and a replayed batch commits a new attempt of the same version that
+supersedes the earlier one, so a restart from the
 checkpoint gives the same final table.
 
 Two inputs are supported: the message topic, where the document id comes
