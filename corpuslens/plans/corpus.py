@@ -82,9 +82,10 @@ def documents_to_messages(spark: SparkSession, root: str) -> DataFrame:
 def document_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Tokens, distinct terms, characters and lines of every document."""
     docs = corpus(spark, root)
+    # The same token expression twice, so Spark evaluates it once per row.
     return docs.select(
         "file_name",
-        tx.token_count("text").cast("bigint").alias("n_tokens"),
+        F.size(tx.tokens("text")).cast("bigint").alias("n_tokens"),
         F.size(F.array_distinct(tx.tokens("text"))).cast("bigint").alias("n_terms"),
         F.char_length("text").cast("bigint").alias("n_chars"),
         F.size(tx.split_lines("text")).cast("bigint").alias("n_lines"))
