@@ -87,16 +87,18 @@ def document_count(uploads: DataFrame, as_of: Column | str | None = None) -> Dat
     return accepted.agg(F.count_distinct("file_name").cast("bigint").alias("n_docs"))
 
 
-def corpus_versions(uploads: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def corpus_versions(uploads: DataFrame, cutoffs: list[tuple[Column, Column]]) -> DataFrame:
     """Several point-in-time corpora in one pass.
 
-    ``cutoffs`` has columns ``version`` and ``as_of`` and only a handful of
-    rows (one per snapshot wanted), so it is broadcast. Each accepted upload is
-    matched to every cutoff at or after it, and the latest upload per
-    ``(version, file_name)`` is kept. Returns ``version, file_name, upload_id,
+    ``cutoffs`` lists ``(version, as_of)`` pairs of scalar columns (literals
+    or scalar subqueries), one per snapshot wanted; a pair whose ``as_of`` is
+    null selects nothing. Each accepted upload is tagged with every version
+    whose cutoff is at or after it, and the latest upload per ``(version,
+    file_name)`` is kept. Returns ``version, file_name, upload_id,
     uploaded_at, text``.
     """
-    accepted = accepted_uploads(uploads)
-    tagged = accepted.join(F.broadcast(cutoffs.select("version", "as_of")),
-                           F.col("uploaded_at") <= F.col("as_of"), "inner")
+    at = F.col("uploaded_at")
+    tags = F.array(*[F.when(at <= as_of, version) for version, as_of in cutoffs])
+    tagged = (accepted_uploads(uploads).withColumn("version", F.explode(tags))
+              .where(F.col("version").isNotNull()))
     return latest_per_name(tagged, keys=("version", "file_name"))

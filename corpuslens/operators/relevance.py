@@ -24,7 +24,7 @@ Plan shape at scale:
   entries. DF itself grows with the vocabulary and is never broadcast by
   force; adaptive execution may still broadcast it when its runtime size is
   small.
-* ``N`` is a one-row aggregate and is attached with a broadcast cross join.
+* ``N`` is a one-row aggregate, used as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -99,12 +99,12 @@ def tfidf(tf: DataFrame, df: DataFrame, n_docs: DataFrame, key: str = "file_name
           rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``key, term, tf, df, tfidf`` for every TF row whose term has a DF row.
 
-    ``n_docs`` is a one-row DataFrame; N = 0 gives no rows.
+    ``n_docs`` is a one-row DataFrame, used as a scalar subquery (computed
+    once, then a constant for every row); N = 0 gives no rows.
     """
-    n = F.broadcast(n_docs.select(F.col("n_docs").alias("_n")).where(F.col("_n") > 0))
-    scored = join_tf_df(tf, df, key, rows_per_bucket).crossJoin(n)
-    return scored.select(key, "term", "tf", "df",
-                         (F.col("tf") * F.log(F.col("_n") / F.col("df"))).alias("tfidf"))
+    n = n_docs.select(F.col("n_docs").cast("double")).scalar()
+    scored = join_tf_df(tf, df, key, rows_per_bucket).where(n > 0)
+    return scored.select(key, "term", "tf", "df", (F.col("tf") * F.log(n / F.col("df"))).alias("tfidf"))
 
 
 def score_order() -> list[Column]:

@@ -13,7 +13,7 @@ served tables can be reproduced for any instant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.operators import corpus as cp
@@ -52,8 +52,16 @@ def served_runs(runs: DataFrame, at: str | None = None, how_many: int = 1) -> Da
     return newest.select(F.col("run_id").alias("version"), F.col("started_at").alias("as_of"), "recency")
 
 
-def snapshot_document_frequency(uploads: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``version, term, df`` for every snapshot in ``cutoffs`` (``version, as_of``), in one pass."""
+def run_cutoffs(runs: DataFrame, how_many: int) -> list[tuple[Column, Column]]:
+    """``(run id, start)`` of the newest ``how_many`` runs as scalar subqueries, newest first."""
+    def scalar(recency: int, column: str) -> Column:
+        return runs.where(F.col("recency") == recency).select(column).scalar()
+
+    return [(scalar(i, "version"), scalar(i, "as_of")) for i in range(1, how_many + 1)]
+
+
+def snapshot_document_frequency(uploads: DataFrame, cutoffs: list[tuple[Column, Column]]) -> DataFrame:
+    """``version, term, df`` for every snapshot in ``cutoffs`` (``version, as_of`` scalars), in one pass."""
     docs = cp.corpus_versions(uploads, cutoffs)
     tf = rv.term_frequency(docs.withColumn("doc", F.struct("version", "file_name")), key="doc")
     return (tf.groupBy(F.col("doc.version").alias("version"), "term")
@@ -71,7 +79,7 @@ def _topic(spark: SparkSession, root: str) -> DataFrame:
 def served_df(spark: SparkSession, root: str, at: str | None = None) -> DataFrame:
     """The DF table a reader was served (now, or at ``at``): ``term, df``."""
     runs = served_runs(read_table(spark, root, "df_runs"), at)
-    return snapshot_document_frequency(_uploads(spark, root), runs).select("term", "df")
+    return snapshot_document_frequency(_uploads(spark, root), run_cutoffs(runs, 1)).select("term", "df")
 
 
 def df_snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -82,14 +90,14 @@ def df_snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
 def df_drift(spark: SparkSession, root: str) -> DataFrame:
     """Terms whose DF changed between the two newest succeeded refreshes (missing counts as 0)."""
     runs = served_runs(read_table(spark, root, "df_runs"), how_many=2)
+    (after, after_at), (before, before_at) = run_cutoffs(runs, 2)
+    per_run = snapshot_document_frequency(_uploads(spark, root), [(after, after_at), (before, before_at)])
+    wide = per_run.groupBy("term").agg(
+        F.coalesce(F.sum(F.when(F.col("version") == before, F.col("df"))), F.lit(0)).cast("bigint").alias("df_before"),
+        F.coalesce(F.sum(F.when(F.col("version") == after, F.col("df"))), F.lit(0)).cast("bigint").alias("df_after"))
     # With fewer than two succeeded runs there is nothing to compare.
-    pair = runs.crossJoin(F.broadcast(runs.agg(F.count(F.lit(1)).alias("_runs")))).where(F.col("_runs") == 2)
-    per_run = snapshot_document_frequency(_uploads(spark, root), pair.select("version", "as_of"))
-    tagged = per_run.join(F.broadcast(pair.select("version", "recency")), "version")
-    wide = tagged.groupBy("term").agg(
-        F.coalesce(F.sum(F.when(F.col("recency") == 2, F.col("df"))), F.lit(0)).cast("bigint").alias("df_before"),
-        F.coalesce(F.sum(F.when(F.col("recency") == 1, F.col("df"))), F.lit(0)).cast("bigint").alias("df_after"))
-    return wide.where(F.col("df_before") != F.col("df_after"))
+    two_runs = runs.agg(F.count(F.lit(1))).scalar() == 2
+    return wide.where((F.col("df_before") != F.col("df_after")) & two_runs)
 
 
 def lookup_term(spark: SparkSession, root: str, terms: list[str] | None = None) -> DataFrame:
@@ -188,10 +196,8 @@ def stale_documents(spark: SparkSession, root: str) -> DataFrame:
     terms are scored against document frequencies that do not count them yet.
     """
     docs = cp.current_corpus(_uploads(spark, root)).select("file_name", "upload_id", "uploaded_at")
-    run = served_runs(read_table(spark, root, "df_runs")).select(
-        F.col("version").alias("snapshot_run"), F.col("as_of"))
-    # The served run is at most one row, so it is broadcast; no run leaves it empty.
-    joined = docs.join(F.broadcast(run), how="left", on=F.lit(True))
-    stale = joined.where(F.col("as_of").isNull() | (F.col("uploaded_at") > F.col("as_of")))
-    return stale.select("file_name", "upload_id", "uploaded_at", "snapshot_run")
+    # The served run as scalar subqueries; both are null when no run has succeeded.
+    [(run_id, as_of)] = run_cutoffs(served_runs(read_table(spark, root, "df_runs")), 1)
+    stale = docs.where(as_of.isNull() | (F.col("uploaded_at") > as_of))
+    return stale.select("file_name", "upload_id", "uploaded_at", run_id.alias("snapshot_run"))
 
