@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -166,3 +168,22 @@ def test_service_keeps_running_and_serves_while_streaming(spark, scratch):
     finally:
         for query in queries:
             query.stop()
+
+
+def test_ingest_over_odd_uploads_in_several_batches(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables in the test data folder")
+    uploads = spark.read.parquet(os.path.join(root, "uploads.parquet"))
+    landing = f"{scratch}/landing"
+    ranked = uploads.withColumn("_part", F.ntile(3).over(Window.orderBy("upload_id")))
+    for part in (1, 2, 3):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    store = ingest.IngestStore(spark, f"{scratch}/store", compact_every=2)
+    for query in ingest.start_ingest(folder_stream(spark, landing, UPLOADS_SCHEMA, max_files=1), store,
+                                     f"{scratch}/cp"):
+        query.awaitTermination()
+    expected = cp.current_corpus(uploads).select("file_name", "upload_id", "text")
+    assert _rows(store.read_corpus().select("file_name", "upload_id", "text")) == _rows(expected)
+    assert store.read_messages().count() == cp.accepted_uploads(uploads).count()
+    assert store.read_quarantine().count() == cp.quarantined_uploads(uploads).count()
