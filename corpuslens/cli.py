@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     "live_keywords_top5": serving.live_keywords_top5,
     "tfidf_as_served_at": serving.tfidf_as_served_at,
     "stale_documents": serving.stale_documents,
+    "df_history": serving.df_history,
     # numbers
     "number_sum": numbers.number_sum,
     "number_token_errors": numbers.number_token_errors,

@@ -13,9 +13,10 @@ served tables can be reproduced for any instant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpuslens.functions import text as tx
 from corpuslens.operators import corpus as cp
 from corpuslens.operators import messages as msg
 from corpuslens.operators import ranking
@@ -201,3 +202,62 @@ def stale_documents(spark: SparkSession, root: str) -> DataFrame:
     stale = docs.where(as_of.isNull() | (F.col("uploaded_at") > as_of))
     return stale.select("file_name", "upload_id", "uploaded_at", run_id.alias("snapshot_run"))
 
+
+def df_history(spark: SparkSession, root: str) -> DataFrame:
+    """How document frequency evolved over the succeeded refresh runs.
+
+    For every succeeded run, in order of its start, one row per term whose DF
+    over the corpus as of that start differs from the previous succeeded
+    run's (before the first run every DF is 0): ``run_id, started_at, term,
+    df, df_change``; ``df`` is 0 when a term has left the corpus.
+
+    Each text is tokenized once, never once per run:
+
+    1. every accepted upload gets the first run instant that sees it (a
+       binary search over the sorted run starts; the run log is small);
+    2. the latest upload per (file name, first instant) is kept, a partial
+       aggregation, so a name uploaded millions of times keeps at most one
+       version per run;
+    3. per name, the next kept version ends the validity of the previous one
+       (a window over at most one row per run);
+    4. every kept version adds 1 to each of its distinct terms from its first
+       instant and removes it when it is superseded;
+    5. a running sum per term over the instants (at most one row per run)
+       gives each DF, and only changes are kept.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    runs = (read_table(spark, root, "df_runs")
+            .where((F.col("status") == F.lit("succeeded")) & F.col("finished_at").isNotNull())
+            .select("run_id", "started_at", F.unix_micros("started_at").alias("start_us")))
+    # The distinct run starts, in order: a handful of values read from the run log.
+    starts = sorted({r.start_us for r in runs.select("start_us").distinct().collect()})
+    schema = "run_id bigint, started_at timestamp, term string, df bigint, df_change bigint"
+    if not starts:
+        return spark.createDataFrame([], schema)
+    instants = spark.createDataFrame([(k + 1, us) for k, us in enumerate(starts)], "k int, start_us bigint")
+
+    accepted = cp.accepted_uploads(_uploads(spark, root))
+    # An upload at t is seen by every run starting at or after t: bucket j of the
+    # splits below is the number of starts before t, so the first run seeing it is j + 1.
+    splits = [float("-inf")] + [float(us + 1) for us in starts] + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_j").transform(
+        accepted.withColumn("_t", F.unix_micros("uploaded_at").cast("double")))
+    visible = bucketed.withColumn("k", (F.col("_j") + 1).cast("int")).where(F.col("k") <= len(starts))
+
+    versions = visible.groupBy("file_name", "k").agg(
+        F.max_by("body", F.struct("uploaded_at", "upload_id")).alias("text"))
+    per_name = Window.partitionBy("file_name").orderBy("k")
+    spans = versions.withColumn("until", F.lead("k").over(per_name))
+
+    terms = spans.select("k", "until", F.explode(F.array_distinct(tx.tokens("text"))).alias("term"))
+    events = terms.select("term", "k", F.lit(1).alias("delta")).unionByName(
+        terms.where(F.col("until").isNotNull()).select("term", F.col("until").alias("k"), F.lit(-1).alias("delta")))
+    changes = events.groupBy("term", "k").agg(F.sum("delta").alias("df_change")).where(F.col("df_change") != 0)
+    running = Window.partitionBy("term").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = changes.withColumn("df", F.sum("df_change").over(running))
+
+    per_run = runs.join(F.broadcast(instants), "start_us").select("k", "run_id", "started_at")
+    return (history.join(F.broadcast(per_run), "k")
+            .select("run_id", "started_at", "term", F.col("df").cast("bigint"), F.col("df_change").cast("bigint")))
+

@@ -144,3 +144,31 @@ SELECT c.file_name, c.upload_id, c.uploaded_at, r.run_id AS snapshot_run
 FROM corpus c LEFT JOIN run r ON true
 WHERE r.started_at IS NULL OR c.uploaded_at > r.started_at"""
 
+DF_HISTORY_SQL = r"""
+WITH runs AS (
+    SELECT run_id, started_at FROM df_runs WHERE status = 'succeeded' AND finished_at IS NOT NULL
+), inst AS (
+    SELECT started_at, row_number() OVER (ORDER BY started_at) AS k FROM (SELECT DISTINCT started_at FROM runs)
+), accepted AS (
+    SELECT * FROM uploads
+    WHERE file_name IS NOT NULL AND file_name <> '' AND body IS NOT NULL
+      AND (byte_size IS NULL OR byte_size <= 10485760)
+), snap AS (
+    SELECT k, file_name, body FROM (
+        SELECT i.k, a.*, row_number() OVER (PARTITION BY i.k, a.file_name
+                                            ORDER BY a.uploaded_at DESC, a.upload_id DESC) AS rn
+        FROM inst i JOIN accepted a ON a.uploaded_at <= i.started_at) WHERE rn = 1
+), dfs AS (
+    SELECT k, term, count(*) AS df FROM (
+        SELECT DISTINCT k, file_name, unnest(regexp_extract_all(body, """ + _PUNCT + r""")) AS term FROM snap)
+    GROUP BY k, term
+), changes AS (
+    SELECT coalesce(cur.k, prev.k + 1) AS k, coalesce(cur.term, prev.term) AS term,
+           coalesce(cur.df, 0) AS df, coalesce(cur.df, 0) - coalesce(prev.df, 0) AS df_change
+    FROM dfs cur FULL OUTER JOIN dfs prev ON cur.k = prev.k + 1 AND cur.term = prev.term
+    WHERE coalesce(cur.k, prev.k + 1) <= (SELECT max(k) FROM inst)
+)
+SELECT r.run_id, r.started_at, c.term, c.df::BIGINT AS df, c.df_change::BIGINT AS df_change
+FROM changes c JOIN inst i USING (k) JOIN runs r ON r.started_at = i.started_at
+WHERE c.df_change <> 0"""
+

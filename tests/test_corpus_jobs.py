@@ -152,3 +152,22 @@ def test_corpus_size_by_day_ends_at_corpus_size(spark, data_dir):
     assert days[-1].n_docs == corpus.corpus_size(spark, root).first().n_docs
     assert sum(r.new_documents for r in days) == days[-1].n_docs
     assert all(a.n_docs <= b.n_docs for a, b in zip(days, days[1:]))
+
+
+def test_df_history_adds_up_to_the_last_snapshot(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from corpuslens.operators import corpus as cp
+    from corpuslens.operators import relevance as rv
+    from corpuslens.plans import serving
+
+    root = os.path.join(data_dir, "sf0.01")
+    history = serving.df_history(spark, root)
+    totals = {r.term: r.total for r in history.groupBy("term").agg(F.sum("df_change").alias("total")).collect()}
+    runs = spark.read.parquet(os.path.join(root, "df_runs.parquet")).where(
+        "status = 'succeeded' and finished_at is not null")
+    last = runs.agg(F.max("started_at")).first()[0]
+    uploads = spark.read.parquet(os.path.join(root, "uploads.parquet"))
+    docs = cp.current_corpus(uploads, as_of=F.lit(last))
+    expected = {r.term: r.df for r in rv.document_frequency(rv.term_frequency(docs)).collect()}
+    assert {t: n for t, n in totals.items() if n != 0} == expected

@@ -83,6 +83,7 @@ CASES = [
     ("stale_documents", serving.stale_documents, serving_sql.STALE_DOCUMENTS_SQL),
     ("upload_size_mismatch", corpus.upload_size_mismatch, corpus_sql.UPLOAD_SIZE_MISMATCH_SQL),
     ("corpus_size_by_day", corpus.corpus_size_by_day, corpus_sql.CORPUS_SIZE_BY_DAY_SQL),
+    ("df_history", serving.df_history, serving_sql.DF_HISTORY_SQL),
 ]
 
 
