@@ -35,7 +35,12 @@ DEFAULT_FILE_NAME = "notes.txt"
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The upload log, spread over all cores for tokenizing."""
+    """The upload log. Corpus jobs tokenize after the latest-version shuffle, which spreads the work."""
+    return read_table(spark, root, "uploads")
+
+
+def spread_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The upload log spread over all cores, for jobs that tokenize before their first shuffle."""
     return spread(read_table(spark, root, "uploads"))
 
 
@@ -260,7 +265,7 @@ def corpus_size_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def top_terms_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent punct terms of each day's accepted uploads (re-uploads count)."""
-    accepted = cp.accepted_uploads(uploads(spark, root))
+    accepted = cp.accepted_uploads(spread_uploads(spark, root))
     occurrences = accepted.select(utc_day(F.col("uploaded_at")).alias("day"),
                                   F.explode(tx.tokens("body")).alias("term"))
     counts = occurrences.groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -270,7 +275,7 @@ def top_terms_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def reupload_tf_inflation(spark: SparkSession, root: str) -> DataFrame:
     """File names whose summed upload tokens differ from the tokens of their current text."""
-    accepted = cp.accepted_uploads(uploads(spark, root))
+    accepted = cp.accepted_uploads(spread_uploads(spark, root))
     sized = accepted.select("file_name", "uploaded_at", "upload_id",
                             tx.token_count("body").cast("bigint").alias("n_tokens"))
     per_name = sized.groupBy("file_name").agg(

@@ -70,7 +70,8 @@ def snapshot_document_frequency(uploads: DataFrame, cutoffs: list[tuple[Column,
 
 
 def _uploads(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "uploads"))
+    # Snapshots tokenize after the latest-version shuffle, which spreads the work.
+    return read_table(spark, root, "uploads")
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
