@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     "tfidf_as_served_at": serving.tfidf_as_served_at,
     "stale_documents": serving.stale_documents,
     "df_history": serving.df_history,
+    "stream_id_collisions": serving.stream_id_collisions,
     # numbers
     "number_sum": numbers.number_sum,
     "number_token_errors": numbers.number_token_errors,

@@ -262,3 +262,20 @@ def df_history(spark: SparkSession, root: str) -> DataFrame:
     return (history.join(F.broadcast(per_run), "k")
             .select("run_id", "started_at", "term", F.col("df").cast("bigint"), F.col("df_change").cast("bigint")))
 
+
+def stream_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Stream document ids shared by several current documents.
+
+    The speed layer names a document by the word characters its file name
+    starts with, so ``notes.txt`` and ``notes.md`` both count as ``notes`` and
+    their running term counts merge. One row per stream id that two or more
+    current documents map to: ``doc_id, n_documents, first_name, last_name``
+    (the smallest and greatest file name, as examples).
+    """
+    docs = read_table(spark, root, "uploads").transform(cp.accepted_uploads).select(
+        "file_name", tx.frame_doc_id(tx.frame("file_name", F.lit(""))).alias("doc_id")).distinct()
+    groups = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_documents"),
+                                        F.min("file_name").alias("first_name"),
+                                        F.max("file_name").alias("last_name"))
+    return groups.where(F.col("n_documents") > 1).withColumn("n_documents", F.col("n_documents").cast("bigint"))
+

@@ -172,3 +172,13 @@ SELECT r.run_id, r.started_at, c.term, c.df::BIGINT AS df, c.df_change::BIGINT A
 FROM changes c JOIN inst i USING (k) JOIN runs r ON r.started_at = i.started_at
 WHERE c.df_change <> 0"""
 
+STREAM_ID_COLLISIONS_SQL = r"""
+WITH names AS (
+    SELECT DISTINCT file_name, regexp_extract('BEGIN' || file_name, '^BEGIN([A-Za-z0-9_]*)', 1) AS doc_id
+    FROM uploads
+    WHERE file_name IS NOT NULL AND file_name <> '' AND body IS NOT NULL
+      AND (byte_size IS NULL OR byte_size <= 10485760)
+)
+SELECT doc_id, count(*)::BIGINT AS n_documents, min(file_name) AS first_name, max(file_name) AS last_name
+FROM names GROUP BY doc_id HAVING count(*) > 1"""
+
