@@ -75,3 +75,17 @@ def test_publish_and_read_messages(spark, scratch):
     assert len(keys) == len(set(keys)) == 3
     tf = sorted(tuple(r) for r in msg.running_term_frequency(records).collect())
     assert tf == [("a", "fish", 1), ("a", "red", 1), ("a", "txt", 1), ("c", "x", 1), ("c", "y", 1)]
+
+
+def test_stored_corpus_replaces_by_name(spark, tmp_path, scratch):
+    from corpuslens.sources.corpus_store import read_stored_documents, store_documents
+
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    (folder / "a.txt").write_text("old a")
+    (folder / "b.txt").write_text("b")
+    store_documents(spark, files.read_documents(spark, str(folder)), scratch, 0)
+    newer = spark.createDataFrame([("a.txt", "new a"), ("c.txt", "")], "file_name string, text string")
+    store_documents(spark, newer, scratch, 1)
+    got = sorted(tuple(r) for r in read_stored_documents(spark, scratch).collect())
+    assert got == [("a.txt", "new a"), ("b.txt", "b"), ("c.txt", "")]
