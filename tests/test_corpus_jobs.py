@@ -171,3 +171,19 @@ def test_df_history_adds_up_to_the_last_snapshot(spark, data_dir):
     docs = cp.current_corpus(uploads, as_of=F.lit(last))
     expected = {r.term: r.df for r in rv.document_frequency(rv.term_frequency(docs)).collect()}
     assert {t: n for t, n in totals.items() if n != 0} == expected
+
+
+def test_lookups_and_report_lines(spark, folder):
+    from pyspark.sql import functions as F
+
+    from corpuslens.sources import files
+
+    df = corpus.document_frequency(spark, folder)
+    found = [tuple(r) for r in df.where(F.col("term").isin(["fish", "Fish", "x'y"])).collect()]
+    assert found == [("fish", 3)]
+    tf = corpus.term_frequency(spark, folder)
+    assert sorted((r.term, r.tf) for r in tf.where(F.col("file_name") == "a").collect()) == \
+        [("blue", 1), ("fish", 2), ("red", 1)]
+    df_lines = {r.line for r in files.report_lines(df, ["term", "df"]).collect()}
+    tf_lines = {r.line for r in files.report_lines(tf, ["file_name", "term", "tf"]).collect()}
+    assert "fish,3" in df_lines and "a,fish,2" in tf_lines
