@@ -195,7 +195,8 @@ def refresh_document_frequency(spark: SparkSession, root: str, store: str | None
     after the run.
     """
     table = VersionedTable(spark, _out(spark, store, "df-snapshots"))
-    table.write(document_frequency(spark, root), version if version is not None else time.time_ns() // 1_000_000)
+    number = version if version is not None else time.time_ns() // 1_000_000
+    table.write(document_frequency(spark, root), number, sort_by=["term"])
     return table.read_latest("term string, df bigint")
 
 

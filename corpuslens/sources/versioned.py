@@ -57,17 +57,25 @@ class VersionedTable:
 
     # -- writing ---------------------------------------------------------------
 
-    def _append(self, rows: DataFrame, target: str, version: int, kind: str) -> None:
+    def _append(self, rows: DataFrame, target: str, version: int, kind: str,
+                sort_by: list[str] | None = None) -> None:
         attempt = uuid.uuid4().hex
+        if sort_by:
+            # Sorted files give each Parquet row group a narrow range of the lookup keys,
+            # so filters pushed into the scan skip most row groups.
+            rows = rows.sortWithinPartitions(*sort_by)
         (rows.withColumn("version", F.lit(version).cast("bigint")).withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("version", "attempt").parquet(target))
         now = datetime.datetime.now(datetime.timezone.utc)
         (self.spark.createDataFrame([(int(version), attempt, now, kind)], _MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
 
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Publishes ``rows`` as ``version``; readers see it once this returns."""
-        self._append(rows, self.data_path, version, DELTA)
+    def write(self, rows: DataFrame, version: int, sort_by: list[str] | None = None) -> None:
+        """Publishes ``rows`` as ``version``; readers see it once this returns.
+
+        ``sort_by`` orders the rows inside each written file (no shuffle).
+        """
+        self._append(rows, self.data_path, version, DELTA, sort_by)
 
     def compact(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
                 order: Column | None = None, combine: str = "latest") -> int | None:
@@ -80,7 +88,7 @@ class VersionedTable:
         if upto is None:
             return None
         current = self.read_current(keys, values, empty_schema, order, combine)
-        self._append(current, self.base_path, upto, BASE)
+        self._append(current, self.base_path, upto, BASE, sort_by=keys)
         return upto
 
     # -- reading ---------------------------------------------------------------

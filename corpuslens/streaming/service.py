@@ -70,7 +70,7 @@ class Service:
         """Publishes DF over the corpus as it stands now as a new snapshot; returns its version."""
         number = version if version is not None else time.time_ns() // 1_000_000
         docs = self.ingest.read_corpus()
-        self.df.write(rv.document_frequency(rv.term_frequency(docs)), number)
+        self.df.write(rv.document_frequency(rv.term_frequency(docs)), number, sort_by=["term"])
         return number
 
     def served_df(self) -> DataFrame:

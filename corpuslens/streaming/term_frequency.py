@@ -50,7 +50,7 @@ class TfTable:
 
     def write_batch(self, increments: DataFrame, batch_id: int) -> None:
         """Appends one micro-batch's counts as version ``batch_id``, compacting when due."""
-        self.table.write(increments, batch_id)
+        self.table.write(increments, batch_id, sort_by=[self.key, "term"])
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 

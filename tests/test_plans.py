@@ -91,3 +91,18 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_snapshot_files_are_sorted_by_term(spark, data_dir, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from corpuslens.plans import corpus as jobs
+
+    jobs.refresh_document_frequency(spark, os.path.join(data_dir, "sf0.01"), scratch)
+    parts = glob.glob(os.path.join(scratch.replace("file:", ""), "data", "version=*", "attempt=*", "*.parquet"))
+    assert parts
+    for part in parts:
+        terms = pq.read_table(part, columns=["term"]).column("term").to_pylist()
+        assert terms == sorted(terms, key=lambda t: t.encode("utf-8"))
