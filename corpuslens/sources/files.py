@@ -123,7 +123,10 @@ def write_sequence(pairs: DataFrame, path: str, key: str = "n", value: str = "te
         .otherwise(F.raise_error(F.concat(F.lit("count does not fit 32 bits: "), F.col(key).cast("string"))))
         .alias("k"),
         F.col(value).alias("v"))
-    checked.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    # Naming the Writable classes spares PySpark from sampling a first record (an empty table works).
+    checked.rdd.map(lambda r: (r[0], r[1])).saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        keyClass="org.apache.hadoop.io.IntWritable", valueClass="org.apache.hadoop.io.Text")
 
 
 def read_sequence(spark: SparkSession, path: str, key: str = "n", value: str = "term") -> DataFrame:

@@ -122,17 +122,29 @@ class VersionedTable:
         row = bases.orderBy(F.col("version").desc()).first()
         return None if row is None else (row.version, row.attempt)
 
-    def _read(self, target: str, version: int, attempt: str) -> DataFrame:
+    def _load(self, target: str, schema: T.StructType | str) -> DataFrame:
+        """All rows under ``target`` with the given schema plus ``version, attempt``.
+
+        An explicit schema is used because a version written from no rows has
+        no files; a folder never written to reads as empty.
+        """
+        full = _with_partition_columns(self.spark, schema)
+        try:
+            return self.spark.read.schema(full).parquet(target)
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
+
+    def _read(self, target: str, schema: T.StructType | str, version: int, attempt: str) -> DataFrame:
         # Filters on the partition columns prune every other folder.
-        return (self.spark.read.parquet(target)
+        return (self._load(target, schema)
                 .where((F.col("version") == F.lit(version)) & (F.col("attempt") == F.lit(attempt))))
 
-    def read_version(self, version: int) -> DataFrame:
+    def read_version(self, version: int, schema: T.StructType | str) -> DataFrame:
         """Rows of one committed version."""
         row = self.committed_versions().where(F.col("version") == F.lit(version)).first()
         if row is None:
             raise ValueError(f"version {version} of {self.path} is not committed")
-        return self._read(self.data_path, version, row.attempt).drop("version", "attempt")
+        return self._read(self.data_path, schema, version, row.attempt).drop("version", "attempt")
 
     def read_latest(self, empty_schema: T.StructType | str) -> DataFrame:
         """Rows of the newest committed version, or no rows before the first write."""
@@ -140,7 +152,7 @@ class VersionedTable:
         newest = None if committed is None else committed.orderBy(F.col("version").desc()).first()
         if newest is None:
             return self.spark.createDataFrame([], empty_schema)
-        return self._read(self.data_path, newest.version, newest.attempt).drop("version", "attempt")
+        return self._read(self.data_path, empty_schema, newest.version, newest.attempt).drop("version", "attempt")
 
     def read_committed(self, empty_schema: T.StructType | str, after: int | None = None) -> DataFrame:
         """Rows of every committed version (newer than ``after``), with their ``version`` column.
@@ -151,7 +163,7 @@ class VersionedTable:
         committed = self.committed_versions()
         if committed is None:
             return self.spark.createDataFrame([], empty_schema).withColumn("version", F.lit(0).cast("bigint"))
-        data = self.spark.read.parquet(self.data_path)
+        data = self._load(self.data_path, empty_schema)
         if after is not None:
             data = data.where(F.col("version") > F.lit(after))
             committed = committed.where(F.col("version") > F.lit(after))
@@ -171,7 +183,7 @@ class VersionedTable:
         columns = [*keys, *values, "version"]
         rows = self.read_committed(empty_schema, after=None if base is None else base[0]).select(*columns)
         if base is not None:
-            rows = rows.unionByName(self._read(self.base_path, *base).select(*columns))
+            rows = rows.unionByName(self._read(self.base_path, empty_schema, *base).select(*columns))
         if combine == "sum":
             return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
         if combine != "latest":
@@ -179,3 +191,10 @@ class VersionedTable:
         rank = order if order is not None else F.col("version")
         latest = F.max_by(F.struct(*values), rank)
         return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])
+
+
+def _with_partition_columns(spark: SparkSession, schema: T.StructType | str) -> T.StructType:
+    struct = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+    return T.StructType(list(struct.fields) + [T.StructField("version", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
+

@@ -17,3 +17,13 @@ def test_runner_writes_a_new_folder(spark, data_dir, scratch):
 def test_every_job_is_callable():
     assert all(callable(job) for job in cli.JOBS.values())
     assert len(cli.JOBS) >= 65
+
+
+def test_every_job_runs_on_empty_tables(spark, tmp_path):
+    from tables import write_tables
+
+    folder = write_tables(spark, str(tmp_path))
+    for name, job in cli.JOBS.items():
+        rows = job(spark, folder).collect()
+        if name in ("word_totals", "corpus_size"):
+            assert list(rows[0]) == [0, 0] or list(rows[0]) == [0]
