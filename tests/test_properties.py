@@ -1,11 +1,12 @@
-"""Column expressions against plain-Python definitions on random text.
+"""Column expressions and operators against plain-Python definitions on random input.
 
-Each example is a batch of random strings checked in one Spark job. The
+Each example is a batch of random rows checked in one Spark job. The text
 alphabet favours the characters the grammars treat specially.
 """
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from hypothesis import given, settings
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from corpuslens.functions import numbers as nm
 from corpuslens.functions import sketch as sk
 from corpuslens.functions import text as tx
+from corpuslens.operators import corpus as cp
+from corpuslens.operators import relevance as rv
 from corpuslens.plans.numbers import parse_count_lines
+from corpuslens.sources.tables import UPLOADS_SCHEMA
 
 ALPHABET = list(" .()#\"',;:?!-\r\n\t\f/_+0123456789aBzZéßΣΟİ😀 ٣") + ["BEGIN", "BEGINNER", "x"]
 TEXT = st.lists(st.sampled_from(ALPHABET), max_size=30).map("".join)
@@ -118,3 +122,44 @@ def test_legacy_sketch_fields(spark, bits):
             tail = b[6:]
             assert r.b == int(b[:6], 2)
             assert r.r == (len(tail) - len(tail.lstrip("0")))
+
+
+UPLOAD_ROWS = st.lists(
+    st.tuples(st.sampled_from(["a", "A", " a", "", None, "b", "notes.txt"]),
+              st.integers(0, 5),
+              st.sampled_from([None, 0, 10, 10_485_760, 10_485_761]),
+              st.one_of(st.none(), TEXT)),
+    min_size=0, max_size=40)
+
+
+@SETTINGS
+@given(UPLOAD_ROWS)
+def test_corpus_rule_matches_python(spark, rows):
+    base = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    uploads = [(i, name, None, size, base + datetime.timedelta(hours=hour), body)
+               for i, (name, hour, size, body) in enumerate(rows)]
+    latest = {}
+    for uid, name, _, size, at, body in uploads:
+        if not name or body is None or (size is not None and size > 10_485_760):
+            continue
+        if name not in latest or (at, uid) > latest[name][:2]:
+            latest[name] = (at, uid, body)
+    expected = sorted((n, v[1], v[2]) for n, v in latest.items())
+    df = spark.createDataFrame(uploads, UPLOADS_SCHEMA)
+    got = sorted((r.file_name, r.upload_id, r.text) for r in cp.current_corpus(df).collect())
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 30), st.sampled_from(["the", "a", "x", "y", "z"])), min_size=1, max_size=80),
+       st.integers(1, 6))
+def test_salted_join_equals_plain_join(spark, pairs, rows_per_bucket):
+    tf = (spark.createDataFrame([(str(d), t) for d, t in pairs], "file_name string, term string")
+          .groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("tf")))
+    df = rv.document_frequency(tf).where(F.col("term") != "z")
+    plain = sorted(tuple(r) for r in tf.join(df, "term").select("file_name", "term", "tf", "df").collect())
+    salted = rv.join_tf_df(tf, df, rows_per_bucket=rows_per_bucket).select("file_name", "term", "tf", "df")
+    assert sorted(tuple(r) for r in salted.collect()) == plain
+    anti = rv.tf_without_df(tf, df, rows_per_bucket=rows_per_bucket).select("file_name", "term", "tf")
+    expected_anti = sorted(tuple(r) for r in tf.join(df, "term", "left_anti").select("file_name", "term", "tf").collect())
+    assert sorted(tuple(r) for r in anti.collect()) == expected_anti
