@@ -163,3 +163,31 @@ def test_salted_join_equals_plain_join(spark, pairs, rows_per_bucket):
     anti = rv.tf_without_df(tf, df, rows_per_bucket=rows_per_bucket).select("file_name", "term", "tf")
     expected_anti = sorted(tuple(r) for r in tf.join(df, "term", "left_anti").select("file_name", "term", "tf").collect())
     assert sorted(tuple(r) for r in anti.collect()) == expected_anti
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 5), st.text(alphabet="abcéΣ😀 \t", min_size=1, max_size=4)),
+                min_size=0, max_size=80, unique_by=lambda p: p[1]),
+       st.integers(1, 6))
+def test_global_rank_matches_python(spark, rows, partitions):
+    from corpuslens.operators import ranking
+
+    df = spark.createDataFrame(rows, "n bigint, term string").repartition(partitions)
+    ranked = ranking.rank_all(df, [F.col("n").desc(), F.col("term").asc()]).collect()
+    expected = sorted(rows, key=lambda r: (-r[0], r[1].encode("utf-8")))
+    assert [(r["rank"], r.n, r.term) for r in ranked] == [(i + 1, n, t) for i, (n, t) in enumerate(expected)]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.text(alphabet="01", min_size=16, max_size=16),
+                          st.text(alphabet="uvw", min_size=1, max_size=3)), min_size=0, max_size=60))
+def test_registers_of_a_union_merge_by_maximum(spark, events):
+    from corpuslens.operators import sketch as ops
+
+    df = spark.createDataFrame(events, "site string, bits string, visitor string")
+    for profile, column, hashed in [("legacy", "bits", False), ("standard", "visitor", False),
+                                    ("legacy", "visitor", True)]:
+        per_site = ops.registers(df, column, by=["site"], profile=profile, hashed=hashed)
+        merged = sorted(tuple(r) for r in ops.merge_registers(per_site, by=[]).collect())
+        whole = sorted(tuple(r) for r in ops.registers(df, column, profile=profile, hashed=hashed).collect())
+        assert merged == whole
