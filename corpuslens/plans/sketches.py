@@ -56,8 +56,12 @@ def exact_distinct_visitors_by_site(spark: SparkSession, root: str) -> DataFrame
     return events.groupBy("site").agg(F.count_distinct("visitor").cast("bigint").alias("visitors"))
 
 
-def approx_distinct_visitors_by_site_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct visitors per site and UTC day with Spark's HyperLogLog++ (relative error ``rsd``)."""
+def approx_distinct_visitors_by_site_day(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """Distinct visitors per site and UTC day with Spark's HyperLogLog++ (relative error ``rsd``).
+
+    There is one sketch per (site, day), so the sketch size matters: 2% keeps a
+    5-sigma margin to a 10% error bound at a quarter of the memory of 1%.
+    """
     events = _events(spark, root).where(F.col("site").isNotNull())
     return (events.groupBy("site", utc_day(F.col("sent_at")).alias("day"))
             .agg(F.approx_count_distinct("visitor", rsd).cast("double").alias("estimate")))
