@@ -71,10 +71,11 @@ def document_stream(spark: SparkSession, path: str, max_files: int | None = None
 
     A file stream sees no row for a zero-byte file.
     """
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.text(path)
+    # wholetext must be an argument of text(); as a reader option it is ignored and lines arrive.
+    raw = reader.text(path, wholetext=True)
     return raw.select(_decoded_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("text"))
 
 

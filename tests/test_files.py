@@ -89,3 +89,16 @@ def test_stored_corpus_replaces_by_name(spark, tmp_path, scratch):
     store_documents(spark, newer, scratch, 1)
     got = sorted(tuple(r) for r in read_stored_documents(spark, scratch).collect())
     assert got == [("a.txt", "new a"), ("b.txt", "b"), ("c.txt", "")]
+
+
+def test_document_stream_reads_whole_files(spark, tmp_path):
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.txt").write_text("x y\nz")
+    (folder / "my file.txt").write_text("k")
+    stream = files.document_stream(spark, str(folder))
+    query = (stream.writeStream.format("memory").queryName("incoming_documents")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = sorted(tuple(r) for r in spark.table("incoming_documents").collect())
+    assert rows == [("a.txt", "x y\nz"), ("my file.txt", "k")]
