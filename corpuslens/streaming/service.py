@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corpuslens.operators import relevance as rv
+from corpuslens.plans.serving import live_scores
 from corpuslens.sources.tables import TOPIC_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming.ingest import IngestStore, start_ingest
@@ -79,7 +80,7 @@ class Service:
 
     def scores(self) -> DataFrame:
         """Live TF-IDF: ``doc_id, term, tf, df, tfidf`` for running counts whose term has DF."""
-        return rv.tfidf(self.tf.read(), self.served_df(), rv.corpus_size(self.ingest.read_corpus()), key="doc_id")
+        return live_scores(self.tf.read(), self.served_df(), self.ingest.read_corpus())
 
     def keywords(self, doc_id: str) -> DataFrame:
         """All scored terms of one stream document, best first: ``rank, term, tfidf``."""

@@ -52,3 +52,15 @@ def test_compaction_with_latest_and_sum(spark, scratch):
     summed.write(spark.createDataFrame(batches[2], SCHEMA), 2)
     assert _rows(latest.read_current(["k"], ["v"], SCHEMA)) == [("a", 1), ("b", 1), ("c", 5)]
     assert _rows(summed.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 4), ("b", 1), ("c", 5)]
+
+
+def test_read_one_version(spark, scratch):
+    import pytest
+
+    table = VersionedTable(spark, scratch)
+    table.write(spark.createDataFrame([("a", 1)], SCHEMA), 3)
+    table.write(spark.createDataFrame([("b", 2)], SCHEMA), 4)
+    assert _rows(table.read_version(3, SCHEMA)) == [("a", 1)]
+    assert _rows(table.read_latest(SCHEMA)) == [("b", 2)]
+    with pytest.raises(ValueError):
+        table.read_version(5, SCHEMA)
