@@ -53,16 +53,16 @@ def read_documents(spark: SparkSession, path: str, max_bytes: int | None = None,
     from is the one Spark's file index already holds on the driver.
     """
     reader = spark.read.text(path, wholetext=True)
-    raw = reader.select(F.col("_metadata.file_name").alias("encoded"), F.col("_metadata.file_size").alias("size"),
-                        F.col("value").alias("text"))
-    if max_bytes is not None:
-        raw = raw.where(F.col("size") <= max_bytes)
-    docs = raw.select(_decoded_name(F.col("encoded")).alias("file_name"), "text")
+    raw = reader.select(_decoded_name(F.col("_metadata.file_name")).alias("file_name"),
+                        F.col("_metadata.file_size").alias("size"), F.col("value").alias("text"))
+    docs = raw if max_bytes is None else raw.where(F.col("size") <= max_bytes)
+    docs = docs.select("file_name", "text")
     if not include_empty:
         return docs
     listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in reader.inputFiles()], "encoded string")
     names = listed.select(_decoded_name(F.col("encoded")).alias("file_name"))
-    empty = names.join(docs.select("file_name"), "file_name", "left_anti").select("file_name", F.lit("").alias("text"))
+    # Only files the reader returned nothing for are empty; files over the limit stay out.
+    empty = names.join(raw.select("file_name"), "file_name", "left_anti").select("file_name", F.lit("").alias("text"))
     return docs.unionByName(empty)
 
 

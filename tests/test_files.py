@@ -102,3 +102,13 @@ def test_document_stream_reads_whole_files(spark, tmp_path):
     query.awaitTermination()
     rows = sorted(tuple(r) for r in spark.table("incoming_documents").collect())
     assert rows == [("a.txt", "x y\nz"), ("my file.txt", "k")]
+
+
+def test_size_limit_keeps_large_files_out(spark, tmp_path):
+    folder = tmp_path / "sized"
+    folder.mkdir()
+    (folder / "small.txt").write_text("ab")
+    (folder / "large.txt").write_text("abcdefghij")
+    (folder / "empty.txt").write_text("")
+    docs = {r.file_name: r.text for r in files.read_documents(spark, str(folder), max_bytes=5).collect()}
+    assert docs == {"small.txt": "ab", "empty.txt": ""}
