@@ -1 +1 @@
-"""sources"""
+"""Inputs and stores: service tables, count files, SequenceFiles, the message topic, versioned tables."""
