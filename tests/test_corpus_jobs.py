@@ -187,3 +187,25 @@ def test_lookups_and_report_lines(spark, folder):
     df_lines = {r.line for r in files.report_lines(df, ["term", "df"]).collect()}
     tf_lines = {r.line for r in files.report_lines(tf, ["file_name", "term", "tf"]).collect()}
     assert "fish,3" in df_lines and "a,fish,2" in tf_lines
+
+
+def test_drift_and_staleness_follow_succeeded_runs(spark, tmp_path):
+    from corpuslens.plans import serving
+
+    uploads = [(1, "a", None, None, ts("2026-03-02 10:00:00"), "red fish"),
+               (2, "b", None, None, ts("2026-03-03 10:00:00"), "blue fish"),
+               (3, "a", None, None, ts("2026-03-04 10:00:00"), "red whale")]
+    one_run = [(10, ts("2026-03-02 12:00:00"), ts("2026-03-02 13:00:00"), "succeeded"),
+               (11, ts("2026-03-03 12:00:00"), ts("2026-03-03 13:00:00"), "failed"),
+               (12, ts("2026-03-05 12:00:00"), None, "running")]
+    folder = write_tables(spark, str(tmp_path / "one"), uploads=uploads, df_runs=one_run)
+    assert serving.df_drift(spark, folder).count() == 0
+    stale = sorted((r.file_name, r.upload_id, r.snapshot_run) for r in serving.stale_documents(spark, folder).collect())
+    assert stale == [("a", 3, 10), ("b", 2, 10)]
+
+    two_runs = one_run + [(13, ts("2026-03-04 12:00:00"), ts("2026-03-04 13:00:00"), "succeeded")]
+    folder = write_tables(spark, str(tmp_path / "two"), uploads=uploads, df_runs=two_runs)
+    drift = sorted(tuple(r) for r in serving.df_drift(spark, folder).collect())
+    # Run 10 saw a = "red fish"; run 13 sees a = "red whale" and b = "blue fish": fish stays at 1.
+    assert drift == [("blue", 0, 1), ("whale", 0, 1)]
+    assert serving.stale_documents(spark, folder).count() == 0
