@@ -209,3 +209,20 @@ def test_drift_and_staleness_follow_succeeded_runs(spark, tmp_path):
     # Run 10 saw a = "red fish"; run 13 sees a = "red whale" and b = "blue fish": fish stays at 1.
     assert drift == [("blue", 0, 1), ("whale", 0, 1)]
     assert serving.stale_documents(spark, folder).count() == 0
+
+
+def test_served_scores_at_an_instant(spark, tmp_path):
+    from corpuslens.plans import serving
+
+    uploads = [(1, "a.txt", None, None, ts("2026-03-02 10:00:00"), "red fish"),
+               (2, "b.txt", None, None, ts("2026-03-02 11:00:00"), "blue fish")]
+    topic = [(0, 0, ts("2026-03-02 10:00:01"), "BEGINa.txt red fish"),
+             (0, 1, ts("2026-03-03 09:00:00"), "BEGINb.txt blue fish")]
+    runs = [(10, ts("2026-03-02 10:30:00"), ts("2026-03-02 10:45:00"), "succeeded")]
+    folder = write_tables(spark, str(tmp_path), uploads=uploads, topic_records=topic, df_runs=runs)
+    assert serving.tfidf_as_served_at(spark, folder, "2026-03-02T10:40:00Z").count() == 0  # no run finished yet
+    rows = {(r.doc_id, r.term): (r.tf, r.df, round(r.tfidf, 6))
+            for r in serving.tfidf_as_served_at(spark, folder, "2026-03-02T12:00:00Z").collect()}
+    # Snapshot of run 10 covers only a.txt; N counts both documents uploaded by noon; b's record is
+    # later. "txt" comes from the frame's file name and has no DF, so it stays unscored.
+    assert rows == {("a", "red"): (1, 1, 0.693147), ("a", "fish"): (1, 1, 0.693147)}
