@@ -234,7 +234,11 @@ def corpus_document_keywords(spark: SparkSession, root: str,
 # -- upload-log reports --------------------------------------------------------
 
 def daily_upload_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per UTC day: uploads, accepted, rejected, distinct accepted names and accepted bytes."""
+    """Per UTC day: uploads, accepted, rejected, distinct accepted names and accepted bytes.
+
+    Accepted bytes are the UTF-8 lengths of the accepted bodies (not the
+    declared sizes); a day without accepted uploads has 0.
+    """
     log = read_table(spark, root, "uploads")
     ok = cp.is_accepted()
     return (log.groupBy(utc_day(F.col("uploaded_at")).alias("day"))
