@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "stale_documents": serving.stale_documents,
     "df_history": serving.df_history,
     "stream_id_collisions": serving.stream_id_collisions,
+    "producer_retries": serving.producer_retries,
     # numbers
     "number_sum": numbers.number_sum,
     "number_token_errors": numbers.number_token_errors,

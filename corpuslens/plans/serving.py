@@ -279,3 +279,19 @@ def stream_id_collisions(spark: SparkSession, root: str) -> DataFrame:
                                         F.max("file_name").alias("last_name"))
     return groups.where(F.col("n_documents") > 1).withColumn("n_documents", F.col("n_documents").cast("bigint"))
 
+
+def producer_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that repeat the value of the record just before them in their partition.
+
+    A producer that retries a send puts the same value at the next offset, and
+    the speed layer counts it again. One row per such record:
+    ``topic_partition, msg_offset, value``. Found with an equi-join of each
+    record to its predecessor on ``(topic_partition, msg_offset - 1)``, so no
+    partition is ever gathered into one task.
+    """
+    records = read_table(spark, root, "topic_records").where(F.col("value").isNotNull())
+    previous = records.select("topic_partition", (F.col("msg_offset") + 1).alias("msg_offset"),
+                              F.col("value").alias("previous_value"))
+    joined = records.join(previous, ["topic_partition", "msg_offset"])
+    return joined.where(F.col("value") == F.col("previous_value")).select("topic_partition", "msg_offset", "value")
+

@@ -182,3 +182,9 @@ WITH names AS (
 SELECT doc_id, count(*)::BIGINT AS n_documents, min(file_name) AS first_name, max(file_name) AS last_name
 FROM names GROUP BY doc_id HAVING count(*) > 1"""
 
+PRODUCER_RETRIES_SQL = """
+SELECT cur.topic_partition, cur.msg_offset, cur.value
+FROM topic_records cur JOIN topic_records prev
+  ON prev.topic_partition = cur.topic_partition AND prev.msg_offset = cur.msg_offset - 1
+WHERE cur.value IS NOT NULL AND prev.value = cur.value"""
+

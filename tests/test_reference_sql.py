@@ -85,6 +85,7 @@ CASES = [
     ("corpus_size_by_day", corpus.corpus_size_by_day, corpus_sql.CORPUS_SIZE_BY_DAY_SQL),
     ("df_history", serving.df_history, serving_sql.DF_HISTORY_SQL),
     ("stream_id_collisions", serving.stream_id_collisions, serving_sql.STREAM_ID_COLLISIONS_SQL),
+    ("producer_retries", serving.producer_retries, serving_sql.PRODUCER_RETRIES_SQL),
 ]
 
 
