@@ -24,7 +24,7 @@ from corpuslens.sources.tables import UPLOADS_SCHEMA
 ALPHABET = list(" .()#\"',;:?!-\r\n\t\f/_+0123456789aBzZéßΣΟİ😀 ٣") + ["BEGIN", "BEGINNER", "x"]
 TEXT = st.lists(st.sampled_from(ALPHABET), max_size=30).map("".join)
 BATCH = st.lists(TEXT, min_size=1, max_size=60)
-SETTINGS = settings(max_examples=12, deadline=None)
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True)
 
 PUNCT = re.compile(r"""[^ .()#"',;:?!\r\n-]+""")
 WORD = re.compile(r"[A-Za-z0-9_]+")
