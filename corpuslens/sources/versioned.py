@@ -91,6 +91,21 @@ class VersionedTable:
         self._append(current, self.base_path, upto, BASE, sort_by=keys)
         return upto
 
+    def seed_from(self, other: "VersionedTable", keys: list[str], values: list[str],
+                  empty_schema: T.StructType | str, order: Column | None = None,
+                  combine: str = "latest") -> int | None:
+        """Starts this (new) table from the current values of ``other``.
+
+        The values are written as one version numbered like ``other``'s newest,
+        so a stream that moves its writes here continues the version sequence.
+        Returns that version, or None when ``other`` is empty.
+        """
+        upto = other.latest_version()
+        if upto is None:
+            return None
+        self.write(other.read_current(keys, values, empty_schema, order, combine), upto, sort_by=keys)
+        return upto
+
     # -- reading ---------------------------------------------------------------
 
     def _committed(self, kind: str) -> DataFrame | None:

@@ -64,3 +64,13 @@ def test_read_one_version(spark, scratch):
     assert _rows(table.read_latest(SCHEMA)) == [("b", 2)]
     with pytest.raises(ValueError):
         table.read_version(5, SCHEMA)
+
+
+def test_seed_a_new_table_from_an_old_one(spark, scratch):
+    old = VersionedTable(spark, f"{scratch}/old")
+    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)]]):
+        old.write(spark.createDataFrame(rows, SCHEMA), i)
+    new = VersionedTable(spark, f"{scratch}/new")
+    assert new.seed_from(old, ["k"], ["v"], SCHEMA, combine="sum") == 1
+    new.write(spark.createDataFrame([("b", 5)], SCHEMA), 2)
+    assert _rows(new.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 4), ("b", 7)]
