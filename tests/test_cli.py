@@ -27,3 +27,9 @@ def test_every_job_runs_on_empty_tables(spark, tmp_path):
         rows = job(spark, folder).collect()
         if name in ("word_totals", "corpus_size"):
             assert list(rows[0]) == [0, 0] or list(rows[0]) == [0]
+
+
+def test_runner_shows_rows(spark, data_dir, capsys):
+    cli.main(["corpus_size", os.path.join(data_dir, "sf0.001"), "--show", "5"])
+    out = capsys.readouterr().out
+    assert "n_docs" in out
