@@ -6,7 +6,8 @@ import math
 import os
 
 import pytest
-
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from corpuslens.operators import corpus as cp
 from corpuslens.operators import messages as msg
 from corpuslens.operators import sketch as ops
 from corpuslens.operators import tokens as tk
+from corpuslens.session import work_dir
 from corpuslens.sources.tables import SKETCH_EVENTS_SCHEMA, TOPIC_SCHEMA, UPLOADS_SCHEMA
 from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming import distinct, ingest, term_frequency
@@ -187,3 +189,20 @@ def test_ingest_over_odd_uploads_in_several_batches(spark, data_dir, scratch):
     assert _rows(store.read_corpus().select("file_name", "upload_id", "text")) == _rows(expected)
     assert store.read_messages().count() == cp.accepted_uploads(uploads).count()
     assert store.read_quarantine().count() == cp.quarantined_uploads(uploads).count()
+
+
+@settings(max_examples=3, deadline=None, derandomize=True)
+@given(st.lists(st.integers(0, 3), min_size=120, max_size=120))
+def test_running_tf_equals_batch_for_any_split(spark, data_dir, assignment):
+    root = os.path.join(data_dir, "sf0.01")
+    topic = spark.read.parquet(os.path.join(root, "topic_records.parquet"))
+    numbered = topic.withColumn("_i", F.row_number().over(Window.orderBy("topic_partition", "msg_offset")) - 1)
+    parts = spark.createDataFrame(list(enumerate(assignment)), "_i int, _part int")
+    split = numbered.join(F.broadcast(parts), "_i", "left").fillna({"_part": 0})
+    run = work_dir(spark, "split")
+    for part in sorted(set(assignment)):
+        split.where(F.col("_part") == part).drop("_i", "_part").coalesce(1).write.mode("append").parquet(f"{run}/in")
+    tf_table = term_frequency.TfTable(spark, f"{run}/tf", compact_every=2)
+    term_frequency.start_topic_tf(folder_stream(spark, f"{run}/in", TOPIC_SCHEMA, max_files=1), tf_table,
+                                  VersionedTable(spark, f"{run}/bad"), f"{run}/cp").awaitTermination()
+    assert _rows(tf_table.read()) == _rows(msg.running_term_frequency(topic))
