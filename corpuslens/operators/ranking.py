@@ -35,14 +35,18 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     return ranked if k is None else ranked.where(F.col(rank_col) <= k)
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+             partitions: int | None = None) -> DataFrame:
     """Adds a dense ``rank`` (1..n, BIGINT) following ``order``, which must be total.
 
     The result is sorted by rank across partitions, so writing it keeps that
-    order in file-name order.
+    order in file-name order. ``partitions`` sets the number of range
+    partitions of the sort (default: ``spark.sql.shuffle.partitions``).
     """
     checkpoint_root(df.sparkSession)  # a clear error when no shared checkpoint folder is set
-    ordered = (df.orderBy(*order)
+    sorted_rows = (df.orderBy(*order) if partitions is None
+                   else df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
+    ordered = (sorted_rows
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id())
                .checkpoint(eager=True))

@@ -106,3 +106,14 @@ def test_snapshot_files_are_sorted_by_term(spark, data_dir, scratch):
     for part in parts:
         terms = pq.read_table(part, columns=["term"]).column("term").to_pylist()
         assert terms == sorted(terms, key=lambda t: t.encode("utf-8"))
+
+
+def test_global_rank_is_the_same_for_any_partition_count(spark):
+    df = spark.range(0, 3000, numPartitions=5).select((F.col("id") % 41).alias("n"),
+                                                      F.col("id").cast("string").alias("term"))
+    order = [F.col("n").desc(), F.col("term").asc()]
+    expected = [tuple(r) for r in ranking.rank_all(df, order).collect()]
+    for partitions in (1, 3, 13):
+        got = [tuple(r) for r in ranking.rank_all(df, order, partitions=partitions).collect()]
+        assert got == expected
+    assert [r[-1] for r in expected] == list(range(1, 3001))
