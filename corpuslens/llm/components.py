@@ -36,3 +36,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not links.agg(F.max("moved")).first()[0]:
             return links.drop("moved")
         links = links.drop("moved")
+
+
+def star_components(links: DataFrame) -> DataFrame:
+    """Components of links (member, hub) where a hub may have any number of members: node, root.
+
+    Every member but a hub follows the least of its few hubs, and only links between hubs remain to be
+    resolved. Roots are hubs and name their component; a root isn't always listed as a node.
+    """
+    follows = stored(links.groupBy("member").agg(F.min("hub").alias("first")), "follows")
+    hubs = stored(links.select(F.col("hub").alias("member")).distinct(), "hubs")
+    between = (links.join(follows, "member").where("hub <> first").select(F.col("hub").alias("a"), F.col("first").alias("b"))
+               .union(follows.join(hubs, "member", "left_semi")).distinct())
+    roots = connected_components(between)
+    followers = stored(follows.join(hubs, "member", "left_anti"), "followers")
+    return stored(followers.join(roots.withColumnRenamed("node", "first"), "first", "left")
+                  .select(F.col("member").alias("node"), F.coalesce("root", "first").alias("root")).union(roots), "roots")

@@ -7,9 +7,9 @@ signature: two documents agree in a coordinate as often as they are similar. The
 a document's darts are thrown depends on its total weight, so the work is about the same for all.
 
 Documents that agree in a whole band of coordinates are candidates. To lose no link without
-comparing all pairs of a large group, each document is first compared with the least document of
-its bands; whoever is tied to the same component then needs no further comparison. Only where a
-band still holds several components are documents of different components compared.
+comparing all pairs of a large group, each document is first compared with the hub of each of its
+bands; whoever is tied to the same component then needs no further comparison. Only where a band
+still holds several components are documents of different components compared.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpuslens.llm.components import connected_components
+from corpuslens.llm.components import connected_components, star_components
 from corpuslens.llm.frames import batch_slices, slices, stored
 from corpuslens.llm.shingles import mix, shingle_hashes
 
@@ -143,26 +143,34 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     exact = stored(signed.groupBy("copy_of").agg(F.min("id").alias("first")), "exact-copies")
     bands = (signed.join(exact.select(F.col("first").alias("id")), "id", "left_semi")
              .select("id", F.explode("bands").alias("band")))
-    least = stored(bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-                   .where("least < most").select("band", "least"), "bands")
-    shared = stored(bands.join(least, "band"), "shared-bands")
-    compared = shared.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    links = stored(_similar(compared, texts, similarity), "similar")
-    roots = connected_components(links)
+    common = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
+                    .where("a < b").select("band", "n"), "bands")
+    shared = stored(bands.join(common, "band"), "shared-bands")
+    # The hub of a band: of its documents, the one that shares bands with most others, as originals do.
+    central = shared.join(shared.groupBy("id").agg(F.sum("n").alias("links")), "id")
+    hubs = stored(central.groupBy("band").agg(F.max_by("id", F.struct("links", "id")).alias("hub")), "hubs")
+    shared = stored(shared.join(hubs, "band").select("band", "id", "hub"), "shared-with-hubs")
+    compared = shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    roots = star_components(stored(_similar(compared, texts, similarity), "similar").toDF("member", "hub"))
 
     # Bands that still hold several components: compare across components.
-    def rooted(rows: DataFrame) -> DataFrame:
-        return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "root", F.coalesce("root", "id"))
-    members = stored(rooted(shared), "members")
+    members = stored(shared.join(roots.withColumnRenamed("node", "id"), "id", "left")
+                     .withColumn("root", F.coalesce("root", "id")), "members")
     mixed = stored(members.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s"))
                    .where("r < s").select("band"), "mixed-bands")
-    open_ = stored(members.where("id <> least").join(mixed, "band", "left_semi").select("band", "id", "root"), "open")
-    across = (open_.toDF("band", "a", "root_a").join(open_.toDF("band", "b", "root_b"), "band")
+    rest = stored(members.where("id <> hub").join(mixed, "band", "left_semi").select("band", "id", "root"), "rest")
+    across = (rest.toDF("band", "a", "root_a").join(rest.toDF("band", "b", "root_b"), "band")
               .where("root_a < root_b").select("a", "b").distinct())
-    more = stored(_similar(across, texts, similarity), "similar-across")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    known = rest.select("id", "root").distinct()
+    ties = (_similar(across, texts, similarity).join(known.toDF("a", "root_a"), "a").join(known.toDF("b", "root_b"), "b")
+            .select("root_a", "root_b").distinct())
+    joined = connected_components(ties.toDF("a", "b")).toDF("root", "joined")
+    roots = stored(roots.join(joined, "root", "left").select("node", F.coalesce("joined", "root").alias("root"))
+                   .union(joined.join(roots, joined["root"] == roots["node"], "left_anti").select("root", "joined")),
+                   "roots")
+    least = stored(roots.groupBy("root").agg(F.least("root", F.min("node")).alias("least")), "least")
+    roots = stored(roots.join(least, "root").select("node", F.col("least").alias("root")).union(
+        least.where("root <> least").select("root", "least")).distinct(), "roots")
     named = signed.select("id", "copy_of").join(exact, "copy_of").select(F.col("id").alias("doc"), F.col("first").alias("id"))
     return (named.join(roots.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("doc").alias(doc_id), F.coalesce("root", "id").alias("group_id")))
