@@ -17,11 +17,11 @@ Two uses:
   corpus, sketch registers) or add up per-key increments (the running
   term-frequency table).
 
-A change log grows by one version per micro-batch. ``compact`` folds every
-committed version into one base (the current value per key) stored apart
-from the deltas; readers then read the newest base plus the deltas committed
-after it, so the work of a read stays proportional to the table, not to its
-history.
+A change log grows by one version per micro-batch. ``compact`` folds the
+versions since the last compaction into a run (the current value per key)
+stored apart from the deltas, and runs of equal size into larger ones. Readers
+read the runs plus the deltas committed after them, so the work of a read stays
+proportional to the table, not to its history.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import datetime
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +39,14 @@ _MANIFEST_SCHEMA = T.StructType([
     T.StructField("attempt", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("stream", T.StringType()),  # id of the stream that wrote a change
+    T.StructField("since", T.LongType()),  # a run covers the versions after this one
+    T.StructField("tier", T.IntegerType()),
 ])
 
 DELTA = "delta"
 BASE = "base"
+TIER = 8  # compacted runs of one size that are folded into a larger one
 
 
 class VersionedTable:
@@ -58,7 +62,8 @@ class VersionedTable:
     # -- writing ---------------------------------------------------------------
 
     def _append(self, rows: DataFrame, target: str, version: int, kind: str,
-                sort_by: list[str] | None = None) -> None:
+                sort_by: list[str] | None = None, stream: str | None = None,
+                since: int | None = None, tier: int | None = None) -> None:
         attempt = uuid.uuid4().hex
         if sort_by:
             # Sorted files give each Parquet row group a narrow range of the lookup keys,
@@ -67,28 +72,47 @@ class VersionedTable:
         (rows.withColumn("version", F.lit(version).cast("bigint")).withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("version", "attempt").parquet(target))
         now = datetime.datetime.now(datetime.timezone.utc)
-        (self.spark.createDataFrame([(int(version), attempt, now, kind)], _MANIFEST_SCHEMA)
+        (self.spark.createDataFrame([(int(version), attempt, now, kind, stream, since, tier)], _MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
 
     def write(self, rows: DataFrame, version: int, sort_by: list[str] | None = None) -> None:
         """Publishes ``rows`` as ``version``; readers see it once this returns.
 
-        ``sort_by`` orders the rows inside each written file (no shuffle).
+        ``sort_by`` orders the rows inside each written file (no shuffle). Inside a stream, the
+        stream's id is kept with the version: a stream with a new checkpoint numbers its batches from
+        0 again, and its rows would replace or be hidden by those of the earlier one, so it fails.
         """
-        self._append(rows, self.data_path, version, DELTA, sort_by)
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        manifest = self._read_existing(self.manifest_path, _MANIFEST_SCHEMA)
+        if stream and manifest is not None:
+            other = manifest.where((F.col("stream") != stream) & (F.col("version") >= version)).first()
+            if other is not None:
+                raise ValueError(f"{self.path} holds version {other.version} of another stream; "
+                                 "restart with its checkpoint, or move to a new table with seed_from")
+        self._append(rows, self.data_path, version, DELTA, sort_by, stream=stream)
 
     def compact(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
                 order: Column | None = None, combine: str = "latest") -> int | None:
-        """Folds all committed versions into one base holding the current value per key.
+        """Folds the versions since the last compaction into one run of current values per key.
 
-        Returns the newest version the base covers (None for an empty table).
-        Deltas committed later are read on top of the base.
+        Once ``TIER`` runs of one size stand in a row, they are folded along, so each row is rewritten
+        a logarithmic number of times and the work follows the recent changes, not the table. Returns
+        the newest version covered (None for an empty table). Only versions up to that one are read:
+        one committed meanwhile stays a change on top.
         """
         upto = self.latest_version()
         if upto is None:
             return None
-        current = self.read_current(keys, values, empty_schema, order, combine)
-        self._append(current, self.base_path, upto, BASE, sort_by=keys)
+        runs = self._runs(upto)
+        if runs and runs[0].version == upto:
+            return upto
+        folded, tier = 0, 0
+        while len(runs) >= folded + TIER - 1 and all(r.tier == tier for r in runs[folded:folded + TIER - 1]):
+            folded, tier = folded + TIER - 1, tier + 1
+        rows = self._changes(runs[:folded], runs[0].version if runs else None, upto, [*keys, *values], empty_schema)
+        since = runs[folded].version if len(runs) > folded else None
+        self._append(_fold(rows, keys, values, order, combine), self.base_path, upto, BASE, sort_by=keys,
+                     since=since, tier=tier)
         return upto
 
     def seed_from(self, other: "VersionedTable", keys: list[str], values: list[str],
@@ -98,21 +122,30 @@ class VersionedTable:
 
         The values are written as one version numbered like ``other``'s newest,
         so a stream that moves its writes here continues the version sequence.
-        Returns that version, or None when ``other`` is empty.
+        Returns that version, or None when ``other`` is empty. Versions that ``other``
+        commits meanwhile are left out.
         """
         upto = other.latest_version()
         if upto is None:
             return None
-        self.write(other.read_current(keys, values, empty_schema, order, combine), upto, sort_by=keys)
+        self.write(other.read_current(keys, values, empty_schema, order, combine, upto), upto, sort_by=keys)
         return upto
 
     # -- reading ---------------------------------------------------------------
 
+    def _read_existing(self, path: str, schema: T.StructType) -> DataFrame | None:
+        """The rows under ``path``, or None if nothing was written there yet; other errors are raised."""
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def _committed(self, kind: str) -> DataFrame | None:
         """``version, attempt``: the newest committed attempt of every version of ``kind``."""
-        try:
-            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        manifest = self._read_existing(self.manifest_path, _MANIFEST_SCHEMA)
+        if manifest is None:
             return None
         newest = F.max_by("attempt", F.struct("committed_at", "attempt"))
         return (manifest.where(F.col("kind") == F.lit(kind))
@@ -129,13 +162,18 @@ class VersionedTable:
             return None
         return versions.agg(F.max("version")).first()[0]
 
-    def latest_base(self) -> tuple[int, str] | None:
-        """``(version, attempt)`` of the newest compacted base, or None."""
-        bases = self._committed(BASE)
-        if bases is None:
-            return None
-        row = bases.orderBy(F.col("version").desc()).first()
-        return None if row is None else (row.version, row.attempt)
+    def _runs(self, upto: int | None = None) -> list[Row]:
+        """The compacted runs in force up to a version, newest first (one manifest entry for each)."""
+        manifest = self._read_existing(self.manifest_path, _MANIFEST_SCHEMA)
+        entries = [] if manifest is None else manifest.where(F.col("kind") == BASE).collect()
+        runs: list[Row] = []
+        newest = max((r.version for r in entries if upto is None or r.version <= upto), default=None)
+        while newest is not None:
+            # Of the runs that end here, the one that reaches back furthest holds the others.
+            runs.append(min((r for r in entries if r.version == newest),
+                            key=lambda r: (-1 if r.since is None else r.since, r.attempt)))
+            newest = runs[-1].since
+        return runs
 
     def _load(self, target: str, schema: T.StructType | str) -> DataFrame:
         """All rows under ``target`` with the given schema plus ``version, attempt``.
@@ -144,10 +182,8 @@ class VersionedTable:
         no files; a folder never written to reads as empty.
         """
         full = _with_partition_columns(self.spark, schema)
-        try:
-            return self.spark.read.schema(full).parquet(target)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
+        rows = self._read_existing(target, full)
+        return self.spark.createDataFrame([], full) if rows is None else rows
 
     def _read(self, target: str, schema: T.StructType | str, version: int, attempt: str) -> DataFrame:
         # Filters on the partition columns prune every other folder.
@@ -169,8 +205,9 @@ class VersionedTable:
             return self.spark.createDataFrame([], empty_schema)
         return self._read(self.data_path, empty_schema, newest.version, newest.attempt).drop("version", "attempt")
 
-    def read_committed(self, empty_schema: T.StructType | str, after: int | None = None) -> DataFrame:
-        """Rows of every committed version (newer than ``after``), with their ``version`` column.
+    def read_committed(self, empty_schema: T.StructType | str, after: int | None = None,
+                       upto: int | None = None) -> DataFrame:
+        """Rows of every committed version (after ``after``, up to ``upto``), with their ``version`` column.
 
         The committed attempts are broadcast; there is one per write, so their
         number follows the count of micro-batches, never the data.
@@ -182,30 +219,43 @@ class VersionedTable:
         if after is not None:
             data = data.where(F.col("version") > F.lit(after))
             committed = committed.where(F.col("version") > F.lit(after))
+        if upto is not None:
+            data = data.where(F.col("version") <= F.lit(upto))
+            committed = committed.where(F.col("version") <= F.lit(upto))
         return data.join(F.broadcast(committed), ["version", "attempt"], "left_semi").drop("attempt")
 
+    def _changes(self, runs: list[Row], after: int | None, upto: int | None, columns: list[str],
+                 empty_schema: T.StructType | str) -> DataFrame:
+        """Rows of the given runs and of the versions committed after ``after``, up to ``upto``."""
+        rows = self.read_committed(empty_schema, after, upto).select(*columns, "version")
+        for run in runs:
+            rows = rows.unionByName(self._read(self.base_path, empty_schema, run.version, run.attempt)
+                                    .select(*columns, "version"))
+        return rows
+
     def read_current(self, keys: list[str], values: list[str], empty_schema: T.StructType | str,
-                     order: Column | None = None, combine: str = "latest") -> DataFrame:
-        """The current value per key of a change log.
+                     order: Column | None = None, combine: str = "latest", upto: int | None = None) -> DataFrame:
+        """The current value per key of a change log (as of version ``upto``, if given).
 
         With ``combine="latest"`` the row with the greatest ``order`` wins
         (default order: the version). With ``combine="sum"`` the versions hold
-        increments and the values are added up. Rows come from the newest base,
-        if any, and the deltas after it. Partial aggregation keeps this one
+        increments and the values are added up. Rows come from the compacted
+        runs, if any, and the deltas after them. Partial aggregation keeps this one
         shuffle of at most one row per key and input partition.
         """
-        base = self.latest_base()
-        columns = [*keys, *values, "version"]
-        rows = self.read_committed(empty_schema, after=None if base is None else base[0]).select(*columns)
-        if base is not None:
-            rows = rows.unionByName(self._read(self.base_path, empty_schema, *base).select(*columns))
-        if combine == "sum":
-            return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-        if combine != "latest":
-            raise ValueError(f"unknown combine {combine!r}; use 'latest' or 'sum'")
-        rank = order if order is not None else F.col("version")
-        latest = F.max_by(F.struct(*values), rank)
-        return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])
+        runs = self._runs(upto)
+        rows = self._changes(runs, runs[0].version if runs else None, upto, [*keys, *values], empty_schema)
+        return _fold(rows, keys, values, order, combine)
+
+
+def _fold(rows: DataFrame, keys: list[str], values: list[str], order: Column | None, combine: str) -> DataFrame:
+    """One row per key: the values added up, or those of the latest row."""
+    if combine == "sum":
+        return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    if combine != "latest":
+        raise ValueError(f"unknown combine {combine!r}; use 'latest' or 'sum'")
+    latest = F.max_by(F.struct(*values), order if order is not None else F.col("version"))
+    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])
 
 
 def _with_partition_columns(spark: SparkSession, schema: T.StructType | str) -> T.StructType:

@@ -74,3 +74,69 @@ def test_seed_a_new_table_from_an_old_one(spark, scratch):
     assert new.seed_from(old, ["k"], ["v"], SCHEMA, combine="sum") == 1
     new.write(spark.createDataFrame([("b", 5)], SCHEMA), 2)
     assert _rows(new.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 4), ("b", 7)]
+
+
+def _table(spark, path, batches, commit_during=None):
+    """A table with one version for each batch; ``commit_during`` is written whenever rows are next read."""
+    table = VersionedTable(spark, path)
+    for i, rows in enumerate(batches):
+        table.write(spark.createDataFrame(rows, SCHEMA), i)
+    if commit_during:
+        read = table._changes
+
+        def late(*args):
+            table._changes = read
+            table.write(spark.createDataFrame(commit_during, SCHEMA), len(batches))
+            return read(*args)
+        table._changes = late
+    return table
+
+
+def test_a_version_committed_during_compaction_counts_once(spark, scratch):
+    table = _table(spark, scratch, [[("a", 1)]], commit_during=[("a", 10)])
+    assert table.compact(["k"], ["v"], SCHEMA, combine="sum") == 0
+    assert _rows(table.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 11)]
+
+
+def test_a_version_committed_while_seeding_is_left_out(spark, scratch):
+    old = _table(spark, f"{scratch}/old", [[("a", 1)]], commit_during=[("a", 10)])
+    new = VersionedTable(spark, f"{scratch}/new")
+    assert new.seed_from(old, ["k"], ["v"], SCHEMA, combine="sum") == 0
+    assert _rows(new.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 1)]
+
+
+def test_compaction_reads_recent_changes_and_folds_runs_in_tiers(spark, scratch, monkeypatch):
+    monkeypatch.setattr("corpuslens.sources.versioned.TIER", 3)
+    table = VersionedTable(spark, scratch)
+    tiers = []
+    for i in range(9):
+        table.write(spark.createDataFrame([("a", 1), (f"k{i}", i)], SCHEMA), i)
+        table.compact(["k"], ["v"], SCHEMA, combine="sum")
+        tiers.append([r.tier for r in table._runs()])
+    assert tiers == [[0], [0, 0], [1], [0, 1], [0, 0, 1], [1, 1], [0, 1, 1], [0, 0, 1, 1], [2]]
+    assert _rows(table.read_current(["k"], ["v"], SCHEMA, combine="sum")) == [("a", 9)] + [(f"k{i}", i) for i in range(9)]
+
+
+def test_a_new_checkpoint_on_an_old_table_fails(spark, scratch):
+    import pytest
+
+    table = VersionedTable(spark, f"{scratch}/table")
+    spark.createDataFrame([("a", 1)], SCHEMA).write.parquet(f"{scratch}/source")
+
+    def run(checkpoint):
+        stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/source").writeStream
+        stream.foreachBatch(table.write).option("checkpointLocation", f"{scratch}/{checkpoint}").trigger(
+            availableNow=True).start().awaitTermination()
+    run("first")
+    run("first")  # nothing new
+    with pytest.raises(Exception, match="another stream"):
+        run("second")
+    assert _rows(table.read_latest(SCHEMA)) == [("a", 1)]
+
+
+def test_only_a_missing_path_reads_as_empty(spark, scratch):
+    import pytest
+
+    assert VersionedTable(spark, scratch).read_committed(SCHEMA).count() == 0
+    with pytest.raises(Exception, match="nosuchstore"):
+        VersionedTable(spark, "nosuchstore:/x").read_committed(SCHEMA).count()
