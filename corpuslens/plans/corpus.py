@@ -25,7 +25,7 @@ from corpuslens.operators import relevance as rv
 from corpuslens.operators import tokens as tk
 from corpuslens.session import work_dir
 from corpuslens.sources import files
-from corpuslens.sources.tables import read_table, spread
+from corpuslens.sources.tables import read_table
 from corpuslens.sources.versioned import VersionedTable
 
 # Instant at which the stored corpus is rebuilt by ``corpus_as_of``.
@@ -35,15 +35,10 @@ DEFAULT_FILE_NAME = "notes.txt"
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The upload log. Corpus jobs tokenize after the latest-version shuffle, which spreads the work."""
+    """The upload log."""
     return read_table(spark, root, "uploads")
 
 
-def spread_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The upload log spread over all cores, for jobs that tokenize before their first shuffle."""
-    return spread(read_table(spark, root, "uploads"))
-
-
 def corpus(spark: SparkSession, root: str) -> DataFrame:
     """The current corpus: ``file_name, upload_id, uploaded_at, text``."""
     return cp.current_corpus(uploads(spark, root))
@@ -122,16 +117,14 @@ def tokens_letters_only(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Case-sensitive punct counts, exported as ``term<TAB>n`` files and read back."""
-    path = _out(spark, out, "word-count")
-    files.write_counts(fq.word_count(corpus(spark, root)), path)
-    return files.read_counts(spark, path)
+    folder = files.write_counts(fq.word_count(corpus(spark, root)), _out(spark, out, "word-count"))
+    return files.read_counts(spark, folder)
 
 
 def word_count_folded(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of lower-cased punct tokens, exported as ``term<TAB>n`` files and read back."""
-    path = _out(spark, out, "word-count-folded")
-    files.write_counts(fq.word_count(corpus(spark, root), fold=True), path)
-    return files.read_counts(spark, path)
+    folder = files.write_counts(fq.word_count(corpus(spark, root), fold=True), _out(spark, out, "word-count-folded"))
+    return files.read_counts(spark, folder)
 
 
 def word_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +263,7 @@ def corpus_size_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def top_terms_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent punct terms of each day's accepted uploads (re-uploads count)."""
-    accepted = cp.accepted_uploads(spread_uploads(spark, root))
+    accepted = cp.accepted_uploads(uploads(spark, root))
     occurrences = accepted.select(utc_day(F.col("uploaded_at")).alias("day"),
                                   F.explode(tx.tokens("body")).alias("term"))
     counts = occurrences.groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -280,7 +273,7 @@ def top_terms_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def reupload_tf_inflation(spark: SparkSession, root: str) -> DataFrame:
     """File names whose summed upload tokens differ from the tokens of their current text."""
-    accepted = cp.accepted_uploads(spread_uploads(spark, root))
+    accepted = cp.accepted_uploads(uploads(spark, root))
     sized = accepted.select("file_name", "uploaded_at", "upload_id",
                             tx.token_count("body").cast("bigint").alias("n_tokens"))
     per_name = sized.groupBy("file_name").agg(
@@ -308,9 +301,8 @@ def upload_size_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def count_files_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Word counts written as tab-separated part files and loaded back with a fixed schema."""
-    path = _out(spark, out, "count-files")
-    files.write_counts(fq.word_count(corpus(spark, root)), path)
-    return files.read_counts(spark, path)
+    folder = files.write_counts(fq.word_count(corpus(spark, root)), _out(spark, out, "count-files"))
+    return files.read_counts(spark, folder)
 
 
 def sequence_file_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

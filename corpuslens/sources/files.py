@@ -8,6 +8,9 @@ and reads back unchanged; blanks are never trimmed.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,51 +45,54 @@ def _decoded_name(encoded: Column) -> Column:
     return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
 
 
-def read_documents(spark: SparkSession, path: str, max_bytes: int | None = None,
-                   include_empty: bool = True) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
     """One row per file under ``path``: ``file_name, text`` (UTF-8).
 
-    ``file_name`` is the base name as stored. Files larger than ``max_bytes``
-    are left out. Spark's text reader yields no row for a zero-byte file;
-    with ``include_empty`` such files are added back with empty text, because
-    they are documents too (they count in N). The file listing they come
-    from is the one Spark's file index already holds on the driver.
-    """
-    reader = spark.read.text(path, wholetext=True)
-    raw = reader.select(_decoded_name(F.col("_metadata.file_name")).alias("file_name"),
-                        F.col("_metadata.file_size").alias("size"), F.col("value").alias("text"))
-    docs = raw if max_bytes is None else raw.where(F.col("size") <= max_bytes)
-    docs = docs.select("file_name", "text")
-    if not include_empty:
-        return docs
-    listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in reader.inputFiles()], "encoded string")
-    names = listed.select(_decoded_name(F.col("encoded")).alias("file_name"))
-    # Only files the reader returned nothing for are empty; files over the limit stay out.
-    empty = names.join(raw.select("file_name"), "file_name", "left_anti").select("file_name", F.lit("").alias("text"))
-    return docs.unionByName(empty)
-
-
-def document_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Whole text files arriving in ``path`` as a stream of ``file_name, text``.
-
-    A file stream sees no row for a zero-byte file.
+    ``file_name`` is the base name as stored. Zero-byte files are documents with empty text. Files
+    larger than ``max_bytes`` are never read; ``too_large_documents`` lists them.
     """
-    reader = spark.readStream
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # wholetext must be an argument of text(); as a reader option it is ignored and lines arrive.
-    raw = reader.text(path, wholetext=True)
-    return raw.select(_decoded_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("text"))
+    listed = _listed(spark, path)
+    if max_bytes is not None:
+        listed = listed.where(F.col("length") <= max_bytes)
+    return listed.select("file_name", F.col("content").cast("string").alias("text"))
+
+
+def too_large_documents(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
+    """Files that ``read_documents`` leaves out for their size: ``file_name, byte_size, reason``."""
+    large = _listed(spark, path).where(F.col("length") > max_bytes)
+    return large.select("file_name", F.col("length").alias("byte_size"), F.lit("too_large").alias("reason"))
+
+
+def _listed(spark: SparkSession, path: str) -> DataFrame:
+    # The reader of whole files gives a row for empty ones too, and skips files by length unread.
+    files = spark.read.format("binaryFile").load(path)
+    return files.withColumn("file_name", _decoded_name(F.element_at(F.split("path", "/"), -1)))
 
 
-def write_counts(counts: DataFrame, path: str, key: str = "term", value: str = "n") -> None:
-    """Writes ``key<TAB>value`` part files to the new folder ``path``.
+def write_counts(counts: DataFrame, path: str, key: str = "term", value: str = "n") -> str:
+    """Writes ``key<TAB>value`` part files to a new folder under ``path`` and returns that folder.
 
-    A new export goes to a new folder, which replaces the earlier one for its
-    readers; existing files are never deleted, and an existing ``path`` fails
-    the write.
+    Each export takes the place of the earlier ones under ``path``: ``latest_export`` names the newest
+    complete one. Nothing is deleted, so a reader of an earlier export isn't disturbed.
     """
-    counts.select(key, value).write.options(**_COUNT_CSV).csv(path)
+    def field(column: str) -> Column:
+        text = F.col(column).cast("string")
+        # Also quoted: a leading byte order mark, which line readers drop at the start of a file.
+        special = text.rlike("[\t\n\r\"]|^\ufeff|^$")
+        return F.when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    folder = f"{path.rstrip('/')}/export-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    counts.select(F.concat(field(key), F.lit("\t"), field(value)).alias("line")).write.text(folder)
+    return folder
+
+
+def latest_export(spark: SparkSession, path: str) -> str:
+    """The newest complete export under ``path``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/export-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"no complete export under {path}")
+    return max(str(f.getPath().getParent()) for f in found)
 
 
 def read_counts(spark: SparkSession, path: str, key: str = "term", value: str = "n",

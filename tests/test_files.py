@@ -9,17 +9,16 @@ import pytest
 from corpuslens.sources import files
 
 ODD_TERMS = [("\ta", 1), ("a\tb", 2), ("c\\", 3), ('q"uote', 4), ("x,y", 5), ("é😀", 6), ("trail\t", 7),
-             ("#", 8), ("\\N", 9), ("  inner  ", 10), ("null", 11), ("''", 12)]
+             ("#", 8), ("\\N", 9), ("  inner  ", 10), ("null", 11), ("''", 12), ("\ufeffHello", 13), ("\ufeff", 14)]
 
 
 def test_count_files_round_trip(spark, scratch):
     df = spark.createDataFrame(ODD_TERMS, "term string, n bigint")
-    files.write_counts(df, scratch)
-    back = sorted(tuple(r) for r in files.read_counts(spark, scratch).collect())
+    files.write_counts(df.limit(1), scratch)
+    newer = files.write_counts(df, scratch)  # takes the place of the first
+    assert files.latest_export(spark, scratch).endswith(newer.rsplit("/", 1)[-1])
+    back = sorted(tuple(r) for r in files.read_counts(spark, files.latest_export(spark, scratch)).collect())
     assert back == sorted(ODD_TERMS)
-    # An export never deletes earlier files: writing to an existing folder fails.
-    with pytest.raises(Exception):
-        files.write_counts(df, scratch)
 
 
 def test_count_files_fail_on_bad_line(spark, scratch):
@@ -91,19 +90,6 @@ def test_stored_corpus_replaces_by_name(spark, tmp_path, scratch):
     assert got == [("a.txt", "new a"), ("b.txt", "b"), ("c.txt", "")]
 
 
-def test_document_stream_reads_whole_files(spark, tmp_path):
-    folder = tmp_path / "incoming"
-    folder.mkdir()
-    (folder / "a.txt").write_text("x y\nz")
-    (folder / "my file.txt").write_text("k")
-    stream = files.document_stream(spark, str(folder))
-    query = (stream.writeStream.format("memory").queryName("incoming_documents")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    rows = sorted(tuple(r) for r in spark.table("incoming_documents").collect())
-    assert rows == [("a.txt", "x y\nz"), ("my file.txt", "k")]
-
-
 def test_size_limit_keeps_large_files_out(spark, tmp_path):
     folder = tmp_path / "sized"
     folder.mkdir()
@@ -112,3 +98,5 @@ def test_size_limit_keeps_large_files_out(spark, tmp_path):
     (folder / "empty.txt").write_text("")
     docs = {r.file_name: r.text for r in files.read_documents(spark, str(folder), max_bytes=5).collect()}
     assert docs == {"small.txt": "ab", "empty.txt": ""}
+    large = files.too_large_documents(spark, str(folder), 5).collect()
+    assert [tuple(r) for r in large] == [("large.txt", 10, "too_large")]
