@@ -28,11 +28,12 @@ def parse_count(text: Column) -> Column:
 def checked_sum(values: Column, what: str = "sum") -> Column:
     """Aggregate: the 64-bit sum of ``values``; null when there are none.
 
-    A sum that leaves the 64-bit range fails the query instead of wrapping.
+    A total outside the 64-bit range fails the query instead of wrapping. It is summed in 38 digits,
+    so whether it fits never depends on the order of the rows.
     """
-    total = F.try_sum(values)
-    overflow = (F.count(values) > 0) & total.isNull()
-    return F.when(overflow, F.raise_error(F.lit(f"{what} overflows a 64-bit integer"))).otherwise(total)
+    total = F.sum(values.cast("decimal(28,0)"))
+    fits = total.between(F.lit(-2 ** 63).cast("decimal(38,0)"), F.lit(2 ** 63 - 1).cast("decimal(38,0)"))
+    return F.when(~fits, F.raise_error(F.lit(f"{what} overflows a 64-bit integer"))).otherwise(total.cast("bigint"))
 
 
 def truncated_mean(values: Column, truncate: bool = True) -> Column:
@@ -60,4 +61,5 @@ def pearson(x: Column, y: Column) -> Column:
     ys = F.when(both, y.cast("double"))
     varies = (F.min(F.when(both, x)) < F.max(F.when(both, x))) & (F.min(F.when(both, y)) < F.max(F.when(both, y)))
     r = F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
-    return F.when((F.count(xs) >= 2) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # greatest and least skip nulls: keep r null where a variance is too small for a double.
+    return F.when((F.count(xs) >= 2) & varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

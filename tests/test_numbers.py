@@ -92,3 +92,21 @@ def test_strict_parsing_fails_on_a_bad_token(spark):
 def test_plain_mean(spark):
     df = spark.createDataFrame([(-2,), (-3,)], "x bigint")
     assert df.agg(nm.truncated_mean(F.col("x"), truncate=False).alias("m")).first().m == -2.5
+
+
+def test_only_a_final_total_outside_64_bits_fails(spark):
+    from corpuslens.functions.numbers import checked_sum
+
+    top = 2 ** 63 - 1
+    for rows in ([top, 1, -5], [1, top, -5], [-5, 1, top]):
+        values = spark.createDataFrame([(v,) for v in rows], "v bigint").coalesce(1)
+        assert values.agg(checked_sum(F.col("v"))).first()[0] == top - 4
+    with pytest.raises(Exception, match="overflows"):
+        spark.createDataFrame([(top,), (1,)], "v bigint").agg(checked_sum(F.col("v"))).collect()
+
+
+def test_correlation_is_null_where_a_double_cannot_tell_values_apart(spark):
+    from corpuslens.functions.numbers import pearson
+
+    pairs = spark.createDataFrame([(2 ** 60, 1), (2 ** 60 + 1, 2)], "x bigint, y bigint")
+    assert pairs.agg(pearson(F.col("x"), F.col("y"))).first()[0] is None
