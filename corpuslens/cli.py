@@ -111,10 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        from corpuslens.session import build_session
-        spark = build_session()
+    spark = SparkSession.builder.getOrCreate()  # master and settings are those of spark-submit
     result = JOBS[args.job](spark, args.tables)
     if args.out:
         result.write.parquet(args.out)

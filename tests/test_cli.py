@@ -33,3 +33,16 @@ def test_runner_shows_rows(spark, data_dir, capsys):
     cli.main(["corpus_size", os.path.join(data_dir, "sf0.001"), "--show", "5"])
     out = capsys.readouterr().out
     assert "n_docs" in out
+
+
+def test_runner_keeps_the_submitted_settings(data_dir, tmp_path):
+    import subprocess
+    import sys
+
+    code = ("import sys; from pyspark.sql import SparkSession; from corpuslens import cli; cli.main(sys.argv[1:]);"
+            "s = SparkSession.getActiveSession(); print('KEPT', s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'))")
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.sql.shuffle.partitions=17 "
+                                               "--conf spark.ui.enabled=false pyspark-shell"}
+    out = subprocess.run([sys.executable, "-c", code, "corpus_size", os.path.join(data_dir, "sf0.001")], env=env,
+                         capture_output=True, text=True, timeout=120, check=True).stdout
+    assert "KEPT local[2] 17" in out
