@@ -49,13 +49,16 @@ def quarantined_uploads(uploads: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def latest_per_name(uploads: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+def latest_per_name(uploads: DataFrame, keys: tuple[str, ...] = ("file_name",), texts: bool = True) -> DataFrame:
     """The latest row per key among already accepted uploads.
 
-    Returns ``keys..., upload_id, uploaded_at, text``. The version order is
+    Returns ``keys..., upload_id, uploaded_at, text``; without ``texts`` no body is shuffled. The version order is
     ``(uploaded_at, upload_id)``, a total order because ids are unique.
     """
     version = F.struct("uploaded_at", "upload_id")
+    if not texts:
+        return (uploads.groupBy(*keys).agg(F.max(version).alias("v"))
+                .select(*keys, "v.upload_id", "v.uploaded_at"))
     latest = F.max_by(F.struct("upload_id", "uploaded_at", F.col("body").alias("text")), version)
     return (uploads.groupBy(*keys).agg(latest.alias("v"))
             .select(*keys, "v.upload_id", "v.uploaded_at", "v.text"))

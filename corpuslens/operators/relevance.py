@@ -14,7 +14,7 @@ Plan shape at scale:
   per term before the shuffle absorbs very common terms.
 * Joining TF with DF on ``term`` must survive stop words: a term found in
   nearly every document has one TF row per document, all with the same join
-  key. DF says exactly how many TF rows each term has, so terms with more than
+  key. Terms with more than
   ``rows_per_bucket`` rows are split into ``ceil(df / rows_per_bucket)`` join
   buckets: each TF row goes to the bucket given by a hash of its document,
   and the term's single DF row is copied into every bucket. The join then
@@ -47,21 +47,25 @@ def document_frequency(tf: DataFrame) -> DataFrame:
 
 
 def corpus_size(docs: DataFrame) -> DataFrame:
-    """One row ``n_docs``: every document counts, with or without tokens."""
-    return docs.agg(F.count(F.lit(1)).cast("bigint").alias("n_docs"))
+    """One row ``n_docs``: every document counts, with or without tokens.
+
+    Counts texts, which are never null in a corpus: a plan that also tokenizes them then reads and
+    shuffles the corpus once for both.
+    """
+    return docs.agg(F.count("text").cast("bigint").alias("n_docs"))
 
 
 # TF rows of one term that one join task should receive at most.
 ROWS_PER_BUCKET = 1_000_000
 
 
-def hot_terms(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def hot_terms(tf: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``term, _buckets`` for terms with more than ``rows_per_bucket`` TF rows.
 
-    A term's DF is its number of TF rows, so the list has at most
-    ``sum(df) / rows_per_bucket`` entries.
+    Rows are counted in ``tf`` itself, as a served DF may lack a term that many documents hold. The
+    list has at most one entry for every ``rows_per_bucket`` rows.
     """
-    return (df.where(F.col("df") > rows_per_bucket)
+    return (document_frequency(tf).where(F.col("df") > rows_per_bucket)
             .select("term", F.ceil(F.col("df") / F.lit(rows_per_bucket)).cast("int").alias("_buckets")))
 
 
@@ -72,7 +76,7 @@ def join_on_term(tf: DataFrame, df: DataFrame, how: str = "inner", key: str = "f
     ``how`` is ``inner`` (TF rows with their DF) or ``left_anti`` (TF rows
     whose term has no DF). The result does not depend on ``rows_per_bucket``.
     """
-    hot = F.broadcast(hot_terms(df, rows_per_bucket))
+    hot = F.broadcast(hot_terms(tf, rows_per_bucket))
     buckets = F.coalesce(F.col("_buckets"), F.lit(1))
     tf_side = (tf.join(hot, "term", "left")
                .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), buckets).cast("int")).drop("_buckets"))

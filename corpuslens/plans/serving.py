@@ -23,7 +23,7 @@ from corpuslens.operators import ranking
 from corpuslens.operators import relevance as rv
 from corpuslens.session import work_dir
 from corpuslens.sources import files
-from corpuslens.sources.tables import read_table, spread
+from corpuslens.sources.tables import read_table
 
 # Terms looked up by ``lookup_term``; quotes, case and accents matter.
 DEFAULT_TERMS = ["ta", "Ta", "TA", "notes", "BEGINNER", "Straße", "it's", "zzz-none"]
@@ -64,9 +64,9 @@ def run_cutoffs(runs: DataFrame, how_many: int) -> list[tuple[Column, Column]]:
 def snapshot_document_frequency(uploads: DataFrame, cutoffs: list[tuple[Column, Column]]) -> DataFrame:
     """``version, term, df`` for every snapshot in ``cutoffs`` (``version, as_of`` scalars), in one pass."""
     docs = cp.corpus_versions(uploads, cutoffs)
-    tf = rv.term_frequency(docs.withColumn("doc", F.struct("version", "file_name")), key="doc")
-    return (tf.groupBy(F.col("doc.version").alias("version"), "term")
-            .agg(F.count(F.lit(1)).alias("df")))
+    # A row is a document, so its distinct tokens count once each without a shuffle by document.
+    terms = docs.select("version", F.explode(F.array_distinct(tx.tokens("text"))).alias("term"))
+    return terms.groupBy("version", "term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def _uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def _uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "topic_records"))
+    return read_table(spark, root, "topic_records")
 
 
 def served_df(spark: SparkSession, root: str, at: str | None = None) -> DataFrame:
@@ -109,11 +109,12 @@ def lookup_term(spark: SparkSession, root: str, terms: list[str] | None = None)
 
 
 def report_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The served DF table as ``term,df`` text lines, written as text files and read back."""
+    """The served DF table as ``term,df`` text lines, also written as text files."""
     lines = files.report_lines(served_df(spark, root), ["term", "df"])
     path = out if out is not None else work_dir(spark, "df-report")
+    lines = lines.checkpoint()  # computed once, for the files and for the caller
     files.write_lines(lines, path)
-    return files.read_text(spark, path)
+    return lines
 
 
 # -- speed layer, in batch -------------------------------------------------------
@@ -197,7 +198,7 @@ def stale_documents(spark: SparkSession, root: str) -> DataFrame:
     succeeded): ``file_name, upload_id, uploaded_at, snapshot_run``. Their
     terms are scored against document frequencies that do not count them yet.
     """
-    docs = cp.current_corpus(_uploads(spark, root)).select("file_name", "upload_id", "uploaded_at")
+    docs = cp.latest_per_name(cp.accepted_uploads(_uploads(spark, root)), texts=False)
     # The served run as scalar subqueries; both are null when no run has succeeded.
     [(run_id, as_of)] = run_cutoffs(served_runs(read_table(spark, root, "df_runs")), 1)
     stale = docs.where(as_of.isNull() | (F.col("uploaded_at") > as_of))
@@ -290,8 +291,9 @@ def producer_retries(spark: SparkSession, root: str) -> DataFrame:
     partition is ever gathered into one task.
     """
     records = read_table(spark, root, "topic_records").where(F.col("value").isNotNull())
-    previous = records.select("topic_partition", (F.col("msg_offset") + 1).alias("msg_offset"),
-                              F.col("value").alias("previous_value"))
-    joined = records.join(previous, ["topic_partition", "msg_offset"])
-    return joined.where(F.col("value") == F.col("previous_value")).select("topic_partition", "msg_offset", "value")
+    digests = records.select("topic_partition", "msg_offset", F.sha2("value", 256).alias("digest"))
+    previous = digests.withColumn("msg_offset", F.col("msg_offset") + 1)
+    repeats = digests.join(previous, ["topic_partition", "msg_offset", "digest"], "left_semi").drop("digest")
+    return (records.join(repeats.distinct(), ["topic_partition", "msg_offset"], "left_semi")
+            .select("topic_partition", "msg_offset", "value"))
 

@@ -21,23 +21,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a text-heavy table stored in few row groups over all cores.
-
-    A Parquet row group is the smallest unit of a scan, so a small file of
-    large texts arrives as one partition and one task would tokenize all of
-    it. Large inputs already have many partitions and pass through unchanged.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local Spark context cannot tell; leave the scan as it is
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
 # Schemas of the streaming inputs (file streams need them up front).
 UPLOADS_SCHEMA = T.StructType([
     T.StructField("upload_id", T.LongType()),

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 # Micro-batch interval of a stream that keeps running.
 DEFAULT_INTERVAL = "10 seconds"
+# Input of one micro-batch: a stream that starts late works through the history in steps.
+MAX_BATCH_BYTES = str(64 << 30)
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str = DEFAULT_INTERVAL) -> DataStreamWriter:
@@ -31,9 +33,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     tables out.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+        # A source takes one of the two limits.
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if _is_single_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
@@ -48,9 +51,10 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
                   max_files: int | None = None) -> DataFrame:
     """Streams every Parquet file that lands in ``folder``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+        # A source takes one of the two limits.
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 

@@ -63,7 +63,10 @@ def test_hot_terms_are_split_over_join_buckets(spark):
     plain = sorted(tuple(r) for r in tf.join(df, "term").select("file_name", "term", "tf", "df").collect())
     salted = rv.join_tf_df(tf, df, rows_per_bucket=100).select("file_name", "term", "tf", "df")
     assert sorted(tuple(r) for r in salted.collect()) == plain
-    assert rv.hot_terms(df, 100).collect()[0].asDict() == {"term": "the", "_buckets": 30}
+    # A term without a DF row is split too.
+    unserved = df.where("term <> 'the'")
+    assert rv.tf_without_df(tf, unserved, rows_per_bucket=100).count() == 3000
+    assert rv.hot_terms(tf, 100).collect()[0].asDict() == {"term": "the", "_buckets": 30}
     anti = rv.tf_without_df(tf, df.where("term <> 'the'"), rows_per_bucket=100)
     assert sorted(r.file_name for r in anti.collect()) == sorted(str(i) for i in range(3000))
     spread = (tf.join(F.broadcast(rv.hot_terms(df, 100)), "term")
