@@ -177,9 +177,11 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
     return _spans(*map(np.concatenate, zip(*found)))
 
 
-def _cut(text: str | None, spans: list[dict] | None) -> tuple[int, list[tuple[int, int]], bytes]:
+def _cut(text: str | None, first: bool | None, spans: list[dict] | None) -> tuple[int, list[tuple[int, int]], bytes]:
     """Number of bytes, maximal removed runs and remaining bytes."""
     data, runs = (text or "").encode("utf-8", "surrogatepass"), []
+    if not first and len(data) >= SIZE:
+        spans = [{"start": 0, "stop": len(data)}]
     for start, stop in sorted((s["start"], s["stop"]) for s in spans or ()):
         if runs and start <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(stop, runs[-1][1]))
@@ -198,6 +200,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``SIZE`` bytes are never changed; other columns are left out.
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
+    # Of equal texts only the first goes on; the others are gone as a whole.
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    first = texts.groupBy(digest).agg(F.min("id").alias("id")).select("id", F.lit(True).alias("first")).distinct()
+    every = texts.join(first, "id", "left")
+    texts = every.where("first").select("id", "text")
     shared = (texts.mapInArrow(_find_anchors, "anchor bigint, id bigint")
               .repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_shared, "anchor bigint, id bigint")
               .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
@@ -208,13 +215,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
              .groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
     @F.arrow_udf("n_bytes bigint, removed array<struct<start:bigint,stop:bigint>>, kept binary")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [_cut(t.as_py(), s.as_py()) for t, s in zip(texts, spans)]
+    def cut(texts: pa.Array, first: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = [_cut(*row) for row in zip(texts.to_pylist(), first.to_pylist(), spans.to_pylist())]
         n, runs, kept = zip(*rows) if rows else ((), (), ())
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
         runs = [[{"start": a, "stop": b} for a, b in r] for r in runs]
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(runs, pa.list_(span)),
                                            pa.array(kept, pa.binary())], ["n_bytes", "removed", "kept"])
 
-    return (texts.join(spans, "id", "left").select("id", cut.asNondeterministic()("text", "spans").alias("c"))
+    return (every.join(spans, "id", "left").select("id", cut.asNondeterministic()("text", "first", "spans").alias("c"))
             .select(F.col("id").alias(doc_id), "c.n_bytes", "c.removed", "c.kept"))
