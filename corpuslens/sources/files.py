@@ -64,9 +64,16 @@ def too_large_documents(spark: SparkSession, path: str, max_bytes: int) -> DataF
 
 
 def _listed(spark: SparkSession, path: str) -> DataFrame:
-    # The reader of whole files gives a row for empty ones too, and skips files by length unread.
+    """``file_name, length, content`` of every file; the content is only read where it is used."""
     files = spark.read.format("binaryFile").load(path)
-    return files.withColumn("file_name", _decoded_name(F.element_at(F.split("path", "/"), -1)))
+    name = F.element_at(F.split("path", "/"), -1)
+    # Spark reads nothing for a zero-byte file, but its listing has it.
+    listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in files.inputFiles()], "encoded string")
+    full = files.select(name.alias("file_name"), "length", "content")
+    empty = (listed.select(_decoded_name(F.col("encoded")).alias("file_name"))
+             .join(full.select("file_name"), "file_name", "left_anti"))
+    return full.unionByName(empty.select("file_name", F.lit(0).cast("bigint").alias("length"),
+                                         F.lit(b"").alias("content")))
 
 
 def write_counts(counts: DataFrame, path: str, key: str = "term", value: str = "n") -> str:

@@ -69,7 +69,7 @@ def test_hot_terms_are_split_over_join_buckets(spark):
     assert rv.hot_terms(tf, 100).collect()[0].asDict() == {"term": "the", "_buckets": 30}
     anti = rv.tf_without_df(tf, df.where("term <> 'the'"), rows_per_bucket=100)
     assert sorted(r.file_name for r in anti.collect()) == sorted(str(i) for i in range(3000))
-    spread = (tf.join(F.broadcast(rv.hot_terms(df, 100)), "term")
+    spread = (tf.join(F.broadcast(rv.hot_terms(tf, 100)), "term")
               .select(F.pmod(F.xxhash64("file_name"), F.col("_buckets")).alias("b")).groupBy("b").count().collect())
     assert len(spread) == 30 and max(r["count"] for r in spread) < 200
 
