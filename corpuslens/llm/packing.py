@@ -27,7 +27,7 @@ from corpuslens.llm.frames import batch_slices, stored
 
 CAPACITY = 4096
 END = 1  # token id that ends every document
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 
 _BLANKS = re.compile(r"[ \n\r\t]+")
 
@@ -43,14 +43,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _core(word: str) -> tuple[str, str]:
+        """A word without capitals and without a comma or full stop behind its letters, and that mark.
+
+        The tokenizer folds case and takes letters and marks apart, so the ids are the same.
+        """
+        mark = word[-1:] if word[-1:] in (",", ".") and word[:-1].isalpha() else ""
+        core = word[:-1] if mark else word
+        return (core.lower() if core.isascii() and core.isalpha() else core), mark
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text, with the end token; a null text is an empty one."""
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         words = [_BLANKS.split(t or "") for t in texts]
-        new = list({w for ws in words for w in ws}.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = {w for ws in words for w in ws}.difference(self.known)
+        cores = {w: self._core(w) for w in new}
+        missing = list({core for core, _ in cores.values()}.union(",.").difference(self.known))
+        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, (core, mark) in cores.items():
+            self.known[word] = self.known[core] + (self.known[mark] if mark else b"")
         end = np.array([END], dtype="<u4").tobytes()
         for ws in words:
             yield b"".join(map(self.known.__getitem__, ws)) + end
