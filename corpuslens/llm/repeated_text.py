@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from corpuslens.llm.shingles import mix
 from corpuslens.llm.suffix_array import SuffixArray
 
 SIZE = 50
-ANCHOR = 20  # bytes of the strings that anchors are chosen from
+ANCHOR = 24  # bytes of the strings that anchors are chosen from
 _WINDOW = SIZE - ANCHOR + 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -115,26 +116,26 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
         data = texts.data.tobytes()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(value), pa.array(texts.hashes(start, stop).astype(np.int64)), pa.array(ids[text]),
-             pa.array(start - texts.starts[text]), pa.array([data[a:b] for a, b in zip(start, stop)], pa.binary())],
-            ["anchor", "around", "id", "start", "bytes"])
+            [pa.array(value), pa.array([data[a:b] for a, b in zip(start, stop)], pa.binary()), pa.array(ids[text]),
+             pa.array(start - texts.starts[text])], ["anchor", "bytes", "id", "start"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches of documents, from surroundings sorted by anchor, hash and document."""
+    """Repeated stretches of documents, from surroundings sorted by anchor, bytes and document."""
     waiting: list[pa.Table] = []  # the first document's rows for each different surrounding
     number, last = 0, (None, None, None)
     for batch in batches:
-        anchor, around, ids, start = (batch.column(k).to_numpy() for k in range(4))
-        size = batch.column("bytes")
-        length = np.diff(np.frombuffer(size.buffers()[1], np.int32, len(size) + 1 + size.offset)[size.offset:])
+        anchor, ids, start = (batch.column(k).to_numpy() for k in ("anchor", "id", "start"))
+        around = batch.column("bytes")
+        length = pc.binary_length(around).to_numpy().astype(np.int64)
         new = np.ones(len(anchor), dtype=bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])
-        if (anchor[0], around[0]) == last[:2]:
+        new[1:] = (anchor[1:] != anchor[:-1]) | pc.not_equal(around[1:], around[:-1]).to_numpy(
+            zero_copy_only=False)
+        if (anchor[0], around[0].as_py()) == last[:2]:
             new[0] = False
         run = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
         first = np.where(run < 0, last[2] if last[2] is not None else 0, ids[run])
-        last = (anchor[-1], around[-1], first[-1])
+        last = (anchor[-1], around[-1].as_py(), first[-1])
         later = (ids > first) & (length >= SIZE)  # all around the anchor stands in an earlier document
         yield _spans(ids[later], start[later], start[later] + length[later])
         own = pa.Table.from_batches([batch]).filter(pa.array(ids == first))
@@ -151,7 +152,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spans(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, start, stop)], ["id", "start", "stop"])
+    """Stretches found around anchors, each as one number: start and length, which is under 256."""
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start << 8 | stop - start)], ["id", "span"])
 
 
 def _compare(rows: pa.Table) -> pa.RecordBatch:
@@ -177,12 +179,11 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
     return _spans(*map(np.concatenate, zip(*found)))
 
 
-def _cut(text: str | None, first: bool | None, spans: list[dict] | None) -> tuple[int, list[tuple[int, int]], bytes]:
+def _cut(text: str | None, first: bool | None, spans: list[int] | None) -> tuple[int, list[tuple[int, int]], bytes]:
     """Number of bytes, maximal removed runs and remaining bytes."""
     data, runs = (text or "").encode("utf-8", "surrogatepass"), []
-    if not first and len(data) >= SIZE:
-        spans = [{"start": 0, "stop": len(data)}]
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans or ()):
+    found = sorted((s >> 8, (s >> 8) + (s & 255)) for s in spans or ())
+    for start, stop in found if first or len(data) < SIZE else [(0, len(data))]:
         if runs and start <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(stop, runs[-1][1]))
         else:
@@ -209,10 +210,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
               .repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_shared, "anchor bigint, id bigint")
               .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
     spans = (texts.join(shared, "id").select("id", "text", "anchors")
-             .mapInArrow(_surroundings, "anchor bigint, around bigint, id bigint, start bigint, bytes binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "around", "id")
-             .mapInArrow(_repeats, "id bigint, start bigint, stop bigint")
-             .groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+             .mapInArrow(_surroundings, "anchor bigint, bytes binary, id bigint, start bigint")
+             .repartition("anchor").sortWithinPartitions("anchor", "bytes", "id")
+             .mapInArrow(_repeats, "id bigint, span bigint")
+             .groupBy("id").agg(F.collect_list("span").alias("spans")))
 
     @F.arrow_udf("n_bytes bigint, removed array<struct<start:bigint,stop:bigint>>, kept binary")
     def cut(texts: pa.Array, first: pa.Array, spans: pa.Array) -> pa.Array:
