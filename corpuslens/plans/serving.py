@@ -259,7 +259,9 @@ def df_history(spark: SparkSession, root: str) -> DataFrame:
     running = Window.partitionBy("term").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     history = changes.withColumn("df", F.sum("df_change").over(running))
 
-    per_run = runs.join(F.broadcast(instants), "start_us").select("k", "run_id", "started_at")
+    # Of several runs with one start, the first made the change.
+    first = runs.groupBy("start_us", "started_at").agg(F.min("run_id").alias("run_id"))
+    per_run = first.join(F.broadcast(instants), "start_us").select("k", "run_id", "started_at")
     return (history.join(F.broadcast(per_run), "k")
             .select("run_id", "started_at", "term", F.col("df").cast("bigint"), F.col("df_change").cast("bigint")))
 

@@ -169,7 +169,8 @@ WITH runs AS (
     WHERE coalesce(cur.k, prev.k + 1) <= (SELECT max(k) FROM inst)
 )
 SELECT r.run_id, r.started_at, c.term, c.df::BIGINT AS df, c.df_change::BIGINT AS df_change
-FROM changes c JOIN inst i USING (k) JOIN runs r ON r.started_at = i.started_at
+FROM changes c JOIN inst i USING (k)
+JOIN (SELECT started_at, min(run_id) AS run_id FROM runs GROUP BY started_at) r ON r.started_at = i.started_at
 WHERE c.df_change <> 0"""
 
 STREAM_ID_COLLISIONS_SQL = r"""

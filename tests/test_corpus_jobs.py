@@ -226,3 +226,13 @@ def test_served_scores_at_an_instant(spark, tmp_path):
     # Snapshot of run 10 covers only a.txt; N counts both documents uploaded by noon; b's record is
     # later. "txt" comes from the frame's file name and has no DF, so it stays unscored.
     assert rows == {("a", "red"): (1, 1, 0.693147), ("a", "fish"): (1, 1, 0.693147)}
+
+
+def test_of_two_runs_with_one_start_only_the_first_reports_a_change(spark, tmp_path):
+    from corpuslens.plans import serving
+    from tables import ts, write_tables
+
+    at = ts("2026-03-02T10:00:00")
+    folder = write_tables(spark, str(tmp_path), uploads=[(1, "a.txt", "text/plain", 3, ts("2026-03-02T09:00:00"), "one")],
+                          df_runs=[(7, at, at, "succeeded"), (5, at, at, "succeeded")])
+    assert [(r.run_id, r.term, r.df, r.df_change) for r in serving.df_history(spark, folder).collect()] == [(5, "one", 1, 1)]
