@@ -10,6 +10,10 @@ Documents that agree in a whole band of coordinates are candidates. To lose no l
 comparing all pairs of a large group, each document is first compared with the hub of each of its
 bands; whoever is tied to the same component then needs no further comparison. Only where a band
 still holds several components are documents of different components compared.
+
+Before two texts are fetched and compared, their parities are: 1,024 bits, each telling whether an odd
+number of a text's shingles fall on it. Every bit in which two texts differ takes a shingle in which they
+differ, so too many such bits rule out similarity, and no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +34,7 @@ from corpuslens.llm.shingles import mix, shingle_hashes
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6  # finds 99.9% of the pairs of similarity 0.8
 COORDINATES = BANDS * ROWS
+PARITY_WORDS = 16  # of 64 bits
 
 
 def occurrences(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -83,17 +88,36 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def parities(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One row of ``PARITY_WORDS`` integers for each text: which bits an odd number of its shingles fall on."""
+    bits = np.zeros((len(ends), PARITY_WORDS), dtype=np.uint64)
+    text = np.repeat(np.arange(len(ends)), np.diff(np.concatenate([[0], ends])))
+    word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, (text, word.astype(np.int64)), np.uint64(1) << (hashes & np.uint64(63)))
+    return bits.view(np.int64)
+
+
+def may_be_similar(a: str, b: str, least: float) -> Column:
+    """False only if texts of the profiles (shingles, parity) in columns ``a`` and ``b`` are less similar."""
+    differing = sum(F.bit_count(F.col(a).parity[k].bitwiseXOR(F.col(b).parity[k])) for k in range(PARITY_WORDS))
+    both = F.col(a).shingles + F.col(b).shingles
+    return differing * (1 + least) <= both * (1 - least) + 1e-6
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batch_slices(batches):
         texts = batch.column("text").to_pylist()
         hashes, ends = shingle_hashes(texts)
         bands = band_hashes(signatures(hashes, ends))
         keys = [hashlib.blake2b((t or "").encode("utf-8", "surrogatepass"), digest_size=16).digest() for t in texts]
-        has_words = np.diff(np.concatenate([[0], ends])) > 0
+        shingles = np.diff(np.concatenate([[0], ends]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(keys, pa.binary()),
-             pa.array([list(b) if w else [] for b, w in zip(bands, has_words)], pa.list_(pa.int64()))],
-            ["id", "copy_of", "bands"])
+             pa.array([list(b) if n else [] for b, n in zip(bands, shingles)], pa.list_(pa.int64())),
+             pa.StructArray.from_arrays([pa.array(shingles, pa.int64()),
+                                         pa.array(list(parities(hashes, ends)), pa.list_(pa.int64()))],
+                                        ["shingles", "parity"])],
+            ["id", "copy_of", "bands", "profile"])
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -138,7 +162,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     kind = texts.schema["id"].dataType.simpleString()
-    signed = stored(texts.mapInArrow(_sign, f"id {kind}, copy_of binary, bands array<bigint>"), "signatures")
+    signed = stored(texts.mapInArrow(
+        _sign,
+        f"id {kind}, copy_of binary, bands array<bigint>, profile struct<shingles: bigint, parity: array<bigint>>"),
+        "signatures")
     # Exact copies: from here on, the least document of each text stands for all.
     exact = stored(signed.groupBy("copy_of").agg(F.min("id").alias("first")), "exact-copies")
     bands = (signed.join(exact.select(F.col("first").alias("id")), "id", "left_semi")
@@ -150,7 +177,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     central = shared.join(shared.groupBy("id").agg(F.sum("n").alias("links")), "id")
     hubs = stored(central.groupBy("band").agg(F.max_by("id", F.struct("links", "id")).alias("hub")), "hubs")
     shared = stored(shared.join(hubs, "band").select("band", "id", "hub"), "shared-with-hubs")
-    compared = shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    profiles = signed.select("id", "profile")
+    compared = (shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+                .join(profiles.toDF("a", "profile_a"), "a").join(profiles.toDF("b", "profile_b"), "b")
+                .where(may_be_similar("profile_a", "profile_b", similarity)).select("a", "b"))
     roots = star_components(stored(_similar(compared, texts, similarity), "similar").toDF("member", "hub"))
 
     # Bands that still hold several components: compare across components.
@@ -158,9 +188,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                      .withColumn("root", F.coalesce("root", "id")), "members")
     mixed = stored(members.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s"))
                    .where("r < s").select("band"), "mixed-bands")
-    rest = stored(members.where("id <> hub").join(mixed, "band", "left_semi").select("band", "id", "root"), "rest")
-    across = (rest.toDF("band", "a", "root_a").join(rest.toDF("band", "b", "root_b"), "band")
-              .where("root_a < root_b").select("a", "b").distinct())
+    rest = stored(members.where("id <> hub").join(mixed, "band", "left_semi")
+                  .join(profiles, "id").select("band", "id", "root", "profile"), "rest")
+    across = (rest.toDF("band", "a", "root_a", "profile_a").join(rest.toDF("band", "b", "root_b", "profile_b"), "band")
+              .where("root_a < root_b").where(may_be_similar("profile_a", "profile_b", similarity))
+              .select("a", "b").distinct())
     known = rest.select("id", "root").distinct()
     ties = (_similar(across, texts, similarity).join(known.toDF("a", "root_a"), "a").join(known.toDF("b", "root_b"), "b")
             .select("root_a", "root_b").distinct())
