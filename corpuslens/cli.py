@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.plans import corpus, numbers, serving, sketches
+from corpuslens.plans import corpus, numbers, serving, sketches, texts
 from corpuslens.streaming import distinct, ingest, term_frequency
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -74,6 +74,12 @@ JOBS: dict[str, Job] = {
     "df_history": serving.df_history,
     "stream_id_collisions": serving.stream_id_collisions,
     "producer_retries": serving.producer_retries,
+    # texts
+    "corpus_from_text_files": texts.corpus_from_text_files,
+    "document_revisions": texts.document_revisions,
+    "search_documents": texts.search_documents,
+    "speaking_parts": texts.speaking_parts,
+    "word_pairs": texts.word_pairs,
     # numbers
     "number_sum": numbers.number_sum,
     "number_token_errors": numbers.number_token_errors,

@@ -40,9 +40,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return tk.line_rows(docs)
 
 
-def _decoded_name(encoded: Column) -> Column:
-    # File metadata names are URL-encoded; protect a literal '+' before decoding.
-    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+def decoded_name(encoded: Column) -> Column:
+    """A URL-encoded file name decoded once; a '+' stays, and so do names that aren't encoded."""
+    return F.coalesce(F.try_url_decode(F.regexp_replace(encoded, r"\+", "%2B")), encoded)
+
+
+def decoded_text(content: Column | str) -> Column:
+    """Bytes as UTF-8 text; each malformed sequence becomes one U+FFFD."""
+    return F.make_valid_utf8(F.col(content).cast("string") if isinstance(content, str) else content.cast("string"))
 
 
 def read_documents(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
@@ -54,7 +59,7 @@ def read_documents(spark: SparkSession, path: str, max_bytes: int | None = None)
     listed = _listed(spark, path)
     if max_bytes is not None:
         listed = listed.where(F.col("length") <= max_bytes)
-    return listed.select("file_name", F.col("content").cast("string").alias("text"))
+    return listed.select("file_name", decoded_text("content").alias("text"))
 
 
 def too_large_documents(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
@@ -70,7 +75,7 @@ def _listed(spark: SparkSession, path: str) -> DataFrame:
     # Spark reads nothing for a zero-byte file, but its listing has it.
     listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in files.inputFiles()], "encoded string")
     full = files.select(name.alias("file_name"), "length", "content")
-    empty = (listed.select(_decoded_name(F.col("encoded")).alias("file_name"))
+    empty = (listed.select(decoded_name(F.col("encoded")).alias("file_name"))
              .join(full.select("file_name"), "file_name", "left_anti"))
     return full.unionByName(empty.select("file_name", F.lit(0).cast("bigint").alias("length"),
                                          F.lit(b"").alias("content")))

@@ -21,6 +21,7 @@ SCHEMAS = {
     "pair_samples": "sample_id bigint, series string, x bigint, y bigint",
     "count_lines": "file_name string, line_no int, line string",
     "df_runs": "run_id bigint, started_at timestamp, finished_at timestamp, status string",
+    "folder_files": "file_id bigint, file_path string, content binary",
 }
 
 

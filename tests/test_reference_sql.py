@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from corpuslens.plans import corpus, corpus_sql, numbers, numbers_sql, serving, serving_sql, sketches, sketches_sql
+from corpuslens.plans import corpus, corpus_sql, numbers, numbers_sql, serving, serving_sql, sketches, sketches_sql, texts, texts_sql
 from corpuslens.streaming import distinct, ingest, term_frequency
 
 CASES = [
@@ -86,6 +86,10 @@ CASES = [
     ("df_history", serving.df_history, serving_sql.DF_HISTORY_SQL),
     ("stream_id_collisions", serving.stream_id_collisions, serving_sql.STREAM_ID_COLLISIONS_SQL),
     ("producer_retries", serving.producer_retries, serving_sql.PRODUCER_RETRIES_SQL),
+    ("document_revisions", texts.document_revisions, texts_sql.DOCUMENT_REVISIONS_SQL),
+    ("search_documents", texts.search_documents, texts_sql.SEARCH_DOCUMENTS_SQL),
+    ("speaking_parts", texts.speaking_parts, texts_sql.SPEAKING_PARTS_SQL),
+    ("word_pairs", texts.word_pairs, texts_sql.WORD_PAIRS_SQL),
 ]
 
 
