@@ -3,7 +3,8 @@
 Everything is a column expression, so texts never leave the JVM. A pattern is applied twice, for
 the matches and for the text between them; running sums of their lengths give the positions.
 The patterns use possessive repeats and look-behinds only to stay linear on long runs of letters
-or digits; they match what the plain forms match.
+or digits; they match what the plain forms match. An IBAN ends where the length that its country
+prescribes is reached, whatever follows it.
 """
 
 from __future__ import annotations
@@ -17,9 +18,33 @@ from corpuslens.llm.frames import let
 
 _LOCAL = "A-Za-z0-9._%+-"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-CONTEXT = 48  # characters before a match that may hold context words
+CONTEXT = 48  # characters on either side of a match that may hold context words
+_NEIGHBOURS = CONTEXT // 4  # matches within that reach; none is shorter than 4 characters
 ACCEPTED = 0.5
 
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """IBANs of the length of their country; of other countries, as long as capitals and digits go on.
+
+    A blank inside may not be followed by a whole IBAN, so a code like ``AB12`` before one doesn't swallow it.
+    """
+    def of_known_length(sign: str) -> str:
+        return "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:{sign}){{{length - 4}}}+"
+                        for length, countries in IBAN_LENGTHS.items())
+    whole = rf"(?:{of_known_length(r'\x20?+[A-Z0-9]')})(?![A-Za-z0-9])"
+    sign = rf"(?:\x20(?!{whole}))?+[A-Z0-9]"
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    return (rf"(?<![A-Za-z0-9])(?:{of_known_length(sign)}|(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:{sign}){{11,30}}+)"
+            r"(?![A-Za-z0-9])")
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -37,8 +62,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.6, "ip"),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9]){15,}+", 0.8, "luhn", r"card|visa|credit|carte|karte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, "phone", r"phone|call|tel|fax|mobile|handy"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.7, "mod97",
-         r"iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), 0.7, "mod97", r"iban|account|konto|compte|cuenta"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.2, "",
          r"ssn|social.security|national.id|tax.id"),
 )
@@ -77,8 +101,8 @@ def _valid(kind: Kind, match: Column) -> Column:
     return F.lit(True)
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT))).rlike(kind.context) if kind.context else F.lit(False)
+def _score(kind: Kind, around: Column) -> Column:
+    near = F.lower(around).rlike(kind.context) if kind.context else F.lit(False)
     return F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0)
 
 
@@ -91,21 +115,43 @@ def _running_sum(values: Column) -> Column:
 
 _POWERS = "array(" + ", ".join(str(1 << k) for k in range(31)) + ")"
 _PIECE = "array<struct<before:string,match:string>>"
+_PLACED = "array<struct<before:string,match:string,around:string>>"
 _SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+def _with_surroundings(kind: Kind, pieces: Column) -> Column:
+    """The pieces with ``around``: the ``CONTEXT`` characters on either side of the match, other matches included.
+
+    They are put together from the ends of the nearest pieces, so a text of many matches takes linear time.
+    """
+    if not kind.context:
+        return F.transform(pieces, lambda p: F.struct(p.before, p.match, F.lit(""))).cast(_PLACED)
+    reach = F.lit(CONTEXT)
+    ends = F.transform(pieces, lambda p: let(F.concat(p.before, F.coalesce(p.match, F.lit(""))), lambda whole: F.struct(
+        F.left(whole, reach).alias("head"), F.right(whole, reach).alias("tail"))))
+
+    def around(ends, p, i):
+        first = F.greatest(i - _NEIGHBOURS, F.lit(0))
+        before = F.concat(F.array_join(F.slice(ends.tail, first + 1, i - first), ""), F.right(p.before, reach))
+        after = F.array_join(F.slice(ends.head, i + 2, _NEIGHBOURS + 1), "")
+        return F.concat(F.right(before, reach), F.lit("\n"), F.left(after, reach))
+    return let(ends, lambda ends: F.transform(pieces, lambda p, i: F.struct(p.before, p.match, around(ends, p, i)))
+               .cast(_PLACED))
+
+
 def _pieces(text: Column, kind: Kind, use, none: Column) -> Column:
-    """``use(pieces)`` of the matches with the text before each, or ``none`` without a match.
+    """``use(pieces)`` of the matches with the text before and around each, or ``none`` without a match.
 
     The last piece is the text after all matches; its match is null.
     """
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(
-        F.size(found) > 0, let(F.arrays_zip(F.split(text, kind.pattern, -1), found).cast(_PIECE), use)).otherwise(none))
+        F.size(found) > 0, let(F.arrays_zip(F.split(text, kind.pattern, -1), found).cast(_PIECE), lambda pieces: let(
+            _with_surroundings(kind, pieces), use))).otherwise(none))
 
 
 def _accepted(kind: Kind, piece: Column) -> Column:
     return F.when(piece.match.isNull(), False).otherwise(
-        _valid(kind, piece.match) & (_score(kind, piece.before) >= ACCEPTED))
+        _valid(kind, piece.match) & (_score(kind, piece.around) >= ACCEPTED))
 
 
 def spans_of_kind(text: Column, kind: Kind) -> Column:
@@ -114,7 +160,7 @@ def spans_of_kind(text: Column, kind: Kind) -> Column:
         lengths = F.transform(pieces, lambda p: F.length(p.before) + F.coalesce(F.length(p.match), F.lit(0)))
         return let(_running_sum(lengths), lambda ends: F.filter(F.transform(pieces, lambda p, i: F.when(
             _accepted(kind, p), F.struct(F.lit(kind.name).alias("kind"), (ends[i] - F.length(p.match)).alias("start"),
-                                         ends[i].alias("end"), _score(kind, p.before).alias("score")))),
+                                         ends[i].alias("end"), _score(kind, p.around).alias("score")))),
             lambda span: span.isNotNull()).cast(_SPAN))
     return _pieces(text, kind, located, F.array().cast(_SPAN))
 
