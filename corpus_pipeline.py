@@ -22,10 +22,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document of least id of every group of exact and near copies, and rows without an id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = stored(groups.where("doc_id <> group_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of every group of exact and near copies: that of least id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as ids may be missing, repeated or shared by different texts.
+    """
+    row = unused_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates.near_duplicate_groups(rows, doc_id=row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = stored(groups.join(rows.select(row, "doc_id"), row).groupBy("group_id").agg(F.min_by(row, order).alias(row))
+                  .select(row), "kept-rows")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
