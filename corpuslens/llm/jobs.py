@@ -44,7 +44,7 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return quality.judge_quality(docs).select("doc_id", "quality.*")
 
 
