@@ -6,13 +6,17 @@ moving texts; the operators themselves return the spans, texts and ids.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.llm import (
+    centroids,
+    common_lines,
     decontaminate,
+    infilling,
     near_duplicates,
     packing,
     personal_data,
@@ -101,3 +105,33 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r.stop - r.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its cluster, its distance to the centroid, and hashes of the centroids.
+
+    A sum of distances that doesn't fit 64 bits is null.
+    """
+    found = centroids.cluster_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    sums = [i if i < 1 << 63 else None for i in (*found.inertia, sum(found.inertia))]
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    inertia, digest = (F.array(*map(F.lit, v)) for v in (sums[:-1], digests))
+    return found.assigned.select(
+        "vec_id", "cluster", "distance", F.get(inertia.cast("array<bigint>"), "cluster").alias("cluster_inertia"),
+        F.lit(sums[-1]).cast("bigint").alias("inertia"), F.get(digest.cast("array<string>"), "cluster").alias("centroid_sha256"))
+
+
+def rearrange_for_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's form and parts for fill-in-the-middle training, with hashes of output and restored text."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    made = docs.select("doc_id", infilling.fill_in_middle(F.col("doc_id"), F.col("text")).alias("made"))
+    return made.select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+                       F.sha2("made.output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restore("made.output", "made.form"), 256).alias("restored_sha256"))
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without lines that many documents share."""
+    cut = common_lines.drop_common_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", F.size("dropped").cast("bigint").alias("n_dropped"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
