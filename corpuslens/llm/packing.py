@@ -23,54 +23,104 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpuslens.llm.frames import batch_slices, stored
+from corpuslens.llm.frames import SLICE_BYTES, batch_slices, stored
 
 CAPACITY = 4096
 END = 1  # token id that ends every document
-_CACHED_WORDS = 1_000_000
+_CACHED = 400_000  # strings whose ids a task keeps
 
-_BLANKS = re.compile(r"[ \n\r\t]+")
+_BLANK, _LETTER, _MARK, _WHOLE = range(4)
+_KIND = np.full(256, _WHOLE, dtype=np.uint8)
+_KIND[33:127] = _MARK
+_KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KIND[[9, 10, 13, 32]] = _BLANK
+_KIND[[*b"'<|"]] = _WHOLE  # parts of contractions and of the tokenizer's own marks
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[65:91] += 32
+_SEPARATOR = "\x01"  # a token of its own between blanks
+_NEXT_BLANK = re.compile(rb"[ \t\n\r]")
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that drops white space and never looks across it.
+    """Token ids of texts, for a tokenizer that folds case, drops white space and keeps letters and marks apart.
 
-    Each word is tokenized once and its ids kept (as little-endian 32-bit integers), up to a
-    number of words that bounds memory.
+    Such a tokenizer never looks across white space, nor in a word of plain ASCII across the edge of a
+    run of letters. So texts are cut into runs, and each different run is tokenized once. The letters of
+    Latin-1 behave like those of ASCII. Words with any other character stay whole and as they are: an
+    accent may belong to the letter before it.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _core(word: str) -> tuple[str, str]:
-        """A word without capitals and without a comma or full stop behind its letters, and that mark.
-
-        The tokenizer folds case and takes letters and marks apart, so the ids are the same.
-        """
-        mark = word[-1:] if word[-1:] in (",", ".") and word[:-1].isalpha() else ""
-        core = word[:-1] if mark else word
-        return (core.lower() if core.isascii() and core.isalpha() else core), mark
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text, with the end token; a null text is an empty one."""
-        if len(self.known) > _CACHED_WORDS:
+        self.known: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
+        self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+
+    def _tokenize(self, runs: list[str]) -> None:
+        """Keeps the ids of ``runs``; many in one text cost much less than each on its own."""
+        apart = [r for r in runs if _SEPARATOR in r] if len(self.separator) == 1 else runs
+        if apart:
+            for run, found in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
+                self.known[run] = np.array(found.ids, dtype="<u4").tobytes()
+            runs = [r for r in runs if r not in self.known]
+        groups = [runs[k:k + 1000] for k in range(0, len(runs), 1000)]
+        joined = [f" {_SEPARATOR} ".join([*group, ""]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            data, start = ids.tobytes(), 0
+            for run, stop in zip(group, (4 * np.flatnonzero(ids == self.separator[0])).tolist()):
+                self.known[run] = data[start:stop]
+                start = stop + 4
+
+    def _look_up(self, runs: list[str]) -> list[bytes]:
+        missing = [r for r in runs if r not in self.known]
+        if len(self.known) + len(missing) > _CACHED:
             self.known.clear()
-        words = [_BLANKS.split(t or "") for t in texts]
-        new = {w for ws in words for w in ws}.difference(self.known)
-        cores = {w: self._core(w) for w in new}
-        missing = list({core for core, _ in cores.values()}.union(",.").difference(self.known))
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, (core, mark) in cores.items():
-            self.known[word] = self.known[core] + (self.known[mark] if mark else b"")
-        end = np.array([END], dtype="<u4").tobytes()
-        for ws in words:
-            yield b"".join(map(self.known.__getitem__, ws)) + end
-
-
-_encoders: dict[int, WordEncoder] = {}  # one for each Python worker
+            missing = runs
+        self._tokenize(missing)
+        return [*map(self.known.__getitem__, runs)]
+
+    def _block(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some bytes, and how many of them stand before each of ``edges``, which no run crosses."""
+        kind, folded = _KIND[data], _FOLD[data]
+        latin = np.flatnonzero(data[:-1] == 0xC3) + 1  # second bytes of U+00C0 to U+00FF
+        latin = latin[(data[latin] != 0x97) & (data[latin] != 0xB7)]  # but for two signs
+        kind[latin] = kind[latin - 1] = _LETTER
+        folded[latin] |= np.where(data[latin] == 0x9F, 0, 0x20).astype(np.uint8)
+        first = np.diff(kind == _BLANK, prepend=kind[0] != _BLANK)
+        first[edges[edges < len(data)]] = True
+        words = np.flatnonzero(first)
+        whole = np.maximum.reduceat(kind, words) == _WHOLE
+        kind[np.repeat(whole, np.diff(words, append=len(data)))] = _WHOLE
+        first[1:] |= kind[1:] != kind[:-1]
+        runs = np.flatnonzero(first)
+        text = np.where(kind == _WHOLE, data, folded)
+        coded = pa.StringArray.from_buffers(len(runs), pa.py_buffer(np.append(runs, len(data)).astype(np.int32)),
+                                            pa.py_buffer(text)).dictionary_encode()
+        ids = self._look_up(coded.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, codes = np.cumsum(lengths) - lengths, coded.indices.to_numpy()
+        lengths = lengths[codes]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.repeat(starts[codes] - before[:-1], lengths) + np.arange(before[-1])
+        return np.frombuffer(b"".join(ids), "<u4")[at], before[np.searchsorted(runs, edges)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with the end token behind it, and where each text's ids end; null is empty."""
+        texts = pa.concat_arrays([texts.fill_null("")])
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        raw = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]]
+        ends = (offsets[1:] - offsets[0]).astype(np.int64)
+        found, stops, start, total = [np.zeros(0, "<u4")], np.zeros(len(ends), np.int64), 0, 0
+        while start < len(raw):  # a long text is cut at white space
+            blank = _NEXT_BLANK.search(raw, start + SLICE_BYTES) if start + SLICE_BYTES < len(raw) else None
+            stop = blank.start() if blank else len(raw)
+            here = (ends > start) & (ends <= stop)
+            ids, stops[here] = self._block(np.frombuffer(raw[start:stop], np.uint8), ends[here] - start)
+            stops[here] += total
+            found.append(ids)
+            start, total = stop, total + len(ids)
+        stops = np.maximum.accumulate(stops) if len(stops) else stops  # those of empty texts
+        return np.insert(np.concatenate(found), stops, END), stops + np.arange(1, len(stops) + 1)
 
 
 def _cut(tokenizer, keep_ids: bool):
@@ -78,22 +128,24 @@ def _cut(tokenizer, keep_ids: bool):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
-        key = hash(tokenizer.value)
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(tokenizer.value)
+        encoder = WordEncoder(tokenizer.value)  # its memory goes with the task
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batch_slices(batches):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), _encoders[key].encode(batch.column("text").to_pylist())):
-                for piece, start in enumerate(range(0, len(ids), 4 * CAPACITY)):
-                    own = ids[start:start + 4 * CAPACITY]
-                    length = len(own) // 4
-                    rows.append((doc, piece, start // 4, length, zlib.crc32(own), part, seen[length])
-                                + ((np.frombuffer(own, "<u4").astype(np.int32),) if keep_ids else ()))
+            ids, ends = encoder.encode(batch.column("text"))
+            first = 0
+            for doc, end in zip(batch.column("doc_id").to_pylist(), ends.tolist()):
+                for piece, start in enumerate(range(first, end, CAPACITY)):
+                    length = min(CAPACITY, end - start)
+                    rows.append((doc, piece, start - first, length, zlib.crc32(ids[start:start + length]), part, seen[length]))
                     seen[length] += 1
-            types = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(),
-                     pa.int64(), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], fields)
+                first = end
+            types = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            if keep_ids:  # pieces follow each other as the ids do
+                edges = np.cumsum([0, *(r[3] for r in rows)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(ids.astype(np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, fields)
 
     return cut
 
