@@ -63,6 +63,22 @@ def token_count(text: Column | str, grammar: str = "punct") -> Column:
     return F.coalesce(F.regexp_count(_col(text), F.lit(_pattern(grammar))), F.lit(0))
 
 
+def term_counts(terms: Column) -> Column:
+    """How often each different term occurs in an array: array of ``term, tf``.
+
+    Sorted, equal terms stand in runs; a count is the distance between the starts of two runs.
+    """
+    def counted(sorted_terms: Column) -> Column:
+        n = F.size(sorted_terms)
+        first = F.filter(F.transform(sorted_terms, lambda t, i: F.when(
+            (i == 0) | (F.get(sorted_terms, i - 1) != t), i)), lambda i: i.isNotNull())
+        return F.transform(F.array(first), lambda starts: F.transform(starts, lambda i, k: F.struct(
+            F.get(sorted_terms, i).alias("term"),
+            (F.coalesce(F.get(starts, k + 1), n) - i).cast("bigint").alias("tf"))))[0]
+
+    return F.transform(F.array(F.sort_array(terms)), counted)[0]
+
+
 def fold_case(term: Column | str) -> Column:
     """Unicode default lower-casing (full mapping, final sigma, no locale)."""
     return F.lower(_col(term))

@@ -59,24 +59,33 @@ def corpus_size(docs: DataFrame) -> DataFrame:
 ROWS_PER_BUCKET = 1_000_000
 
 
-def hot_terms(tf: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``term, _buckets`` for terms with more than ``rows_per_bucket`` TF rows.
+def rows_per_term(tf: DataFrame) -> DataFrame:
+    """``term, df`` like ``document_frequency``, from exactly the columns that a join of ``tf`` needs.
 
-    Rows are counted in ``tf`` itself, as a served DF may lack a term that many documents hold. The
-    list has at most one entry for every ``rows_per_bucket`` rows.
+    So Spark computes ``tf`` once for both.
     """
-    return (document_frequency(tf).where(F.col("df") > rows_per_bucket)
+    return tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
+
+
+def hot_terms(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``term, _buckets`` for terms with more than ``rows_per_bucket`` TF rows, out of the rows per term.
+
+    The list has at most one entry for every ``rows_per_bucket`` rows.
+    """
+    return (rows.where(F.col("df") > rows_per_bucket)
             .select("term", F.ceil(F.col("df") / F.lit(rows_per_bucket)).cast("int").alias("_buckets")))
 
 
 def join_on_term(tf: DataFrame, df: DataFrame, how: str = "inner", key: str = "file_name",
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = ROWS_PER_BUCKET, own_df: bool = False) -> DataFrame:
     """Joins TF rows with DF rows on ``term``, splitting hot terms over several buckets.
 
-    ``how`` is ``inner`` (TF rows with their DF) or ``left_anti`` (TF rows
-    whose term has no DF). The result does not depend on ``rows_per_bucket``.
+    ``how`` is ``inner`` (TF rows with their DF) or ``left_anti`` (TF rows whose term has no DF). With
+    ``own_df``, ``df`` was counted on ``tf`` itself and tells which terms are hot; otherwise the rows are
+    counted, as a served DF may lack a term that many documents hold. The result depends on neither.
     """
-    hot = F.broadcast(hot_terms(tf, rows_per_bucket))
+    tf = tf.where(F.col("term").isNotNull())  # as the join implies: said here, it holds for both uses of ``tf``
+    hot = F.broadcast(hot_terms(df if own_df else rows_per_term(tf), rows_per_bucket))
     buckets = F.coalesce(F.col("_buckets"), F.lit(1))
     tf_side = (tf.join(hot, "term", "left")
                .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), buckets).cast("int")).drop("_buckets"))
@@ -88,9 +97,9 @@ def join_on_term(tf: DataFrame, df: DataFrame, how: str = "inner", key: str = "f
 
 
 def join_tf_df(tf: DataFrame, df: DataFrame, key: str = "file_name",
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = ROWS_PER_BUCKET, own_df: bool = False) -> DataFrame:
     """TF rows with the DF of their term; terms without DF are dropped (inner join)."""
-    return join_on_term(tf, df, "inner", key, rows_per_bucket)
+    return join_on_term(tf, df, "inner", key, rows_per_bucket, own_df)
 
 
 def tf_without_df(tf: DataFrame, df: DataFrame, key: str = "file_name",
@@ -100,14 +109,14 @@ def tf_without_df(tf: DataFrame, df: DataFrame, key: str = "file_name",
 
 
 def tfidf(tf: DataFrame, df: DataFrame, n_docs: DataFrame, key: str = "file_name",
-          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+          rows_per_bucket: int = ROWS_PER_BUCKET, own_df: bool = False) -> DataFrame:
     """``key, term, tf, df, tfidf`` for every TF row whose term has a DF row.
 
     ``n_docs`` is a one-row DataFrame, used as a scalar subquery (computed
     once, then a constant for every row); N = 0 gives no rows.
     """
     n = n_docs.select(F.col("n_docs").cast("double")).scalar()
-    scored = join_tf_df(tf, df, key, rows_per_bucket).where(n > 0)
+    scored = join_tf_df(tf, df, key, rows_per_bucket, own_df).where(n > 0)
     return scored.select(key, "term", "tf", "df", (F.col("tf") * F.log(n / F.col("df"))).alias("tfidf"))
 
 

@@ -10,8 +10,6 @@ new folder; nothing already written is ever deleted.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +23,8 @@ from corpuslens.operators import relevance as rv
 from corpuslens.operators import tokens as tk
 from corpuslens.session import work_dir
 from corpuslens.sources import files
+from corpuslens.sources.snapshots import publish_snapshot, read_snapshot
 from corpuslens.sources.tables import read_table
-from corpuslens.sources.versioned import VersionedTable
 
 # Instant at which the stored corpus is rebuilt by ``corpus_as_of``.
 DEFAULT_AS_OF = "2026-05-01T00:00:00Z"
@@ -187,10 +185,9 @@ def refresh_document_frequency(spark: SparkSession, root: str, store: str | None
     committed; a failed run leaves it in place. Returns the snapshot as served
     after the run.
     """
-    table = VersionedTable(spark, _out(spark, store, "df-snapshots"))
-    number = version if version is not None else time.time_ns() // 1_000_000
-    table.write(document_frequency(spark, root), number, sort_by=["term"])
-    return table.read_latest("term string, df bigint")
+    path = _out(spark, store, "df-snapshots")
+    publish_snapshot(document_frequency(spark, root), path, version, sort_by=["term"])
+    return read_snapshot(spark, path, "term string, df bigint")
 
 
 def corpus_tfidf(spark: SparkSession, root: str, rows_per_bucket: int = rv.ROWS_PER_BUCKET) -> DataFrame:
@@ -201,7 +198,8 @@ def corpus_tfidf(spark: SparkSession, root: str, rows_per_bucket: int = rv.ROWS_
     """
     docs = corpus(spark, root)
     tf = rv.term_frequency(docs)
-    return rv.tfidf(tf, rv.document_frequency(tf), rv.corpus_size(docs), rows_per_bucket=rows_per_bucket)
+    return rv.tfidf(tf, rv.document_frequency(tf), rv.corpus_size(docs), rows_per_bucket=rows_per_bucket,
+                    own_df=True)
 
 
 def keywords_per_document(spark: SparkSession, root: str, k: int = 5,

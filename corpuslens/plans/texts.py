@@ -64,7 +64,7 @@ def search_documents(spark: SparkSession, root: str, searches: Sequence[str] = D
     docs = corpus(spark, root)
     found = tk.terms(docs).join(wanted.select("term").distinct(), "term", "left_semi")
     tf = found.groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("tf"))
-    scored = rv.tfidf(tf, rv.document_frequency(tf), rv.corpus_size(docs)).join(wanted, "term")
+    scored = rv.tfidf(tf, rv.document_frequency(tf), rv.corpus_size(docs), own_df=True).join(wanted, "term")
     matches = scored.groupBy("search", "file_name").agg(F.sum("tfidf").alias("score"))
     best = ranking.top_per_group(matches, ["search"], [F.round("score", 6).desc(), F.col("file_name").asc()], k)
     return best.select("search", F.col("rank").cast("int").alias("rank"), "file_name", "score")

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 # Settings that suit these jobs: adaptive execution (runtime broadcast choice,
 # partition coalescing, skewed-join splitting) and UTC timestamps. The streams
-# keep no Spark state (their state lives in versioned tables), so no state
+# keep no Spark state (they only append), so no state
 # store settings are needed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",

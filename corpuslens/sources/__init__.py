@@ -1 +1 @@
-"""Inputs and stores: service tables, count files, SequenceFiles, the message topic, versioned tables."""
+"""Inputs and stores: service tables, count files, SequenceFiles, the message topic, snapshots."""

@@ -8,9 +8,6 @@ and reads back unchanged; blanks are never trimmed.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,10 +79,10 @@ def _listed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_counts(counts: DataFrame, path: str, key: str = "term", value: str = "n") -> str:
-    """Writes ``key<TAB>value`` part files to a new folder under ``path`` and returns that folder.
+    """Writes ``key<TAB>value`` part files to the new folder ``path`` and returns it.
 
-    Each export takes the place of the earlier ones under ``path``: ``latest_export`` names the newest
-    complete one. Nothing is deleted, so a reader of an earlier export isn't disturbed.
+    A folder that exists already fails the write: nobody's files are deleted here, and an export never
+    mixes with an earlier one.
     """
     def field(column: str) -> Column:
         text = F.col(column).cast("string")
@@ -93,18 +90,8 @@ def write_counts(counts: DataFrame, path: str, key: str = "term", value: str = "
         special = text.rlike("[\t\n\r\"]|^\ufeff|^$")
         return F.when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
 
-    folder = f"{path.rstrip('/')}/export-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    counts.select(F.concat(field(key), F.lit("\t"), field(value)).alias("line")).write.text(folder)
-    return folder
-
-
-def latest_export(spark: SparkSession, path: str) -> str:
-    """The newest complete export under ``path``."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/export-*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    if not found:
-        raise FileNotFoundError(f"no complete export under {path}")
-    return max(str(f.getPath().getParent()) for f in found)
+    counts.select(F.concat(field(key), F.lit("\t"), field(value)).alias("line")).write.text(path)
+    return path
 
 
 def read_counts(spark: SparkSession, path: str, key: str = "term", value: str = "n",

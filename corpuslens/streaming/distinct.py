@@ -1,12 +1,8 @@
 """Running distinct counts: per-site legacy sketches kept current as events stream in.
 
-Registers merge by maximum, so no streaming state is needed: every
-micro-batch writes the registers of its own events (at most 64 rows per site,
-plus one row marking a site whose events were all unusable) as one version of
-a register table, and readers merge all committed versions by maximum. The
-estimates can be read at any time, a replayed batch commits a new attempt
-of its version that supersedes the earlier one, and repeats or arrival order never change the result. Events whose
-bit string is unusable are written to a quarantine table and the stream goes on.
+Registers merge by maximum, so every event adds its bucket and rank to a log, and the registers are the
+maxima over it. Repeats and arrival order never change the result. Events whose bit string is
+unusable only mark their site as seen; they are set aside and the stream goes on.
 """
 
 from __future__ import annotations
@@ -19,54 +15,33 @@ from corpuslens.functions import sketch as sk
 from corpuslens.operators import sketch as ops
 from corpuslens.session import work_dir
 from corpuslens.sources.tables import SKETCH_EVENTS_SCHEMA
-from corpuslens.sources.versioned import VersionedTable
-from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream, with_trigger
-
-REGISTER_SCHEMA = "site string, bucket int, rank int"
-QUARANTINE_SCHEMA = "event_id bigint, site string, bits string, sent_at timestamp"
+from corpuslens.streaming.running import RunningTable
+from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream
 
 
 class SketchStore:
-    """Register and quarantine tables of the running-distinct stream under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 100):
-        self.registers = VersionedTable(spark, f"{path}/registers")
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine")
-        self.compact_every = compact_every
-
-    def write_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Writes one micro-batch: its unusable events and its registers, as version ``batch_id``.
-
-        Each output reads the micro-batch again; the source replays a batch
-        exactly, and re-reading it is cheaper than caching it.
-        """
-        bad = events.where(~sk.legacy_usable(F.col("bits")))
-        self.quarantine.write(bad.select("event_id", "site", "bits", "sent_at"), batch_id)
-        self.registers.write(ops.legacy_registers(events, by=["site"], keep_empty_groups=True), batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact()
-
-    def read_registers(self) -> DataFrame:
-        """Merged registers of every committed batch: ``site, bucket, rank``.
-
-        Merging by maximum is reading the change log with the rank as order.
-        """
-        return self.registers.read_current(["site", "bucket"], ["rank"], REGISTER_SCHEMA, order=F.col("rank"))
+    """Registers and unusable events of the running-distinct stream under one folder."""
 
-    def compact(self) -> int | None:
-        """Folds all batches' registers into one base version."""
-        return self.registers.compact(["site", "bucket"], ["rank"], REGISTER_SCHEMA, order=F.col("rank"))
+    def __init__(self, spark: SparkSession, path: str):
+        self.registers = RunningTable(spark, f"{path}/registers", "site string, bucket int, rank int",
+                                      lambda rows: ops.merge_registers(rows, ["site"]))
+        self.quarantine = RunningTable(spark, f"{path}/quarantine",
+                                       "event_id bigint, site string, bits string, sent_at timestamp")
 
     def read_estimates(self) -> DataFrame:
         """``site, estimate`` for every site seen so far."""
-        return ops.legacy_estimates(self.read_registers(), by=["site"])
+        return ops.legacy_estimates(self.registers.read(), by=["site"])
 
 
 def start_running_distinct(events: DataFrame, store: SketchStore, checkpoint: str,
-                           available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Starts the sketch stream: registers and quarantine per micro-batch."""
-    writer = events.writeStream.foreachBatch(store.write_batch).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now, interval).start()
+                           available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    """Starts the sketch stream, and the setting aside of unusable events."""
+    bits = F.col("bits")
+    usable = sk.legacy_usable(bits)
+    ranks = events.select("site", F.when(usable, sk.legacy_bucket(bits)).alias("bucket"),
+                          F.when(usable, sk.legacy_rank(bits)).alias("rank"))
+    return [store.registers.append(ranks, f"{checkpoint}/registers", available_now, interval),
+            store.quarantine.append(events.where(~usable), f"{checkpoint}/quarantine", available_now, interval)]
 
 
 def running_distinct(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -74,5 +49,6 @@ def running_distinct(spark: SparkSession, root: str, path: str | None = None) ->
     base = path if path is not None else work_dir(spark, "running-distinct")
     store = SketchStore(spark, f"{base}/store")
     events = table_stream(spark, root, "sketch_events", SKETCH_EVENTS_SCHEMA)
-    start_running_distinct(events, store, f"{base}/checkpoint").awaitTermination()
+    for query in start_running_distinct(events, store, f"{base}/checkpoint"):
+        query.awaitTermination()
     return store.read_estimates()

@@ -1,20 +1,11 @@
 """Ingest: validate uploads as they arrive, store accepted ones, publish them as messages.
 
-Two streaming queries share the upload stream:
-
-* ``foreachBatch`` writes two versioned tables under one store folder, with
-  the micro-batch id as version: ``corpus`` (the latest accepted upload per
-  file name within the batch) and ``quarantine`` (rejected uploads with their
-  reason). Writes are keyed by batch id, so a restart from the checkpoint
-  that replays a batch commits a new attempt of the same version, which
-  supersedes the earlier one: no corpus write is lost or duplicated. The corpus is read as the latest version of each
-  name by ``(uploaded_at, upload_id)``, not by arrival, so an upload logged
-  late never replaces a newer one that arrived earlier.
-* the message log gets one frame per accepted upload, re-uploads included,
-  as topic records ``topic_partition, msg_offset, published_at, value``. The
-  log is a Parquet folder written by Spark's exactly-once file sink, which
-  the running term-frequency stream reads; with a broker it would be
-  ``format("kafka")`` and at-least-once.
+Three streaming queries share the upload stream: accepted uploads go to the corpus, rejected ones are set
+aside with their reason, and each accepted upload, re-uploads included, becomes a frame in the message
+log. The corpus is read as the latest version of each name by ``(uploaded_at, upload_id)``, not by arrival,
+so an upload logged late never replaces a newer one that arrived earlier. The message log holds topic
+records (``topic_partition, msg_offset, published_at, value``) that the running term counts read; with a
+broker it would be ``format("kafka")`` and at-least-once.
 """
 
 from __future__ import annotations
@@ -27,49 +18,26 @@ from corpuslens.functions import text as tx
 from corpuslens.operators import corpus as cp
 from corpuslens.session import work_dir
 from corpuslens.sources.tables import TOPIC_SCHEMA, UPLOADS_SCHEMA
-from corpuslens.sources.versioned import VersionedTable
+from corpuslens.streaming.running import RunningTable
 from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream, with_trigger
 
-CORPUS_SCHEMA = "file_name string, upload_id bigint, uploaded_at timestamp, text string"
-QUARANTINE_SCHEMA = "upload_id bigint, file_name string, reason string"
-
 
 class IngestStore:
-    """Corpus, quarantine and message-log tables of the ingest stream under one folder."""
+    """Corpus, rejected uploads and message log of the ingest stream under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 100):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.corpus = VersionedTable(spark, f"{path}/corpus")
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine")
+        # One row per document: the latest of its uploads.
+        self.corpus = RunningTable(spark, f"{path}/corpus",
+                                   "file_name string, upload_id bigint, uploaded_at timestamp, text string",
+                                   lambda rows: cp.latest_per_name(rows.withColumnRenamed("text", "body")))
+        self.quarantine = RunningTable(spark, f"{path}/quarantine", "upload_id bigint, file_name string, reason string")
         self.messages_path = f"{path}/messages"
-        self.compact_every = compact_every
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Writes one micro-batch: quarantined uploads and the latest upload per name, as version ``batch_id``."""
-        # Each output reads the micro-batch again; the source replays a batch exactly.
-        self.quarantine.write(cp.quarantined_uploads(batch), batch_id)
-        self.corpus.write(cp.latest_per_name(cp.accepted_uploads(batch)), batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact_corpus()
-
-    def read_corpus(self) -> DataFrame:
-        """One row per document: ``file_name, upload_id, uploaded_at, text``."""
-        return self.corpus.read_current(["file_name"], ["upload_id", "uploaded_at", "text"], CORPUS_SCHEMA,
-                                        order=F.struct("uploaded_at", "upload_id"))
-
-    def compact_corpus(self) -> int | None:
-        """Folds the corpus change log into one base version."""
-        return self.corpus.compact(["file_name"], ["upload_id", "uploaded_at", "text"], CORPUS_SCHEMA,
-                                   order=F.struct("uploaded_at", "upload_id"))
 
     def read_messages(self) -> DataFrame:
         """The message log so far (committed files only)."""
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.messages_path)
 
-    def read_quarantine(self) -> DataFrame:
-        """Rejected uploads with their reason."""
-        return self.quarantine.read_committed(QUARANTINE_SCHEMA).drop("version")
-
 
 def messages(uploads: DataFrame) -> DataFrame:
     """Topic records for accepted uploads: one frame each, keyed by upload id."""
@@ -83,12 +51,10 @@ def start_ingest(uploads: DataFrame, store: IngestStore, checkpoint: str,
                  available_now: bool = True, message_format: str = "parquet",
                  message_options: dict[str, str] | None = None,
                  interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-    """Starts the corpus query and the message-publishing query over a stream of uploads."""
-    def trigger(writer):
-        return with_trigger(writer, available_now, interval)
-
-    corpus_query = trigger(uploads.writeStream.foreachBatch(store.write_batch)
-                           .option("checkpointLocation", f"{checkpoint}/corpus")).start()
+    """Starts the corpus, quarantine and message queries over a stream of uploads."""
+    accepted = cp.accepted_uploads(uploads).withColumnRenamed("body", "text")
+    stored = [store.corpus.append(accepted, f"{checkpoint}/corpus", available_now, interval),
+              store.quarantine.append(cp.quarantined_uploads(uploads), f"{checkpoint}/quarantine", available_now, interval)]
     records = messages(uploads)
     if message_format == "kafka":
         # The broker assigns partition, offset and timestamp; only the value is sent.
@@ -97,7 +63,7 @@ def start_ingest(uploads: DataFrame, store: IngestStore, checkpoint: str,
                .option("checkpointLocation", f"{checkpoint}/messages"))
     if message_format != "kafka":
         publish = publish.option("path", store.messages_path)
-    return [corpus_query, trigger(publish).start()]
+    return [*stored, with_trigger(publish, available_now, interval).start()]
 
 
 def ingest_uploads(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
@@ -106,4 +72,4 @@ def ingest_uploads(spark: SparkSession, root: str, store_path: str | None = None
     store = IngestStore(spark, f"{path}/store")
     for query in start_ingest(table_stream(spark, root, "uploads", UPLOADS_SCHEMA), store, f"{path}/checkpoint"):
         query.awaitTermination()
-    return store.read_corpus().select("file_name", "upload_id", "text")
+    return store.corpus.read().select("file_name", "upload_id", "text")

@@ -18,18 +18,16 @@ executors; each stream has its own checkpoint there.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corpuslens.operators import relevance as rv
 from corpuslens.plans.serving import live_scores
+from corpuslens.sources.snapshots import publish_snapshot, read_snapshot
 from corpuslens.sources.tables import TOPIC_SCHEMA
-from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming.ingest import IngestStore, start_ingest
 from corpuslens.streaming.sources import DEFAULT_INTERVAL, folder_stream
-from corpuslens.streaming.term_frequency import TfTable, start_topic_tf
+from corpuslens.streaming.term_frequency import malformed_table, start_topic_tf, tf_table
 
 DF_SCHEMA = "term string, df bigint"
 
@@ -41,9 +39,8 @@ class Service:
         self.spark = spark
         self.store = store.rstrip("/")
         self.ingest = IngestStore(spark, f"{self.store}/ingest")
-        self.tf = TfTable(spark, f"{self.store}/tf")
-        self.malformed = VersionedTable(spark, f"{self.store}/malformed")
-        self.df = VersionedTable(spark, f"{self.store}/df")
+        self.tf = tf_table(spark, f"{self.store}/tf")
+        self.malformed = malformed_table(spark, f"{self.store}/malformed")
 
     def start(self, uploads: DataFrame, available_now: bool = False,
               interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
@@ -61,32 +58,30 @@ class Service:
             else:
                 query.processAllAvailable()
         records = folder_stream(self.spark, self.ingest.messages_path, TOPIC_SCHEMA)
-        tf_query = start_topic_tf(records, self.tf, self.malformed, f"{self.store}/checkpoints/tf", available_now,
+        counting = start_topic_tf(records, self.tf, self.malformed, f"{self.store}/checkpoints/tf", available_now,
                                   interval)
-        if available_now:
-            tf_query.awaitTermination()
-        return [*queries, tf_query]
+        for query in counting if available_now else []:
+            query.awaitTermination()
+        return [*queries, *counting]
 
     def refresh_df(self, version: int | None = None) -> int:
         """Publishes DF over the corpus as it stands now as a new snapshot; returns its version."""
-        number = version if version is not None else time.time_ns() // 1_000_000
-        docs = self.ingest.read_corpus()
-        self.df.write(rv.document_frequency(rv.term_frequency(docs)), number, sort_by=["term"])
-        return number
+        tf = rv.term_frequency(self.ingest.corpus.read())
+        return publish_snapshot(rv.document_frequency(tf), f"{self.store}/df", version, sort_by=["term"])
 
     def served_df(self) -> DataFrame:
         """The newest DF snapshot: ``term, df``."""
-        return self.df.read_latest(DF_SCHEMA)
+        return read_snapshot(self.spark, f"{self.store}/df", DF_SCHEMA)
 
     def scores(self) -> DataFrame:
         """Live TF-IDF: ``doc_id, term, tf, df, tfidf`` for running counts whose term has DF."""
-        return live_scores(self.tf.read(), self.served_df(), self.ingest.read_corpus())
+        return live_scores(self.tf.read(), self.served_df(), self.ingest.corpus.read())
 
     def keywords(self, doc_id: str) -> DataFrame:
         """All scored terms of one stream document, best first: ``rank, term, tfidf``."""
         return rv.document_keywords(self.scores(), doc_id, key="doc_id")
 
-    def compact(self) -> None:
-        """Folds the change logs (corpus and running TF) into base versions."""
-        self.ingest.compact_corpus()
-        self.tf.compact()
+    def write_snapshots(self) -> None:
+        """Folds the days that are over, so that readers needn't (to be run daily)."""
+        for table in (self.ingest.corpus, self.tf):
+            table.write_snapshot()

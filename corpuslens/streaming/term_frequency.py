@@ -1,117 +1,75 @@
 """Running term frequency: counts per (document, term) kept current as records stream in.
 
-Counts only ever grow by addition, so no streaming state is needed: every
-micro-batch counts its own tokens (a batch-local ``groupBy(doc, term)`` with
-partial aggregation) and appends those increments to the TF table as one
-version keyed by the batch id. Readers add the increments up per key, and
-compaction folds them into one base of running totals, so the table is
-readable while the stream runs and a read stays proportional to the table.
-The work per micro-batch is proportional to the batch, never to the history,
-and a replayed batch commits a new attempt of the same version that
-supersedes the earlier one, so a restart from the
-checkpoint gives the same final table.
-
-Two inputs are supported: the message topic, where the document id comes
-from the frame (``word`` tokens), and the upload stream itself, keyed by the
-full file name (``punct`` tokens). Re-uploads add to the counts, as the speed
-layer's counts do. Topic records that are not frames go to a quarantine table
-in the same micro-batch; they never stop the stream.
+Every record adds the counts of its own terms to a log, and the running counts are sums over it. Two inputs
+are supported: the message topic, where the document id comes from the frame (``word`` tokens), and the
+upload stream itself, keyed by the full file name (``punct`` tokens). Re-uploads add to the counts, as
+the speed layer's counts do. Topic records that are not frames are set aside; they never stop the stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corpuslens.functions import text as tx
 from corpuslens.operators import corpus as cp
 from corpuslens.operators import messages as msg
-from corpuslens.operators import tokens as tk
 from corpuslens.session import work_dir
 from corpuslens.sources.tables import TOPIC_SCHEMA, UPLOADS_SCHEMA
-from corpuslens.sources.versioned import VersionedTable
-from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream, with_trigger
+from corpuslens.streaming.running import RunningTable
+from corpuslens.streaming.sources import DEFAULT_INTERVAL, table_stream
 
-MALFORMED_SCHEMA = "topic_partition int, msg_offset bigint, value string"
 
+def tf_table(spark: SparkSession, path: str, key: str = "doc_id") -> RunningTable:
+    """The running counts: ``key, term, tf``."""
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, "term").agg(F.sum("tf").alias("tf"))
 
-class TfTable:
-    """The running TF table: per-batch ``key, term, tf`` increments, read as totals.
+    return RunningTable(spark, path, f"`{key}` string, term string, tf bigint", total)
 
-    Every ``compact_every`` micro-batches the increments are folded into a
-    base of running totals, so readers never scan more than that many
-    increments on top of the newest totals.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "doc_id", compact_every: int | None = 100):
-        self.key = key
-        self.table = VersionedTable(spark, path)
-        self.compact_every = compact_every
+def malformed_table(spark: SparkSession, path: str) -> RunningTable:
+    """Topic records that are not frames: ``topic_partition, msg_offset, value``."""
+    return RunningTable(spark, path, "topic_partition int, msg_offset bigint, value string")
 
-    def write_batch(self, increments: DataFrame, batch_id: int) -> None:
-        """Appends one micro-batch's counts as version ``batch_id``, compacting when due."""
-        self.table.write(increments, batch_id, sort_by=[self.key, "term"])
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact()
 
-    def _schema(self) -> str:
-        return f"`{self.key}` string, term string, tf bigint"
+def _counts(rows: DataFrame, key: Column, terms: Column) -> DataFrame:
+    """A row for each term of each record, with its count there."""
+    # The key comes first: taken along with the terms, it would need the whole text on every row.
+    keyed = rows.select(key.alias("key"), terms.alias("terms"))
+    return keyed.select("key", F.inline(tx.term_counts(F.col("terms"))))
 
-    def read(self) -> DataFrame:
-        """The running totals: every ``(key, term)`` with its increments added up."""
-        totals = self.table.read_current([self.key, "term"], ["tf"], self._schema(), combine="sum")
-        return totals.withColumn("tf", F.col("tf").cast("bigint"))
 
-    def compact(self) -> int | None:
-        """Folds the increments into one base of totals; safe while the stream runs."""
-        return self.table.compact([self.key, "term"], ["tf"], self._schema(), combine="sum")
+def start_topic_tf(records: DataFrame, table: RunningTable, malformed: RunningTable, checkpoint: str,
+                   available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    """Starts the running counts over topic records, and the setting aside of malformed ones."""
+    frames = records.where(tx.is_frame(F.col("value")))
+    counts = _counts(frames, tx.frame_doc_id("value"), tx.frame_terms("value")).withColumnRenamed("key", "doc_id")
+    return [table.append(counts, f"{checkpoint}/counts", available_now, interval),
+            malformed.append(msg.malformed(records), f"{checkpoint}/malformed", available_now, interval)]
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now, interval).start()
-
-
-def start_topic_tf(records: DataFrame, tf_table: TfTable, quarantine: VersionedTable, checkpoint: str,
-                   available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Starts the running TF stream over topic records; malformed records go to ``quarantine``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Each output reads the micro-batch again; the source replays a batch exactly.
-        quarantine.write(msg.malformed(batch).select("topic_partition", "msg_offset", "value"), batch_id)
-        tf_table.write_batch(msg.running_term_frequency(batch), batch_id)
-
-    return _start(records, write, checkpoint, available_now, interval)
-
-
-def native_counts(uploads: DataFrame) -> DataFrame:
-    """``file_name, term, tf``: punct-token counts of the accepted uploads given."""
-    accepted = cp.accepted_uploads(uploads).select("file_name", F.col("body").alias("text"))
-    return tk.terms(accepted, "punct").groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("tf"))
-
-
-def start_native_tf(uploads: DataFrame, tf_table: TfTable, checkpoint: str,
+def start_native_tf(uploads: DataFrame, table: RunningTable, checkpoint: str,
                     available_now: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Starts running punct-token counts per file name over an upload stream."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tf_table.write_batch(native_counts(batch), batch_id)
-
-    return _start(uploads, write, checkpoint, available_now, interval)
+    counts = _counts(cp.accepted_uploads(uploads), F.col("file_name"), tx.tokens("body")).withColumnRenamed("key", "file_name")
+    return table.append(counts, checkpoint, available_now, interval)
 
 
 def running_term_frequency(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Runs the topic stream from the earliest record to the end; returns the TF table."""
+    """Runs the topic stream from the earliest record to the end; returns the running counts."""
     base = path if path is not None else work_dir(spark, "running-tf")
-    tf_table = TfTable(spark, f"{base}/tf")
-    quarantine = VersionedTable(spark, f"{base}/malformed")
+    table = tf_table(spark, f"{base}/tf")
     records = table_stream(spark, root, "topic_records", TOPIC_SCHEMA)
-    start_topic_tf(records, tf_table, quarantine, f"{base}/checkpoint").awaitTermination()
-    return tf_table.read()
+    for query in start_topic_tf(records, table, malformed_table(spark, f"{base}/malformed"), f"{base}/checkpoint"):
+        query.awaitTermination()
+    return table.read()
 
 
 def running_term_frequency_native(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Runs the upload stream to the end; returns running TF per full file name."""
+    """Runs the upload stream to the end; returns running counts per full file name."""
     base = path if path is not None else work_dir(spark, "running-tf-native")
-    tf_table = TfTable(spark, f"{base}/tf", key="file_name")
-    uploads = table_stream(spark, root, "uploads", UPLOADS_SCHEMA)
-    start_native_tf(uploads, tf_table, f"{base}/checkpoint").awaitTermination()
-    return tf_table.read()
+    table = tf_table(spark, f"{base}/tf", key="file_name")
+    start_native_tf(table_stream(spark, root, "uploads", UPLOADS_SCHEMA), table, f"{base}/checkpoint").awaitTermination()
+    return table.read()

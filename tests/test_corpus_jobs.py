@@ -129,9 +129,8 @@ def test_refreshes_publish_increasing_snapshots(spark, folder, scratch):
     # A later run into the same store is served from then on; the earlier snapshot stays on disk.
     again = corpus.refresh_document_frequency(spark, folder, scratch)
     assert {r.term: r.df for r in again.collect()} == first
-    from corpuslens.sources.versioned import VersionedTable
-    versions = [r.version for r in VersionedTable(spark, scratch).committed_versions().collect()]
-    assert len(versions) == 2
+    versions = [r.version for r in spark.read.parquet(f"{scratch}/published").collect()]
+    assert len(set(versions)) == 2
 
 
 def test_top_k_forms_agree_with_full_rankings(spark, folder):

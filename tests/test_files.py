@@ -14,11 +14,11 @@ ODD_TERMS = [("\ta", 1), ("a\tb", 2), ("c\\", 3), ('q"uote', 4), ("x,y", 5), ("
 
 def test_count_files_round_trip(spark, scratch):
     df = spark.createDataFrame(ODD_TERMS, "term string, n bigint")
-    files.write_counts(df.limit(1), scratch)
-    newer = files.write_counts(df, scratch)  # takes the place of the first
-    assert files.latest_export(spark, scratch).endswith(newer.rsplit("/", 1)[-1])
-    back = sorted(tuple(r) for r in files.read_counts(spark, files.latest_export(spark, scratch)).collect())
-    assert back == sorted(ODD_TERMS)
+    files.write_counts(df, scratch)
+    assert sorted(tuple(r) for r in files.read_counts(spark, scratch).collect()) == sorted(ODD_TERMS)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):  # an earlier export is neither deleted nor mixed with
+        files.write_counts(df.limit(1), scratch)
+    assert sorted(tuple(r) for r in files.read_counts(spark, scratch).collect()) == sorted(ODD_TERMS)
 
 
 def test_count_files_fail_on_bad_line(spark, scratch):

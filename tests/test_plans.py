@@ -66,10 +66,10 @@ def test_hot_terms_are_split_over_join_buckets(spark):
     # A term without a DF row is split too.
     unserved = df.where("term <> 'the'")
     assert rv.tf_without_df(tf, unserved, rows_per_bucket=100).count() == 3000
-    assert rv.hot_terms(tf, 100).collect()[0].asDict() == {"term": "the", "_buckets": 30}
+    assert rv.hot_terms(df, 100).collect()[0].asDict() == {"term": "the", "_buckets": 30}
     anti = rv.tf_without_df(tf, df.where("term <> 'the'"), rows_per_bucket=100)
     assert sorted(r.file_name for r in anti.collect()) == sorted(str(i) for i in range(3000))
-    spread = (tf.join(F.broadcast(rv.hot_terms(tf, 100)), "term")
+    spread = (tf.join(F.broadcast(rv.hot_terms(df, 100)), "term")
               .select(F.pmod(F.xxhash64("file_name"), F.col("_buckets")).alias("b")).groupBy("b").count().collect())
     assert len(spread) == 30 and max(r["count"] for r in spread) < 200
 
@@ -104,7 +104,7 @@ def test_snapshot_files_are_sorted_by_term(spark, data_dir, scratch):
     from corpuslens.plans import corpus as jobs
 
     jobs.refresh_document_frequency(spark, os.path.join(data_dir, "sf0.01"), scratch)
-    parts = glob.glob(os.path.join(scratch.replace("file:", ""), "data", "version=*", "attempt=*", "*.parquet"))
+    parts = glob.glob(os.path.join(scratch.replace("file:", ""), "[0-9]*-*", "*.parquet"))
     assert parts
     for part in parts:
         terms = pq.read_table(part, columns=["term"]).column("term").to_pylist()
@@ -120,3 +120,10 @@ def test_global_rank_is_the_same_for_any_partition_count(spark):
         got = [tuple(r) for r in ranking.rank_all(df, order, partitions=partitions).collect()]
         assert got == expected
     assert [r[-1] for r in expected] == list(range(1, 3001))
+
+
+def test_terms_are_counted_once_per_query(spark, data_dir):
+    """Finding hot terms and joining them read the same shuffled counts."""
+    result = serving.unscored_terms(spark, os.path.join(data_dir, "sf0.01"))
+    result.collect()
+    assert "ReusedExchange" in _plan(result).split("== Initial Plan ==")[0]
