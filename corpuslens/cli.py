@@ -15,8 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.plans import corpus, numbers, serving, sketches, texts
-from corpuslens.streaming import distinct, ingest, term_frequency
+from corpuslens.plans import corpus, numbers, serving, sketches, texts, vocabulary
+from corpuslens.streaming import distinct, ingest, sessions, term_frequency
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -80,6 +80,8 @@ JOBS: dict[str, Job] = {
     "search_documents": texts.search_documents,
     "speaking_parts": texts.speaking_parts,
     "word_pairs": texts.word_pairs,
+    "phrase_concordance": vocabulary.phrase_concordance,
+    "spelling_corrections": vocabulary.spelling_corrections,
     # numbers
     "number_sum": numbers.number_sum,
     "number_token_errors": numbers.number_token_errors,
@@ -101,11 +103,13 @@ JOBS: dict[str, Job] = {
     "approx_distinct_visitors_by_site_day": sketches.approx_distinct_visitors_by_site_day,
     "sketch_accuracy_by_site": sketches.sketch_accuracy_by_site,
     "weekly_register_merge": sketches.weekly_register_merge,
+    "shared_visitors": sketches.shared_visitors,
     # streams, run until the input is drained
     "ingest_uploads": ingest.ingest_uploads,
     "running_term_frequency": term_frequency.running_term_frequency,
     "running_term_frequency_native": term_frequency.running_term_frequency_native,
     "running_distinct": distinct.running_distinct,
+    "visitor_sessions": sessions.visitor_sessions,
 }
 
 

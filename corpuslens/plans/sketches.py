@@ -83,3 +83,23 @@ def weekly_register_merge(spark: SparkSession, root: str) -> DataFrame:
     daily = ops.standard_registers(events.withColumn("day", utc_day(F.col("sent_at"))), by=["site", "day"])
     weekly = ops.merge_registers(daily.withColumn("week_start", week_start(F.col("day"))), by=["site", "week_start"])
     return ops.standard_estimates(weekly, by=["site", "week_start"])
+
+
+def shared_visitors(spark: SparkSession, root: str, lg_entries: int = 14) -> DataFrame:
+    """How far the audiences of any two sites overlap: ``site_a, site_b, shared, combined`` (estimates).
+
+    Each site's visitors become one theta sketch of at most 2 ** ``lg_entries`` hashes, exact up to there and
+    within about 0.8% beyond. Pairs are then made of sketches, so a visitor of many sites costs no more
+    than others, and ``shared`` is off by a share of ``combined``, not of itself.
+    """
+    # The sketch passes over empty strings, which are visitors like others here.
+    visitor = F.concat(F.lit("v"), "visitor")
+    audiences = (_events(spark, root).where(F.col("site").isNotNull()).groupBy("site")
+                 .agg(F.theta_sketch_agg(visitor, lg_entries).alias("sketch")))
+    others = audiences.agg(F.collect_list("site").alias("sites")).select("sites").scalar()
+    a = audiences.select(F.col("site").alias("site_a"), F.col("sketch").alias("a"),
+                         F.explode(others).alias("site_b")).where("site_a < site_b")
+    pairs = a.join(audiences.select(F.col("site").alias("site_b"), F.col("sketch").alias("b")), "site_b")
+    return pairs.select("site_a", "site_b",
+                        F.theta_sketch_estimate(F.theta_intersection("a", "b")).cast("double").alias("shared"),
+                        F.theta_sketch_estimate(F.theta_union("a", "b", lg_entries)).cast("double").alias("combined"))

@@ -72,3 +72,31 @@ SELECT e.site, e.visitors, l.estimate AS legacy, s.estimate AS standard,
 FROM exact e LEFT JOIN legacy l USING (site) LEFT JOIN standard s USING (site)"""
 
 RUNNING_DISTINCT_SQL = DISTINCT_ESTIMATE_LEGACY_BY_SITE_SQL
+
+VISITOR_SESSIONS_SQL = """
+WITH known AS (
+    SELECT DISTINCT event_id, visitor, site, sent_at FROM sketch_events WHERE visitor IS NOT NULL
+), starts AS (
+    SELECT *, coalesce(sent_at - lag(sent_at) OVER by_time > INTERVAL 30 MINUTE, true) AS new
+    FROM known WINDOW by_time AS (PARTITION BY visitor ORDER BY sent_at, event_id)
+), numbered AS (
+    SELECT *, sum(new::INT) OVER (PARTITION BY visitor ORDER BY sent_at, event_id) AS session FROM starts
+)
+SELECT visitor, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*)::BIGINT AS events,
+       count(DISTINCT site)::BIGINT AS sites
+FROM numbered GROUP BY visitor, session"""
+
+SHARED_VISITORS_EXACT_SQL = """
+WITH sites AS (
+    SELECT DISTINCT site FROM sketch_events WHERE site IS NOT NULL
+), audiences AS (
+    SELECT DISTINCT site, visitor FROM sketch_events WHERE site IS NOT NULL AND visitor IS NOT NULL
+), sizes AS (
+    SELECT site, count(visitor) AS n FROM sites LEFT JOIN audiences USING (site) GROUP BY site
+), common AS (
+    SELECT a.site AS site_a, b.site AS site_b, count(*) AS n
+    FROM audiences a JOIN audiences b ON a.visitor = b.visitor AND a.site < b.site GROUP BY ALL
+)
+SELECT a.site AS site_a, b.site AS site_b, coalesce(c.n, 0)::DOUBLE AS shared,
+       (a.n + b.n - coalesce(c.n, 0))::DOUBLE AS combined
+FROM sizes a JOIN sizes b ON a.site < b.site LEFT JOIN common c ON c.site_a = a.site AND c.site_b = b.site"""

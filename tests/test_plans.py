@@ -124,6 +124,11 @@ def test_global_rank_is_the_same_for_any_partition_count(spark):
 
 def test_terms_are_counted_once_per_query(spark, data_dir):
     """Finding hot terms and joining them read the same shuffled counts."""
-    result = serving.unscored_terms(spark, os.path.join(data_dir, "sf0.01"))
-    result.collect()
-    assert "ReusedExchange" in _plan(result).split("== Initial Plan ==")[0]
+    from corpuslens.operators import relevance as rv
+
+    root = os.path.join(data_dir, "sf0.01")
+    tf, df = serving.running_tf(spark, root), serving.served_df(spark, root)
+    for join in (rv.tf_without_df, rv.join_tf_df):
+        joined = join(tf, df, key="doc_id", rows_per_bucket=5)  # so few that some terms are hot
+        joined.collect()
+        assert "ReusedExchange" in _plan(joined)

@@ -11,8 +11,21 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from corpuslens.plans import corpus, corpus_sql, numbers, numbers_sql, serving, serving_sql, sketches, sketches_sql, texts, texts_sql
-from corpuslens.streaming import distinct, ingest, term_frequency
+from corpuslens.plans import (
+    corpus,
+    corpus_sql,
+    numbers,
+    numbers_sql,
+    serving,
+    serving_sql,
+    sketches,
+    sketches_sql,
+    texts,
+    texts_sql,
+    vocabulary,
+    vocabulary_sql,
+)
+from corpuslens.streaming import distinct, ingest, sessions, term_frequency
 
 CASES = [
     ("word_count", corpus.word_count, corpus_sql.WORD_COUNT_SQL),
@@ -90,6 +103,8 @@ CASES = [
     ("search_documents", texts.search_documents, texts_sql.SEARCH_DOCUMENTS_SQL),
     ("speaking_parts", texts.speaking_parts, texts_sql.SPEAKING_PARTS_SQL),
     ("word_pairs", texts.word_pairs, texts_sql.WORD_PAIRS_SQL),
+    ("phrase_concordance", vocabulary.phrase_concordance, vocabulary_sql.PHRASE_CONCORDANCE_SQL),
+    ("visitor_sessions", sessions.visitor_sessions, sketches_sql.VISITOR_SESSIONS_SQL),
 ]
 
 
