@@ -3,7 +3,7 @@
 A passage repeats if it is ``SIZE`` bytes or longer. One suffix array of a whole corpus can't be
 spread over machines, so passages are first brought together by anchors: of all the short strings in
 a window, the one of least hash. Equal windows have equal anchors wherever they stand. Only anchors
-that several documents share go on, each with the bytes around it that a window could cover. A
+that several documents share go on, each with the bytes of the windows that have it. A
 task then sorts the suffixes of the different surroundings of its anchors, and the tree of their
 common-prefix intervals gives all groups of equal passages.
 """
@@ -27,7 +27,7 @@ ANCHOR = 24  # bytes of the strings that anchors are chosen from
 _WINDOW = SIZE - ANCHOR + 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_NONE = np.iinfo(np.uint64).max
+_SPARE = np.uint64(16)  # 48 bits name an anchor: two with one name cost a comparison, never a wrong result
 _SURROUNDINGS = 8_000  # handled by one suffix array, unless one anchor has more
 
 
@@ -47,35 +47,43 @@ class Bytes:
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return mix((self.sums[stop] - self.sums[start]) * self.shift[start] + (stop - start).astype(np.uint64))
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions, hashes and text numbers of the anchors."""
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of neighbouring windows with one anchor: first window, number of windows, anchor, text number.
+
+        Every window of every text is in one run. A run has ``_WINDOW`` windows at most; only where a
+        text repeats itself could it be longer, and is divided.
+        """
         n = len(self.data)
         if n < SIZE:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return (np.zeros(0, np.int64),) * 4
         at = np.arange(n - ANCHOR + 1)
-        value = self.hashes(at, at + ANCHOR)
-        for end in self.ends[:-1]:  # strings across two texts are none
-            value[max(end - ANCHOR + 1, 0):end] = _NONE
-        least = _slide(value, np.minimum)
-        # Chosen if it is the least of any window that holds it.
-        edge = np.zeros(_WINDOW - 1, dtype=np.uint64)
-        chosen = np.flatnonzero((_slide(np.concatenate([edge, least, edge]), np.maximum) == value) & (value != _NONE))
-        return chosen, value[chosen].astype(np.int64), np.searchsorted(self.ends, chosen, side="right")
-
-
-def _slide(values: np.ndarray, least) -> np.ndarray:
-    """Minimum or maximum of every ``_WINDOW`` neighbours."""
+        least = _least(self.hashes(at, at + ANCHOR))
+        inside = np.ones(len(least), dtype=bool)
+        for end in self.ends[:-1]:  # windows across two texts are none
+            inside[max(end - SIZE + 1, 0):end] = False
+        new = np.ones(len(least), dtype=bool)
+        new[1:] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
+        start = np.flatnonzero(new)
+        place = np.arange(len(least)) - np.repeat(start, np.diff(np.append(start, len(least))))
+        start = np.flatnonzero(place % _WINDOW == 0)
+        number = np.diff(np.append(start, len(least)))
+        start, number = start[inside[start]], number[inside[start]]
+        return start, number, (least[start] >> _SPARE).astype(np.int64), np.searchsorted(self.ends, start, side="right")
+
+
+def _least(values: np.ndarray) -> np.ndarray:
+    """Minimum of every ``_WINDOW`` neighbours."""
     width = 1
     while width < _WINDOW:
         step = min(width, _WINDOW - width)
-        values = least(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         width += step
     return values
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batch_slices(batches):
-        _, value, text = Bytes(batch.column("text")).anchors()
+        *_, value, text = Bytes(batch.column("text")).anchors()
         order = np.lexsort((value, text))
         value, text = value[order], text[order]
         new = np.ones(len(value), dtype=bool)
@@ -102,22 +110,27 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each shared anchor that a window with the anchor could cover."""
+    """The bytes that the windows of each shared anchor cover, once for each document that has them.
+
+    ``place`` is twice the first position of the bytes in the document, and 1 more if they stand elsewhere in it too.
+    """
     for batch in batch_slices(batches):
         texts = Bytes(batch.column("text"))
-        at, value, text = texts.anchors()
+        start, number, value, text = texts.anchors()
         shared = batch.column("anchors")
         of = np.repeat(np.arange(len(shared)), shared.value_lengths().to_numpy(zero_copy_only=False))
         known = mix(shared.flatten().to_numpy().astype(np.uint64) + mix(of.astype(np.uint64)))
         keep = np.isin(mix(value.astype(np.uint64) + mix(text.astype(np.uint64))), known)
-        at, value, text = at[keep], value[keep], text[keep]
-        start = np.maximum(at - (SIZE - ANCHOR), texts.starts[text])
-        stop = np.minimum(at + SIZE, texts.ends[text])
+        start, value, text = start[keep], value[keep], text[keep]
+        stop = start + number[keep] + SIZE - 1
         ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
         data = texts.data.tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(value), pa.array([data[a:b] for a, b in zip(start, stop)], pa.binary()), pa.array(ids[text]),
-             pa.array(start - texts.starts[text])], ["anchor", "bytes", "id", "start"])
+        around = pa.array([data[a:b] for a, b in zip(start, stop)], pa.binary())
+        code = around.dictionary_encode().indices.to_numpy().astype(np.int64)
+        _, first, count = np.unique(text * (len(code) + 1) + code, return_index=True, return_counts=True)
+        place = start[first] - texts.starts[text[first]] << 1 | (count > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(value[first]), around.take(pa.array(first)), pa.array(ids[text[first]]),
+                                          pa.array(place)], ["anchor", "bytes", "id", "place"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +138,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.Table] = []  # the first document's rows for each different surrounding
     number, last = 0, (None, None, None)
     for batch in batches:
-        anchor, ids, start = (batch.column(k).to_numpy() for k in ("anchor", "id", "start"))
+        anchor, ids, place = (batch.column(k).to_numpy() for k in ("anchor", "id", "place"))
         around = batch.column("bytes")
         length = pc.binary_length(around).to_numpy().astype(np.int64)
         new = np.ones(len(anchor), dtype=bool)
@@ -136,8 +149,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
         first = np.where(run < 0, last[2] if last[2] is not None else 0, ids[run])
         last = (anchor[-1], around[-1].as_py(), first[-1])
-        later = (ids > first) & (length >= SIZE)  # all around the anchor stands in an earlier document
-        yield _spans(ids[later], start[later], start[later] + length[later])
+        later = ids > first  # all around the anchor stands in an earlier document
+        yield _spans(ids[later], place[later], 0, length[later])
         own = pa.Table.from_batches([batch]).filter(pa.array(ids == first))
         # A suffix array may start once an anchor is complete.
         cut = int(np.searchsorted(own["anchor"].to_numpy(), anchor[-1]))
@@ -151,9 +164,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _compare(pa.concat_tables(waiting))
 
 
-def _spans(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
-    """Stretches found around anchors, each as one number: start and length, which is under 256."""
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start << 8 | stop - start)], ["id", "span"])
+def _spans(ids: np.ndarray, place: np.ndarray, skip: np.ndarray | int, length: np.ndarray) -> pa.RecordBatch:
+    """Stretches found ``skip`` bytes after places, each as one number: place and length, which is under 128."""
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place + 2 * skip << 7 | length)], ["id", "span"])
 
 
 def _compare(rows: pa.Table) -> pa.RecordBatch:
@@ -165,25 +178,37 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
     alone[:-1] &= ~same
     rows = rows.filter(pa.array(~alone))
     if not len(rows):
-        return _spans(*[np.zeros(0, np.int64)] * 3)
-    ids, start, strings = rows["id"].to_numpy(), rows["start"].to_numpy(), rows["bytes"].to_pylist()
+        return _spans(*[np.zeros(0, np.int64)] * 4)
+    ids, place, strings = rows["id"].to_numpy(), rows["place"].to_numpy(), rows["bytes"].to_pylist()
     ends = np.cumsum([len(s) for s in strings])
     array = SuffixArray(np.frombuffer(b"".join(strings), dtype=np.uint8), ends, SIZE)
-    found = [(np.zeros(0, np.int64),) * 3]
+    found = [(np.zeros(0, np.int64),) * 4]
     for length, at in array.maximal_repeats(SIZE):
         row = np.searchsorted(ends, at, side="right")
         later = ids[row] > ids[row].min()
         row, at = row[later], at[later]
-        begin = start[row] + at - np.where(row, ends[row - 1], 0)
-        found.append((ids[row], begin, begin + length))
+        found.append((ids[row], place[row], at - np.where(row, ends[row - 1], 0), np.full(len(row), length)))
     return _spans(*map(np.concatenate, zip(*found)))
 
 
+def _everywhere(data: bytes, spans: list[int]) -> Iterator[tuple[int, int]]:
+    """Start and stop of stretches, at all their places in the text if they have several."""
+    for span in set(spans):
+        start, several, length = span >> 8, span >> 7 & 1, span & 127
+        at, stop, piece = start, start + length, data[start:start + length]
+        while several and (at := data.find(piece, at + 1)) >= 0:
+            if at > stop:
+                yield start, stop
+                start = at
+            stop = at + length
+        yield start, stop
+
+
 def _cut(text: str | None, first: bool | None, spans: list[int] | None) -> tuple[int, list[tuple[int, int]], bytes]:
     """Number of bytes, maximal removed runs and remaining bytes."""
     data, runs = (text or "").encode("utf-8", "surrogatepass"), []
-    found = sorted((s >> 8, (s >> 8) + (s & 255)) for s in spans or ())
-    for start, stop in found if first or len(data) < SIZE else [(0, len(data))]:
+    found = sorted(_everywhere(data, spans or [])) if first or len(data) < SIZE else [(0, len(data))]
+    for start, stop in found:
         if runs and start <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(stop, runs[-1][1]))
         else:
@@ -210,7 +235,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
               .repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_shared, "anchor bigint, id bigint")
               .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
     spans = (texts.join(shared, "id").select("id", "text", "anchors")
-             .mapInArrow(_surroundings, "anchor bigint, bytes binary, id bigint, start bigint")
+             .mapInArrow(_surroundings, "anchor bigint, bytes binary, id bigint, place bigint")
              .repartition("anchor").sortWithinPartitions("anchor", "bytes", "id")
              .mapInArrow(_repeats, "id bigint, span bigint")
              .groupBy("id").agg(F.collect_list("span").alias("spans")))
