@@ -47,10 +47,10 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def batch_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Record batches cut so that each holds about ``SLICE_BYTES`` of text."""
+def batch_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Record batches cut so that each holds about ``size`` bytes of text."""
     for batch in batches:
         start = 0
-        for part in slices(batch.column(column)):
+        for part in slices(batch.column(column), size):
             yield batch.slice(start, len(part))
             start += len(part)

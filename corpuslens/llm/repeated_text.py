@@ -11,6 +11,7 @@ common-prefix intervals gives all groups of equal passages.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +28,37 @@ ANCHOR = 24  # bytes of the strings that anchors are chosen from
 _WINDOW = SIZE - ANCHOR + 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_SLICE = 1 << 18  # bytes handled at once, few enough for a processor's cache
+_POWERS = _SLICE + 1  # kept by each worker; longer texts need more for a moment
 _SPARE = np.uint64(16)  # 48 bits name an anchor: two with one name cost a comparison, never a wrong result
 _SURROUNDINGS = 8_000  # handled by one suffix array, unless one anchor has more
 
 
+@cache
+def _kept_powers(base: np.uint64) -> np.ndarray:
+    return np.cumprod(np.full(_POWERS, base))
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from the first on, as 64-bit numbers."""
+    return _kept_powers(base)[:n] if n <= _POWERS else np.cumprod(np.full(n, base))
+
+
 class Bytes:
-    """The UTF-8 bytes of many texts in a row, with hashes of any stretch of them."""
+    """The UTF-8 bytes of many texts in a row, and the anchors of their windows."""
 
     def __init__(self, texts: pa.Array):
         raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts.to_pylist()]
         self.ends = np.cumsum([len(r) for r in raw])
         self.starts = self.ends - [len(r) for r in raw]
         self.data = np.frombuffer(b"".join(raw), dtype=np.uint8)
-        self.sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(len(self.data), _FACTOR)),
-                  out=self.sums[1:])
-        self.shift = np.cumprod(np.full(len(self.data) + 1, _INVERSE))
 
-    def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return mix((self.sums[stop] - self.sums[start]) * self.shift[start] + (stop - start).astype(np.uint64))
+    def _hashes(self) -> np.ndarray:
+        """A hash of the ``ANCHOR`` bytes at each position that has as many."""
+        n = len(self.data)
+        sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum((self.data + np.uint64(1)) * _powers(_FACTOR, n), out=sums[1:])
+        return mix((sums[ANCHOR:] - sums[:-ANCHOR]) * _powers(_INVERSE, n - ANCHOR + 1))
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Runs of neighbouring windows with one anchor: first window, number of windows, anchor, text number.
@@ -53,20 +66,21 @@ class Bytes:
         Every window of every text is in one run. A run has ``_WINDOW`` windows at most; only where a
         text repeats itself could it be longer, and is divided.
         """
-        n = len(self.data)
-        if n < SIZE:
+        if len(self.data) < SIZE:
             return (np.zeros(0, np.int64),) * 4
-        at = np.arange(n - ANCHOR + 1)
-        least = _least(self.hashes(at, at + ANCHOR))
+        least = _least(self._hashes())
         inside = np.ones(len(least), dtype=bool)
         for end in self.ends[:-1]:  # windows across two texts are none
             inside[max(end - SIZE + 1, 0):end] = False
         new = np.ones(len(least), dtype=bool)
         new[1:] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
         start = np.flatnonzero(new)
-        place = np.arange(len(least)) - np.repeat(start, np.diff(np.append(start, len(least))))
-        start = np.flatnonzero(place % _WINDOW == 0)
         number = np.diff(np.append(start, len(least)))
+        if number.max() > _WINDOW:
+            new[[k for a, n in zip(start[number > _WINDOW], number[number > _WINDOW]) if inside[a]
+                 for k in range(a, a + n, _WINDOW)]] = True
+            start = np.flatnonzero(new)
+            number = np.diff(np.append(start, len(least)))
         start, number = start[inside[start]], number[inside[start]]
         return start, number, (least[start] >> _SPARE).astype(np.int64), np.searchsorted(self.ends, start, side="right")
 
@@ -82,7 +96,7 @@ def _least(values: np.ndarray) -> np.ndarray:
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batch_slices(batches):
+    for batch in batch_slices(batches, size=_SLICE):
         *_, value, text = Bytes(batch.column("text")).anchors()
         order = np.lexsort((value, text))
         value, text = value[order], text[order]
@@ -114,7 +128,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     ``place`` is twice the first position of the bytes in the document, and 1 more if they stand elsewhere in it too.
     """
-    for batch in batch_slices(batches):
+    for batch in batch_slices(batches, size=_SLICE):
         texts = Bytes(batch.column("text"))
         start, number, value, text = texts.anchors()
         shared = batch.column("anchors")
@@ -126,11 +140,20 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
         data = texts.data.tobytes()
         around = pa.array([data[a:b] for a, b in zip(start, stop)], pa.binary())
-        code = around.dictionary_encode().indices.to_numpy().astype(np.int64)
-        _, first, count = np.unique(text * (len(code) + 1) + code, return_index=True, return_counts=True)
-        place = start[first] - texts.starts[text[first]] << 1 | (count > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(value[first]), around.take(pa.array(first)), pa.array(ids[text[first]]),
-                                          pa.array(place)], ["anchor", "bytes", "id", "place"])
+        place = start - texts.starts[text] << 1
+        # Equal bytes in one text have equal anchors, which few texts hold twice.
+        order = np.lexsort((value, text))
+        again = (value[order[1:]] == value[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+        twice = np.sort(order[np.append(again, False) | np.append(False, again)]) if len(order) else order
+        keep = np.ones(len(start), dtype=bool)
+        if len(twice):
+            code = around.take(pa.array(twice)).dictionary_encode().indices.to_numpy().astype(np.int64)
+            _, first, count = np.unique(text[twice] * len(twice) + code, return_index=True, return_counts=True)
+            keep[twice] = False
+            keep[twice[first]] = True
+            place[twice[first]] |= count > 1
+        yield pa.RecordBatch.from_arrays([pa.array(value[keep]), around.filter(pa.array(keep)), pa.array(ids[text[keep]]),
+                                          pa.array(place[keep])], ["anchor", "bytes", "id", "place"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

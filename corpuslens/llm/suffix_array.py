@@ -6,8 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_STEPS = (8, 16, 32, 64)
-
 
 class SuffixArray:
     """All suffixes of ``size`` bytes or more of many short strings (under 128 bytes), sorted.
@@ -17,49 +15,28 @@ class SuffixArray:
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, size: int):
-        n = len(data)
-        self.data = data
-        left = np.repeat(ends, np.diff(np.concatenate([[0], ends]))) - np.arange(n)  # bytes to the string's end
-        packed = np.zeros(n, dtype=np.uint64)
+        lengths = np.diff(np.concatenate([[0], ends]))
+        left = np.repeat(ends, lengths) - np.arange(len(data))  # bytes to the string's end
+        words = np.zeros(len(data) + 128, dtype=np.uint64)  # 8 bytes each, in the order of their bytes
         for k in range(8):  # bytes beyond the end count as 0; ``left`` tells them from real ones
-            packed = packed << np.uint64(8) | np.where(left > k, np.roll(data, -k), 0).astype(np.uint64)
-        # Prefix doubling: ranks of the first 8, 16, 32 and 64 bytes.
-        order = np.lexsort((np.minimum(left, 8), packed))
-        key = packed[order] != np.roll(packed[order], 1)
-        key |= np.minimum(left, 8)[order] != np.roll(np.minimum(left, 8)[order], 1)
-        self.ranks = [self._ranked(order, key)]
-        for step in _STEPS:
-            rank = self.ranks[-1]
-            pair = rank << 32 | np.where(left > step, np.roll(rank, -step), 0)
-            order = np.argsort(pair, kind="stable")
-            self.ranks.append(self._ranked(order, pair[order] != np.roll(pair[order], 1)))
-        self.left = left
-        self.suffixes = order[left[order] >= size]
-        self.common = np.concatenate([[0], self._common(self.suffixes[:-1], self.suffixes[1:])]) if len(
-            self.suffixes) else np.zeros(0, dtype=np.int64)
+            words[:len(data)] = words[:len(data)] << np.uint64(8) | np.where(left > k, np.roll(data, -k), 0).astype(np.uint64)
+        at = np.flatnonzero(left >= size)
+        room = left[at]
+        keys = [np.where(room > k, words[at + k], 0) for k in range(0, int(lengths.max(initial=0)), 8)]
+        order = np.lexsort([room, *keys[::-1]])
+        self.suffixes, room = at[order], room[order]
+        self.common = np.zeros(len(at), dtype=np.int64)
+        equal = np.ones(max(len(at) - 1, 0), dtype=bool)
+        for key in keys:
+            differ = key[order[1:]] ^ key[order[:-1]]
+            # Equal bytes at the start of two words; 8 if the words are equal.
+            same = sum((differ >> np.uint64(56 - 8 * k) == 0).astype(np.int64) for k in range(8))
+            self.common[1:] += same * equal
+            equal &= same == 8
+        self.common[1:] = np.minimum(self.common[1:], np.minimum(room[1:], room[:-1]))
         self.before = np.roll(data, 1).astype(np.int64)
         self.before[np.concatenate([[0], ends[:-1]])] = -1 - np.arange(len(ends))  # a start differs from all
 
-    @staticmethod
-    def _ranked(order: np.ndarray, new: np.ndarray) -> np.ndarray:
-        new[:1] = True
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.cumsum(new)  # from 1
-        return rank
-
-    def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common prefixes of suffixes ``a`` and ``b``, by the ranks of ever shorter blocks."""
-        length = np.zeros(len(a), dtype=np.int64)
-        room = np.minimum(self.left[a], self.left[b])
-        for size, rank in zip((64, 32, 16, 8), self.ranks[3::-1]):
-            fits = length + size <= room
-            at = np.where(fits, length, 0)
-            length += size * (fits & (rank[a + at] == rank[b + at]))
-        for _ in range(7):
-            at = np.where(length < room, length, 0)
-            length += (length < room) & (self.data[a + at] == self.data[b + at])
-        return length
-
     def maximal_repeats(self, least: int) -> Iterator[tuple[int, np.ndarray]]:
         """Length (``least`` or more) and positions of every group of equal strings that can't be extended.
 
