@@ -58,7 +58,12 @@ class Bytes:
         n = len(self.data)
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum((self.data + np.uint64(1)) * _powers(_FACTOR, n), out=sums[1:])
-        return mix((sums[ANCHOR:] - sums[:-ANCHOR]) * _powers(_INVERSE, n - ANCHOR + 1))
+        value = sums[ANCHOR:] - sums[:-ANCHOR]
+        value *= _powers(_INVERSE, n - ANCHOR + 1)
+        value ^= value >> np.uint64(32)  # high bits alone depend on all bytes
+        value *= _FACTOR
+        value ^= value >> np.uint64(29)
+        return value
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Runs of neighbouring windows with one anchor: first window, number of windows, anchor, text number.
