@@ -20,15 +20,21 @@ _OFFSET_LEVELS = 2  # up to ranges of 64 GiB
 _FILE_LEVELS = 2  # 1024**2 ranges of file names
 
 
-def warc_records(pages: DataFrame, url: str, html: str, page_id: str, pages_per_file: int = 1024) -> DataFrame:
-    """Pages as WARC response records: file, offset, record.
+def warc_records(pages: DataFrame, url: str, html: str, page_id: str, captured: str,
+                 pages_per_file: int = 1024) -> DataFrame:
+    """Pages as WARC resource records: file, offset, record.
 
+    ``captured`` is the date of the archive's records, such as 2026-05-01T00:00:00Z. Record ids derive
+    from id, url and page, so replicas written apart agree; repeated rows are one record written again.
     Pages are filed by id, a fixed range of ids in each file. Null urls and pages are empty; pages of
     equal id follow each other by content; pages without an id share the file ``pages-none``.
     """
     body = F.coalesce(F.col(html), F.lit(""))
     uri = F.coalesce(F.col(url), F.lit(""))
-    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Target-URI: "), uri,
+    name = F.sha2(F.to_json(F.struct(F.col(page_id).alias("id"), uri.alias("uri"), F.sha2(body, 256).alias("body"))), 256)
+    uuid = F.regexp_replace(F.substring(name, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid,
+                      F.lit(f">\r\nWARC-Date: {captured}\r\nContent-Type: text/html\r\nWARC-Target-URI: "), uri,
                       F.lit("\r\nWARC-Payload-Digest: sha256:"), F.sha2(body, 256), F.lit("\r\nContent-Length: "),
                       F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
     volume = F.coalesce(F.floor(F.col(page_id) / pages_per_file).cast("string"), F.lit("none"))
