@@ -2,7 +2,7 @@
 
 The linear-chain CRF tags tokens as beginning, inside or outside a secret. It looks at each token's
 shape, the words around it and what kind of file it is in. It learns from a bounded sample of
-documents, labelled by the patterns, and then tags whole texts by Viterbi decoding.
+stretches of text, labelled by the patterns, and then tags whole texts by Viterbi decoding.
 
 Most tokens are outside beyond doubt: where the score of "outside" leads by more than transitions
 could ever win back, the best path must pass through it. Decoding runs only between such tokens,
@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_DOCS = 500  # with a secret in a known form, and as many others
+from corpuslens.llm.frames import stored
+
+SAMPLE = 500  # different stretches of text with a secret in a known form, and as many others
 EPOCHS = 60
 WIDTH = 32  # tokens of a training sequence
 SHORTEST = 8  # characters of a secret that only the model finds
@@ -39,7 +41,9 @@ KINDS = {
     "hex": re.compile(r"([0-9a-f]{16,})"),
 }
 _LEAST = {"assign": 12, "access": 18, "hex": 16}
-#: A cheap test for documents with a known form, for the sample.
+#: Stretches that a text is divided into for the sample, between words where it has any.
+_STRETCH = r"(?s).{1,1000}(?!\S)|.{1,1000}"
+#: A cheap test for stretches with a known form.
 _KNOWN_FORM = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{14}|[0-9a-f]{16}"
 
 _RUN = re.compile(r"(.)\1+")
@@ -165,7 +169,7 @@ def _sequences(texts: list[str], words: frozenset[str]) -> tuple[np.ndarray, np.
             tag[inside] = INSIDE
             tag[inside[:1]] = BEGIN
         file = _file_feature(text)
-        places = {0} | {max(0, int(i) - WIDTH // 2) for i in np.flatnonzero(tag == BEGIN)[:3]}
+        places = {0} | {max(0, int(i) - WIDTH // 2) for i in np.flatnonzero(tag == BEGIN)}
         for place in places:
             if place + WIDTH > len(found):
                 place = len(found) - WIDTH
@@ -220,12 +224,19 @@ def train_tagger(texts: list[str]) -> SecretTagger:
 
 
 def fit_secret_tagger(docs: DataFrame, text: str = "text") -> SecretTagger:
-    """Trains on at most ``SAMPLE_DOCS`` documents with a known form and as many others, chosen by hash."""
-    texts = docs.select(F.substring(F.col(text), 1, 20_000).alias("t")).where(F.length("t") > 0)
-    known = F.col("t").rlike(_KNOWN_FORM)
-    chosen = [texts.where(which).orderBy(F.xxhash64("t"), "t").limit(SAMPLE_DOCS).collect()
-              for which in (known, ~known)]
-    return train_tagger([r.t for rows in chosen for r in rows])
+    """Trains on at most ``SAMPLE`` stretches with a known form and as many others.
+
+    They are chosen by hash among the different stretches of all whole texts, so their place in a
+    text and the number of its copies don't matter. Only hashes are compared; then the chosen
+    stretches are fetched.
+    """
+    stretches = (docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(_STRETCH), F.lit(0))).alias("t"))
+                 .select("t", F.xxhash64("t").alias("h")))
+    hashes = stored(stretches.select(F.col("t").rlike(_KNOWN_FORM).alias("known"), "h").distinct(), "stretches")
+    chosen = [r.h for known in (True, False)
+              for r in hashes.where(F.col("known") == known).orderBy("h").limit(SAMPLE).collect()]
+    fetched = stretches.where(F.col("h").isin(chosen)).dropDuplicates(["h"]).collect() if chosen else []
+    return train_tagger([r.t for r in sorted(fetched, key=lambda r: r.h)])
 
 
 def find_secrets(text: Column, tagger: SecretTagger) -> Column:
