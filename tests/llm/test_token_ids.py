@@ -44,3 +44,18 @@ def test_a_long_text_is_cut_at_blanks(plain, monkeypatch):
     monkeypatch.setattr(packing, "_CACHED", 50)
     rng = random.Random(4)
     check(["", " ".join("".join(rng.choices(PIECES, k=9)) for _ in range(2000)), "end", "z" * 500, None], plain)
+
+
+def test_letters_are_tokenized_without_normalizing(plain, monkeypatch):
+    encoder, seen = packing.WordEncoder(tokenizer_file()), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Recorder())
+    text = "Plain words, Über façades; 12 more (straße) ÿ"
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, packing.END]
+    assert seen and not any(c.isalpha() for t in seen for c in t)
