@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.llm import decontaminate, jobs, near_duplicates, packing, personal_data, quality
-from corpuslens.llm.frames import stored, unused_name
+from corpuslens.llm.frames import numbered_in, stored, unused_name
 from corpuslens.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
     kept = stored(groups.join(rows.select(row, "doc_id"), row).groupBy("group_id").agg(F.min_by(row, order).alias(row))
                   .select(row), "kept-rows")
-    return rows.join(kept, row, "left_semi").select(*docs.columns)
+    return numbered_in(rows, row, kept).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
