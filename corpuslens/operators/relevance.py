@@ -7,8 +7,8 @@ than the current corpus can make scores negative, and such scores are kept.
 
 Plan shape at scale:
 
-* ``term_frequency`` groups by ``(document, term)``; the partial aggregation
-  before the shuffle already collapses repeats inside each document.
+* ``term_frequency`` counts inside each document, one text at a time: a task never
+  holds the counts of more than one document, however many it gets.
 * ``document_frequency`` is computed from term-frequency rows, which hold each
   ``(document, term)`` once, so it needs no distinct step; the partial count
   per term before the shuffle absorbs very common terms.
@@ -32,13 +32,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.functions import text as tx
 from corpuslens.operators import ranking
-from corpuslens.operators import tokens as tk
 
 
 def term_frequency(docs: DataFrame, grammar: str = "punct", key: str = "file_name") -> DataFrame:
-    """``key, term, tf``: occurrences of each term in each document."""
-    return tk.terms(docs, grammar, key).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """``key, term, tf``: occurrences of each term in each document; ``docs`` has one row per document."""
+    terms = docs.select(key, tx.tokens("text", grammar).alias("terms"))
+    return terms.select(key, F.inline(tx.term_counts(F.col("terms"))))
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def test_per_document_top_k_limits_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_terms_are_counted_document_by_document(spark, data_dir):
+    plan = _plan(corpus.term_frequency(spark, os.path.join(data_dir, "sf0.001")))
+    assert "HashAggregate" not in plan.replace("ObjectHashAggregate", "")  # a table of all terms of a task's documents
+
+
 def test_latest_version_is_a_partial_aggregation(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan = _plan(corpus.corpus(spark, root))
